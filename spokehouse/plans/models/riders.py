@@ -85,7 +85,7 @@ def learn_segments(habits: DataFrame, segmentation: Table) -> None:
     riders, *scalings = habits.agg(F.count("*"), *moments).first()
     if riders:
         points = habits.select(as_vector({t: _standardized(t, *s) for t, s in zip(SEGMENT_TRAITS, scalings)}))
-        starts = [KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=0.01) for seed in SEGMENT_SEEDS]
+        starts = [KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=0.01, solver="row") for seed in SEGMENT_SEEDS]
         fits = concurrently(spark, (partial(start.fit, points) for start in starts))
         centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
     else:

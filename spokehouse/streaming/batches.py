@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+SCHEDULE = "5 minutes"
+
 # Takes a micro-batch and its label. The label is the same when Spark replays the batch after a failure, so writes
 # that carry it happen exactly once.
 BatchHandler = Callable[[DataFrame, str], None]
