@@ -1,11 +1,10 @@
 """Strict readers that turn raw text into typed values.
 
 Spark's casts accept more than the sources may send ("NaN", "1d", "2025-1"), so each reader checks the written form
-first. Surrounding spaces are ignored; any other text reads as null and never raises.
+first. Surrounding spaces are ignored; any other text reads as null and never raises. The readers that nearly every
+plan contains are written in SQL, which takes one call to the JVM where column operators take dozens.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -25,8 +24,8 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 PHONE_DIGITS = 10
 
 
-def _written_as(column: str, form: str) -> Column:
-    return F.col(column).rlike(rf"\A *+{form} *+\z")
+def _written_as(column: str, form: str) -> str:
+    return rf"{column} RLIKE r'\A *+{form} *+\z'"
 
 
 def is_blank(column: str) -> Column:
@@ -36,30 +35,33 @@ def is_blank(column: str) -> Column:
 
 def read_number(column: str) -> Column:
     """A finite double."""
-    value = F.col(column).try_cast("double")
-    return F.when(_written_as(column, NUMBER_FORM) & (F.abs(value) < math.inf), value)
+    value = f"try_cast({column} AS double)"
+    return F.expr(f"CASE WHEN {_written_as(column, NUMBER_FORM)} AND abs({value}) < double('inf') THEN {value} END")
 
 
 def read_whole(column: str) -> Column:
     """A number rounded half away from zero to a bigint. It goes through a decimal, so no digit is lost."""
-    text = F.col(column)
     # Settling the magnitude on a double first spares the decimal from expanding exponents like 1e-999999999.
-    magnitude = F.abs(text.try_cast("double"))
-    rounded = F.when(magnitude < 0.25, 0).when(magnitude < 1e19, text.try_cast("decimal(20,0)").try_cast("bigint"))
-    return F.when(_written_as(column, NUMBER_FORM), F.coalesce(text.try_cast("bigint"), rounded))
+    magnitude = f"abs(try_cast({column} AS double))"
+    rounded = f"""
+        CASE WHEN {magnitude} < 0.25 THEN 0
+             WHEN {magnitude} < 1e19 THEN try_cast(try_cast({column} AS decimal(20, 0)) AS bigint) END
+    """
+    whole = f"coalesce(try_cast({column} AS bigint), {rounded})"
+    return F.expr(f"CASE WHEN {_written_as(column, NUMBER_FORM)} THEN {whole} END")
 
 
 def read_date(column: str) -> Column:
     """A real calendar day written as yyyy-MM-dd."""
-    return F.when(_written_as(column, DATE_FORM), F.col(column).try_cast("date"))
+    return F.expr(f"CASE WHEN {_written_as(column, DATE_FORM)} THEN try_cast({column} AS date) END")
 
 
 def read_time(column: str, zone: str = "Z") -> Column:
     """An instant. Text without an offset of its own is wall-clock time in `zone`; a date alone means midnight."""
     missing_part = (
-        F.when(_written_as(column, WALL_CLOCK_FORM), zone)
-        .when(_written_as(column, WALL_CLOCK_FORM + OFFSET_FORM), "")
-        .when(_written_as(column, DATE_FORM), f" 00:00:00{zone}")
+        F.when(F.expr(_written_as(column, WALL_CLOCK_FORM)), zone)
+        .when(F.expr(_written_as(column, WALL_CLOCK_FORM + OFFSET_FORM)), "")
+        .when(F.expr(_written_as(column, DATE_FORM)), f" 00:00:00{zone}")
     )
     return F.concat(F.trim(column), missing_part).try_cast(TimestampType())
 
@@ -74,7 +76,7 @@ def read_position(column: str) -> Column:
     """A struct of latitude and longitude from "latitude,longitude" in degrees, if that lies on the globe."""
     latitude = F.substring_index(column, ",", 1).try_cast("double")
     longitude = F.substring_index(column, ",", -1).try_cast("double")
-    readable = _written_as(column, f"{NUMBER_FORM} *+, *+{NUMBER_FORM}") & on_globe(latitude, longitude)
+    readable = F.expr(_written_as(column, f"{NUMBER_FORM} *+, *+{NUMBER_FORM}")) & on_globe(latitude, longitude)
     return F.when(readable, position(latitude, longitude))
 
 

@@ -12,8 +12,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str | Column], order: Sequence
     """The first whole row of each key in the given order; null is a key like any other.
 
     Spark applies a rank limit of one before the shuffle too, so a hot key sends one row per input partition.
+    Its sorts are fast while the first eight bytes differ, which those of serial ids do not, so a hash goes first.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

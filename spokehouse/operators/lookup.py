@@ -1,13 +1,18 @@
 """Joining many rows to a table that has few rows per key."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+_TABLE_KEY = "_table_key"
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to `table`, in which none is.
 
-    Nothing is broadcast by force. Spark broadcasts `table` while its size is under the session's threshold; beyond
-    it, Spark shuffles both sides and splits the partitions of hot keys. It can split only a join that sits directly
-    on two shuffles, which is not so if `table` has just been grouped by the join key. The rebalance sees to that.
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", where: Column | None = None) -> DataFrame:
+    """Join `rows`, in which one key may be very frequent, to `table`, in which none is; `where` narrows the matches.
+
+    Nothing is broadcast by force. Spark broadcasts `table` while its size is under the session's threshold. Beyond
+    it, Spark shuffles both sides and splits the partitions of hot keys, unless a step before or after the join
+    shares its partitioning. Joining on the key's hash as well gives the join a partitioning of its own.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    matches = (F.xxhash64(key) == F.xxhash64(_TABLE_KEY)) & (F.col(key) == F.col(_TABLE_KEY))
+    condition = matches if where is None else matches & where
+    return rows.join(table.withColumnRenamed(key, _TABLE_KEY), condition, how).drop(_TABLE_KEY)

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import great_circle_km, unit_vector
 from spokehouse.operators.dedup import first_per_key
+from spokehouse.operators.lookup import lookup
 from spokehouse.sources.scratch import materialize
 
-AXES = ("x", "y", "z")
-
 # The finest grid has 2**16 cells along each axis, and a cell of level n is 2**n of them wide. On the earth the cells
 # of these levels measure about 800 km, 25 km, 1.6 km and 200 m.
 CELLS_PER_AXIS = 2**16
 LEVELS = (12, 7, 3, 0)
 
+# A cell is one number, which holds the grid lines of its least corner side by side, at these bit offsets.
+_LINE_BITS = CELLS_PER_AXIS.bit_length()
+_AXES = {"x": 0, "y": _LINE_BITS, "z": 2 * _LINE_BITS}
+
 # Far above the rounding error of the vector arithmetic, so that sites which tie are both kept.
 _SLACK = 1e-14
 
@@ -30,18 +33,18 @@ _SLACK = 1e-14
 def nearest_site(points: DataFrame, key: str, sites: DataFrame, beyond_km: float = -1.0) -> DataFrame:
     """The points that are more than `beyond_km` from every site, with `site_id` and `site_km` of the nearest one.
 
-    `points` has a unique `key` and a `position`; `sites` has a `site_id` and a `position`. Positions are not null.
-    Ties go to the least id. Without any site, all points are returned, with nulls.
+    `points` has a unique `key` and a `position`; `sites` has a `site_id` and a `position`. Points without a position
+    are left out. Ties go to the least id. Without any site, all points are returned, with nulls.
     """
     located = materialize(points.withColumn("cell", _finest_cell(unit_vector(F.col("position")))))
-    candidates = materialize(_candidates(located.select("cell").distinct(), sites))
+    located = located.where(F.isnotnull("cell"))
+    candidates = materialize(_candidates(materialize(located.select("cell").distinct()), sites))
 
     # One distance, to the site nearest the middle of its cell, is enough to let most points go.
-    anchors = candidates.where("is_anchor").select("cell", F.col("site").alias("anchor"))
-    near_anchor = great_circle_km(F.col("position"), F.col("anchor")) <= beyond_km
-    doubtful = located.join(anchors, (located.cell == anchors.cell) & near_anchor, "left_anti")
+    to_anchor = great_circle_km(F.col("position"), F.col("candidates")[0].site)
+    doubtful = lookup(located, candidates, "cell", "left").where(F.isnull("candidates") | (to_anchor > beyond_km))
 
-    measured = doubtful.join(candidates, "cell", "left").select(
+    measured = doubtful.select(*points.columns, F.inline_outer("candidates")).select(
         *points.columns, "site_id", great_circle_km(F.col("position"), F.col("site")).alias("site_km")
     )
     nearest = first_per_key(measured, [key], ["site_km", "site_id"])
@@ -49,40 +52,43 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame, beyond_km: float
 
 
 def _candidates(occupied: DataFrame, sites: DataFrame) -> DataFrame:
-    """For each occupied cell of the finest grid, the sites that can be nearest to a point in it."""
+    """For each occupied cell of the finest grid, the sites that can be nearest to a point in it, its anchor first."""
     places = sites.groupBy(F.col("position").alias("site")).agg(F.min("site_id").alias("site_id"))
-    above = CELLS_PER_AXIS.bit_length()
+    above = _LINE_BITS
     candidates = places.withColumn("vector", unit_vector(F.col("site")))
     candidates = candidates.withColumn("cell", _enclosing(_finest_cell(F.col("vector")), above))
     for level in LEVELS:
         cells = occupied.select(_enclosing(F.col("cell"), level).alias("cell")).distinct()
-        inherited = cells.withColumn("parent", _enclosing(F.col("cell"), above - level)).join(
+        inherited = cells.withColumn("parent", _enclosing(F.col("cell"), above)).join(
             candidates.select(F.col("cell").alias("parent"), "site_id", "site", "vector"), "parent"
         )
         candidates, above = _undominated(inherited, level), level
-    return candidates.select("cell", "site_id", "site", "is_anchor")
+    listed = F.sort_array(F.collect_list(F.struct("remoteness", "site_id", "site")))
+    return candidates.groupBy("cell").agg(listed.alias("candidates"))
 
 
 def _undominated(candidates: DataFrame, level: int) -> DataFrame:
     """Drop each site that is farther than the cell's anchor from every corner of the cell, and so from all of it.
 
-    On the unit sphere, nearer means a greater dot product.
+    The anchor is the site nearest the middle. On the unit sphere, nearer means a greater dot product.
     """
-    width = 2 * 2**level / CELLS_PER_AXIS
-    middle = {axis: (F.col("cell")[axis] + 0.5) * width - 1 for axis in AXES}
-    closeness = reduce(add, (middle[axis] * F.col("vector")[axis] for axis in AXES))
-    nearest_first = Window.partitionBy("cell").orderBy(closeness.desc(), "site_id")
-    ranked = candidates.withColumns(
-        {"anchor": F.first("vector").over(nearest_first), "is_anchor": F.row_number().over(nearest_first) == 1}
-    )
-    lead = {axis: F.col("anchor")[axis] - F.col("vector")[axis] for axis in AXES}
-    least_lead = reduce(add, (middle[axis] * lead[axis] - F.abs(lead[axis]) * width / 2 for axis in AXES))
-    return ranked.where(least_lead <= _SLACK)
+    half_width = 2**level / CELLS_PER_AXIS
+    middle = {axis: _grid_line(axis) * (2 / CELLS_PER_AXIS) + (half_width - 1) for axis in _AXES}
+    remoteness = -reduce(add, (middle[axis] * F.col(f"vector.{axis}") for axis in _AXES))
+    anchor = F.first("vector").over(Window.partitionBy("cell").orderBy("remoteness", "site_id"))
+    lead = {axis: F.col(f"anchor.{axis}") - F.col(f"vector.{axis}") for axis in _AXES}
+    least_lead = reduce(add, (middle[axis] * lead[axis] - F.abs(lead[axis]) * half_width for axis in _AXES))
+    return candidates.withColumn("remoteness", remoteness).withColumn("anchor", anchor).where(least_lead <= _SLACK)
 
 
 def _finest_cell(vector: Column) -> Column:
-    return F.struct(*(F.floor((vector[axis] + 1) * CELLS_PER_AXIS / 2).cast("int").alias(axis) for axis in AXES))
+    lines = (F.shiftleft(F.floor((vector[axis] + 1) * (CELLS_PER_AXIS / 2)), offset) for axis, offset in _AXES.items())
+    return reduce(add, lines)
+
+
+def _enclosing(cell: Column, level: int) -> Column:
+    return cell.bitwiseAND(sum((2**_LINE_BITS - 2**level) << offset for offset in _AXES.values()))
 
 
-def _enclosing(cell: Column, levels_up: int) -> Column:
-    return F.struct(*(F.shiftright(cell[axis], levels_up).alias(axis) for axis in AXES))
+def _grid_line(axis: str) -> Column:
+    return F.shiftright("cell", _AXES[axis]) % 2**_LINE_BITS

@@ -48,7 +48,7 @@ def position_mismatches(rentals: DataFrame, stations: DataFrame, tolerance_km: f
 
 def stray_starts(rentals: DataFrame, stations: DataFrame, radius_km: float = GEOFENCE_RADIUS_KM) -> DataFrame:
     """The rentals that start outside the geofence of every station, with their position and the nearest station."""
-    starts = rentals.select("rental_id", read_position("start_gps").alias("position")).where(F.isnotnull("position"))
+    starts = rentals.select("rental_id", read_position("start_gps").alias("position"))
     return nearest_site(starts, "rental_id", station_sites(stations), beyond_km=radius_km).withColumnsRenamed(
         {"site_id": "nearest_station_id", "site_km": "nearest_km"}
     )

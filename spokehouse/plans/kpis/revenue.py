@@ -41,12 +41,11 @@ def spend_correlation(spend: DataFrame) -> DataFrame:
 
 def revenue_by_home_city(facts: DataFrame, rider_history: DataFrame) -> DataFrame:
     """Monthly revenue by the city on the rider's version that held on the day of the ride."""
-    rides = billable(facts).where(F.isnotnull("start_time")).select("user_id", "price", utc_day("start_time").alias("day"))
-    versions = rider_history.select(F.col("user_id").alias("rider"), "city", "start_date", "end_date")
+    rides = billable(facts).where(F.isnotnull("start_time")).withColumn("day", utc_day("start_time"))
     day = F.col("day")
     covers = (F.col("start_date") <= day) & (F.isnull("end_date") | (day < F.col("end_date")))
     return (
-        lookup(rides, versions, (F.col("user_id") == F.col("rider")) & covers, "left")
+        lookup(rides, rider_history, "user_id", "left", where=covers)
         .groupBy(F.trunc(day, "month").alias("month"), "city")
         .agg(F.count("*").alias("rentals"), money_total("price").alias("revenue"))
     )

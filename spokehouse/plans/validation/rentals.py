@@ -69,7 +69,7 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
 
 def latest_rentals(raw: DataFrame) -> DataFrame:
     """The current version of each rental, typed, whatever it refers to."""
-    return typed(latest_deliveries(raw))
+    return latest_deliveries(typed(raw))
 
 
 def trip_defects() -> Rules:
@@ -97,12 +97,14 @@ def billable(validated: DataFrame) -> DataFrame:
 
 
 def keep_resolved(rentals: DataFrame, dimensions: Dimensions, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """The rentals whose every foreign key names a VALID record."""
-    columns = rentals.columns
-    for key in keys:
+    """The rentals whose every foreign key names a VALID record.
+
+    The smallest dimension is joined first, so that fewer rows are left if a larger one needs a shuffle.
+    """
+    for key in reversed(keys):
         valid_ids = dimensions[key.entity].where(is_valid()).select(F.col(key.entity.key).alias(key.column))
         rentals = lookup(rentals, valid_ids, key.column, "left_semi")
-    return rentals.select(columns)
+    return rentals
 
 
 def with_key_checks(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -133,9 +135,12 @@ def judge_trips(rentals: DataFrame) -> DataFrame:
 
 
 def validate_rentals(raw: DataFrame, dimensions: Dimensions, run_time: datetime) -> DataFrame:
-    """The validated rentals. Only the latest version is checked: an older one never stands in for it."""
-    kept = keep_resolved(last_loaded(raw, RENTALS.key), dimensions)
-    return judge_trips(typed(kept)).select(
+    """The validated rentals. Only the latest version is checked: an older one never stands in for it.
+
+    Rows are typed and judged ahead of the shuffles, which then carry a few numbers instead of their text.
+    """
+    latest = last_loaded(judge_trips(typed(raw)), RENTALS.key)
+    return keep_resolved(latest, dimensions).select(
         *RENTALS.columns_except("plan_type", "device_info", "is_flagged"),
         LOAD_TIME,
         F.lit(1).alias("rn"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import dirname
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,7 +12,8 @@ class FileSystem:
     """The file system that holds `path`, configured as the session's readers and writers are."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -22,7 +23,11 @@ class FileSystem:
         """The names of a folder's entries, sorted; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
+        entries = self._hadoop.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Fetched as one text, because a call per entry would be slow for a table with a year of commits.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return sorted(basename(path) for path in listing.split("\0") if path)
 
     def absolute(self, path: str) -> str:
         """The path from the root of the file system, without scheme or host."""
@@ -45,6 +50,15 @@ class FileSystem:
         yield pending
         self.move(pending, folder)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Yield the path of a new folder inside `parent`, which is removed when the block ends."""
+        folder = f"{parent}/temporary-{uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
 
 def hidden_folder(parent: str) -> str:
     """An unused path inside `parent` that Spark's readers pass over."""

@@ -5,13 +5,18 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 @cache
 def _folder_of_this_process() -> str:
@@ -35,11 +40,24 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/work-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of whatever the block materializes. Such rows cannot be read after it has ended."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back, with the lineage cut and their true size known to the optimizer."""
     spark = rows.sparkSession
-    folder = work_folder(spark)
-    rows.write.parquet(folder)
+    folder = f"{_scratch_folder.get() or shared_folder(spark)}/rows-{uuid4().hex}"
+    # Dictionaries take a third of the time to write, which files that are read once or twice do not repay.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.sources.scratch import scratch_space
+
 SCHEDULE = "5 minutes"
 
 # Takes a micro-batch and its label. The label is the same when Spark replays the batch after a failure, so writes
@@ -21,7 +23,8 @@ def start_batches(
     def run(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint; the id of the query keeps their labels apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}.{batch_id}")
+        with scratch_space(batch.sparkSession):
+            handle(batch, f"{query_id}.{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
