@@ -1,25 +1,22 @@
-"""The command line. A warehouse is a folder with the subfolders raw, validated, curated and streams."""
+"""The command line."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.catalog import find_jobs
 from spokehouse.entities import STATIONS
 from spokehouse.functions.clock import as_utc
-from spokehouse.plans.curation.tables import CuratedStore
 from spokehouse.plans.ingestion.loader import Loader
 from spokehouse.plans.ingestion.pipes import ALL_PIPES
-from spokehouse.plans.medallion import headline_figures, run_all_layers
-from spokehouse.plans.validation.dimensions import validate_dimension
-from spokehouse.plans.validation.layer import frozen_verdicts
-from spokehouse.plans.validation.rentals import Dimensions
+from spokehouse.plans.medallion import headline_figures
 from spokehouse.session import build_session
-from spokehouse.sources.raw import RawStore
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import scratch_space
 from spokehouse.sources.stage import Stage
 from spokehouse.streaming.audit import LoadAudit
 from spokehouse.streaming.batches import SCHEDULE, await_all
@@ -29,50 +26,49 @@ from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.routing import DeliveryValidation, LateRiderMatch
 from spokehouse.streaming.summaries import ChannelRevenue, StationStock
 from spokehouse.streaming.windows import HourlyRentals, ShortTripBursts
+from spokehouse.warehouse import Warehouse
+
+# How each streaming job is set up in a warehouse, given a folder of its own and the time to take for now.
+STREAMS: dict[str, Callable[[Warehouse, str, datetime], StreamJob]] = {
+    "facts": lambda house, folder, now: FactTask(house.spark, house.curated.folder, house.validated.dimensions),
+    "audit": lambda house, folder, now: LoadAudit(house.spark, folder),
+    "validation": lambda house, folder, now: DeliveryValidation(house.spark, folder, house.validated.dimensions),
+    "late-riders": lambda house, folder, now: LateRiderMatch(house.spark, folder),
+    "revenue": lambda house, folder, now: ChannelRevenue(house.spark, folder),
+    "stock": lambda house, folder, now: StationStock(house.spark, folder, partial(house.validated.read, STATIONS)),
+    "rider-history": lambda house, folder, now: RiderHistory(house.spark, folder),
+    "fleet": lambda house, folder, now: FleetState(house.spark, folder, now),
+    "hourly": lambda house, folder, now: HourlyRentals(house.spark, folder),
+    "bursts": lambda house, folder, now: ShortTripBursts(house.spark, folder),
+}
 
-# The options of `run` that are handed on to the job.
-JOB_OPTIONS = ("work_dir", "run_time", "year", "cutoff", "zone", "roles")
+# The options of `run` that are handed on to the job, by the name of its parameter.
+JOB_OPTIONS = {
+    "work_dir": "--work-dir",
+    "run_time": "--run-time",
+    "year": "--year",
+    "cutoff": "--cutoff",
+    "zone": "--zone",
+    "roles": "--role",
+}
 
 ROWS_SHOWN = 40
 
 
-class Warehouse:
-    """The layers under one folder, as they stand at `run_time`."""
-
-    def __init__(self, spark: SparkSession, folder: str, run_time: datetime | None):
-        self.spark = spark
-        self.folder = folder
-        self.run_time = run_time or datetime.now(UTC)
-        self.raw = RawStore(spark, f"{folder}/raw")
-        self.curated = CuratedStore(spark, f"{folder}/curated")
-
-    def verdicts(self) -> Dimensions:
-        return frozen_verdicts(self.raw.layer(), self.run_time)
-
-    def stations(self) -> DataFrame:
-        return materialize(validate_dimension(STATIONS, self.raw.read(STATIONS), self.run_time))
-
-
-# How each streaming job is set up in a warehouse, given a folder of its own.
-STREAMS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
-    "facts": lambda house, _: FactTask(house.spark, house.curated.folder, house.verdicts()),
-    "audit": lambda house, folder: LoadAudit(house.spark, folder),
-    "validation": lambda house, folder: DeliveryValidation(house.spark, folder, house.verdicts()),
-    "late-riders": lambda house, folder: LateRiderMatch(house.spark, folder),
-    "revenue": lambda house, folder: ChannelRevenue(house.spark, folder),
-    "stock": lambda house, folder: StationStock(house.spark, folder, house.stations()),
-    "rider-history": lambda house, folder: RiderHistory(house.spark, folder),
-    "fleet": lambda house, folder: FleetState(house.spark, folder, house.run_time),
-    "hourly": lambda house, folder: HourlyRentals(house.spark, folder),
-    "bursts": lambda house, folder: ShortTripBursts(house.spark, folder),
-}
-
-
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
     arguments.command(arguments)
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    """A session whose intermediate results are removed when the command ends."""
+    spark = build_session()
+    with scratch_space(spark):
+        yield spark
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in find_jobs().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
@@ -83,37 +79,49 @@ def _run(arguments: argparse.Namespace) -> None:
     if job is None:
         raise SystemExit(f"there is no job {arguments.job!r}; `spokehouse jobs` lists them")
     options = {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{arguments.job} takes no --{name.replace('_', '-')}")
-    result = job(build_session(), arguments.data_dir, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result)
+    if unknown := [JOB_OPTIONS[name] for name in options if name not in inspect.signature(job).parameters]:
+        raise SystemExit(f"{arguments.job} takes no {' or '.join(unknown)}")
+    with _session() as spark:
+        _deliver(job(spark, arguments.data_dir, **options), arguments.output)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    house = Warehouse(build_session(), arguments.warehouse, None)
-    loader = Loader(Stage(house.spark, arguments.stage, arguments.max_bytes_per_batch), house.raw)
-    await_all(loader.start(pipe, arguments.every) for pipe in ALL_PIPES)
+    with _session() as spark:
+        stage = Stage(spark, arguments.stage, arguments.max_bytes_per_batch)
+        loader = Loader(stage, Warehouse(spark, arguments.warehouse).raw)
+        await_all(loader.start(pipe, arguments.every) for pipe in ALL_PIPES)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    house = Warehouse(build_session(), arguments.warehouse, arguments.run_time)
-    stage = Stage(house.spark, arguments.stage)
-    views = run_all_layers(stage, house.raw, f"{house.folder}/validated", house.curated, house.run_time, ALL_PIPES)
-    _show(headline_figures(views))
+    with _session() as spark:
+        house = Warehouse(spark, arguments.warehouse)
+        if arguments.stage:
+            house.catch_up(Stage(spark, arguments.stage))
+        _deliver(headline_figures(house.refresh(_now(arguments))), arguments.output)
 
 
 def _follow(arguments: argparse.Namespace) -> None:
-    house = Warehouse(build_session(), arguments.warehouse, arguments.run_time)
-    job = STREAMS[arguments.stream](house, f"{house.folder}/streams/{arguments.stream}")
-    job.follow(house.raw, arguments.every)
-    _show(job.result())
+    with _session() as spark:
+        house = Warehouse(spark, arguments.warehouse)
+        job = STREAMS[arguments.stream](house, f"{house.folder}/streams/{arguments.stream}", _now(arguments))
+        _deliver(job.follow(house.raw.folder, arguments.every).result(), arguments.output)
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    with _session() as spark:
+        Warehouse(spark, arguments.warehouse).publish(arguments.role, _now(arguments))
+        _deliver(spark.sql(arguments.statement), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(ROWS_SHOWN, truncate=40)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(ROWS_SHOWN, truncate=40)
+def _now(arguments: argparse.Namespace) -> datetime:
+    return arguments.run_time or datetime.now(UTC)
 
 
 def _utc_time(text: str) -> datetime:
@@ -121,8 +129,9 @@ def _utc_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    clock = argparse.ArgumentParser(add_help=False)
-    clock.add_argument("--run-time", type=_utc_time, help="the time that the rules take for now, in UTC unless stated")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--run-time", type=_utc_time, help="the time that the rules take for now, in UTC unless stated")
+    result.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     schedule = argparse.ArgumentParser(add_help=False)
     schedule.add_argument("--every", default=SCHEDULE, help="the interval between batches (default: %(default)s)")
     schedule.add_argument("--drain", dest="every", action="store_const", help="stop once the backlog is processed")
@@ -130,32 +139,37 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description="A Spark warehouse for docked cycle hire.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", parents=[clock], help="run one job over a folder of raw tables")
-    run.add_argument("job")
-    run.add_argument("data_dir", help="the folder with the raw tables, such as WAREHOUSE/raw")
-    run.add_argument("--work-dir", help="where the job keeps its tables")
-    run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-    run.add_argument("--year", type=int, help="the year to report on")
-    run.add_argument("--cutoff", type=date.fromisoformat, help="the day before which a model may learn")
-    run.add_argument("--zone", help="the time zone of wall-clock times")
-    run.add_argument("--role", dest="roles", action="append", help="a role to serve a secure view to")
-    run.set_defaults(command=_run)
-
     ingest = commands.add_parser("ingest", parents=[schedule], help="load staged files into the raw layer as they land")
     ingest.add_argument("stage")
     ingest.add_argument("warehouse")
     ingest.add_argument("--max-bytes-per-batch", type=int, help="work off a backlog in batches of this size")
     ingest.set_defaults(command=_ingest)
 
-    refresh = commands.add_parser("refresh", parents=[clock], help="carry new files through all layers to the KPIs")
-    refresh.add_argument("stage")
+    refresh = commands.add_parser("refresh", parents=[result], help="carry the raw layer through to the KPIs")
     refresh.add_argument("warehouse")
+    refresh.add_argument("--stage", help="load the new files of this stage first; leave out while `ingest` is running")
     refresh.set_defaults(command=_refresh)
 
-    follow = commands.add_parser("follow", parents=[clock, schedule], help="run a streaming job on the raw layer")
+    follow = commands.add_parser("follow", parents=[result, schedule], help="run a streaming job on the raw layer")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("warehouse")
     follow.set_defaults(command=_follow)
+
+    query = commands.add_parser("sql", parents=[result], help="query the tables and KPI views of a warehouse")
+    query.add_argument("warehouse")
+    query.add_argument("statement")
+    query.add_argument("--role", default="ANALYST", help="whose masks and row policies apply (default: %(default)s)")
+    query.set_defaults(command=_query)
+
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+
+    run = commands.add_parser("run", parents=[result], help="run one job over a folder of raw tables")
+    run.add_argument("job")
+    run.add_argument("data_dir", help="the folder with the raw tables, such as WAREHOUSE/raw")
+    run.add_argument("--work-dir", help="where the job keeps its tables")
+    run.add_argument("--year", type=int, help="the year to report on")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="the day before which a model may learn")
+    run.add_argument("--zone", help="the time zone of wall-clock times")
+    run.add_argument("--role", dest="roles", action="append", help="a role to serve a secure view to")
+    run.set_defaults(command=_run)
     return parser

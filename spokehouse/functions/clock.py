@@ -16,23 +16,32 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def midnight(day: date) -> datetime:
+    """The first instant of a UTC day."""
     return datetime(day.year, day.month, day.day, tzinfo=UTC)
 
 
 def instant(moment: datetime) -> Column:
+    """`moment` as a timestamp literal."""
     return F.lit(as_utc(moment))
 
 
+def day_of(moment: datetime) -> Column:
+    """The UTC day of `moment` as a date literal."""
+    return F.lit(as_utc(moment).date())
+
+
 def slot_number(time: Column | str, length: timedelta) -> Column:
     """Which clock slot of the given length a timestamp falls in, counted from the epoch."""
     return F.floor(F.unix_seconds(time) / length.total_seconds())
 
 
 def utc_hour(time: Column | str) -> Column:
+    """The first instant of the timestamp's hour."""
     return F.timestamp_seconds(slot_number(time, HOUR) * int(HOUR.total_seconds()))
 
 
 def utc_day(time: Column | str) -> Column:
+    """The timestamp's date."""
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
@@ -42,6 +51,7 @@ def utc_month(time: Column | str) -> Column:
 
 
 def is_weekend(day: Column) -> Column:
+    """Whether a date is a Saturday or Sunday."""
     return F.weekday(day) >= 5
 
 

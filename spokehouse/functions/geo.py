@@ -8,10 +8,12 @@ COORDINATE_DECIMALS = 6
 
 
 def position(latitude: Column, longitude: Column) -> Column:
+    """The struct that all other functions here take for a position."""
     return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
 
 
 def on_globe(latitude: Column, longitude: Column) -> Column:
+    """Whether both coordinates are within their range, limits included."""
     return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
 
 

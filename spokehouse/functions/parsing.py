@@ -23,6 +23,9 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 PHONE_DIGITS = 10
 
+# What makes a cast read a time as UTC. Looking up a zone per value doubles its cost, so a session in UTC does without.
+_UTC_SUFFIX = "if(date_format(timestamp_seconds(0), 'VV') IN ('UTC', 'Etc/UTC'), '', 'Z')"
+
 
 def _written_as(column: str, form: str) -> str:
     return rf"{column} RLIKE r'\A *+{form} *+\z'"
@@ -56,12 +59,13 @@ def read_date(column: str) -> Column:
     return F.expr(f"CASE WHEN {_written_as(column, DATE_FORM)} THEN try_cast({column} AS date) END")
 
 
-def read_time(column: str, zone: str = "Z") -> Column:
-    """An instant. Text without an offset of its own is wall-clock time in `zone`; a date alone means midnight."""
+def read_time(column: str, zone: str | None = None) -> Column:
+    """An instant. Text without an offset is wall-clock time in `zone`, by default UTC; a date alone means midnight."""
+    zone_name = F.lit(zone) if zone else F.expr(_UTC_SUFFIX)
     missing_part = (
-        F.when(F.expr(_written_as(column, WALL_CLOCK_FORM)), zone)
+        F.when(F.expr(_written_as(column, WALL_CLOCK_FORM)), zone_name)
         .when(F.expr(_written_as(column, WALL_CLOCK_FORM + OFFSET_FORM)), "")
-        .when(F.expr(_written_as(column, DATE_FORM)), f" 00:00:00{zone}")
+        .when(F.expr(_written_as(column, DATE_FORM)), F.concat(F.lit(" 00:00:00"), zone_name))
     )
     return F.concat(F.trim(column), missing_part).try_cast(TimestampType())
 

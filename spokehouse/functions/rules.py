@@ -45,6 +45,7 @@ def verdict(defects: Rules) -> dict[str, Column]:
 
 
 def is_valid() -> Column:
+    """Whether a judged record is free of defects."""
     return F.col("dq_status") == VALID
 
 
@@ -62,5 +63,6 @@ class Vocabulary:
     ignore_spaces: bool = False
 
     def standardize(self, column: str) -> Column:
+        """The label for a column's text; never null."""
         word = F.lower(F.trim(column) if self.ignore_spaces else column)
         return first_match({label: word.isin(*words) for label, words in self.spellings.items()}, self.default)

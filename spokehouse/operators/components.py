@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = F.array(record(node=F.col("high"), has_lower=True), record(node=F.col("low"), has_lower=False))
-    nodes = links.select(F.inline(ends)).groupBy("node").agg((F.bool_or("has_lower") & (F.count("*") > 1)).alias("inner"))
-    return nodes.where("inner").isEmpty()
+    is_inner = F.bool_or("has_lower") & (F.count("*") > 1)
+    return links.select(F.inline(ends)).groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def _least_lower_neighbours(links: DataFrame) -> DataFrame:

@@ -25,4 +25,5 @@ def last_loaded(rows: DataFrame, *keys: str | Column, prefer: Column | None = No
 
 
 def first_loaded(rows: DataFrame, *keys: str) -> DataFrame:
+    """The row of each key that was loaded first."""
     return first_per_key(rows, keys, LOAD_ORDER)

@@ -20,6 +20,7 @@ def one_row(spark: SparkSession) -> DataFrame:
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
     return one_row(spark).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 

@@ -1,10 +1,4 @@
-"""The exact nearest site of each point on the globe, however far, by equi-joins on a grid.
-
-The space around the unit sphere is cut into cubic cells, coarse ones first. A cell keeps only the sites that can be
-the nearest for some spot inside it, and hands them on to those of its subcells that hold points. In the finest cells
-a handful of candidates is left, so the work per point does not grow with the number of sites, and the number of
-cells is bounded by the area that the points cover, not by how many they are.
-"""
+"""Exact distances between many points and many sites on the globe, by equi-joins on a grid of cubic cells."""
 
 from functools import reduce
 from operator import add
@@ -12,7 +6,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import great_circle_km, unit_vector
+from spokehouse.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
 from spokehouse.operators.dedup import first_per_key
 from spokehouse.operators.lookup import lookup
 from spokehouse.sources.scratch import materialize
@@ -30,29 +24,49 @@ _AXES = {"x": 0, "y": _LINE_BITS, "z": 2 * _LINE_BITS}
 _SLACK = 1e-14
 
 
-def nearest_site(points: DataFrame, key: str, sites: DataFrame, beyond_km: float = -1.0) -> DataFrame:
-    """The points that are more than `beyond_km` from every site, with `site_id` and `site_km` of the nearest one.
+def beyond_all_sites(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """The points that have a `position`, and no site's `position` within `radius_km` of it.
 
-    `points` has a unique `key` and a `position`; `sites` has a `site_id` and a `position`. Points without a position
-    are left out. Ties go to the least id. Without any site, all points are returned, with nulls.
+    Cells are as wide as a site's reach, so a site is listed in about eight of them and a point looks into its own.
     """
-    located = materialize(points.withColumn("cell", _finest_cell(unit_vector(F.col("position")))))
-    located = located.where(F.isnotnull("cell"))
-    candidates = materialize(_candidates(materialize(located.select("cell").distinct()), sites))
+    # A chord is shorter than its arc; the addition covers rounding.
+    reach = radius_km / EARTH_RADIUS_KM + 1e-9
+
+    def grid_line(coordinate: Column) -> Column:
+        return F.floor(coordinate / (2 * reach))
+
+    site, point = unit_vector(F.col("site")), unit_vector(F.col("position"))
+    listed = sites.select(F.col("position").alias("site")).distinct()
+    for axis in _AXES:
+        lines = F.sequence(grid_line(site[axis] - reach), grid_line(site[axis] + reach))
+        listed = listed.withColumn(axis, F.explode(lines))
+    cells = listed.select(F.xxhash64(*_AXES).alias("site_cell"), "site")
+
+    in_cell = F.xxhash64(*(grid_line(point[axis]) for axis in _AXES)) == F.col("site_cell")
+    in_reach = great_circle_km(F.col("position"), F.col("site")) <= radius_km
+    return points.where(F.isnotnull("position")).join(cells, in_cell & in_reach, "left_anti")
 
-    # One distance, to the site nearest the middle of its cell, is enough to let most points go.
-    to_anchor = great_circle_km(F.col("position"), F.col("candidates")[0].site)
-    doubtful = lookup(located, candidates, "cell", "left").where(F.isnull("candidates") | (to_anchor > beyond_km))
 
-    measured = doubtful.select(*points.columns, F.inline_outer("candidates")).select(
+def nearest_site(points: DataFrame, key: str, sites: DataFrame) -> DataFrame:
+    """The points with `site_id` and `site_km` of the nearest site, however far; both are null if there is no site.
+
+    `points` has a unique `key` and a `position`; `sites` has a `site_id` and a `position`. Ties go to the least id.
+
+    Coarse cells come first. A cell keeps only the sites that can be the nearest for some spot inside it, and hands
+    them on to those of its subcells that hold points. In the finest cells a handful of candidates is left, so the
+    work per point does not grow with the number of sites, and the number of cells is bounded by the area that the
+    points cover, not by how many they are.
+    """
+    located = materialize(points.withColumn("cell", _finest_cell(unit_vector(F.col("position")))))
+    candidates = _candidates(materialize(located.select("cell").distinct()), sites)
+    measured = lookup(located, candidates, "cell", "left").select(
         *points.columns, "site_id", great_circle_km(F.col("position"), F.col("site")).alias("site_km")
     )
-    nearest = first_per_key(measured, [key], ["site_km", "site_id"])
-    return nearest.where(F.isnull("site_km") | (F.col("site_km") > beyond_km))
+    return first_per_key(measured, [key], ["site_km", "site_id"])
 
 
 def _candidates(occupied: DataFrame, sites: DataFrame) -> DataFrame:
-    """For each occupied cell of the finest grid, the sites that can be nearest to a point in it, its anchor first."""
+    """For each occupied cell of the finest grid, the sites that can be nearest to a point in it."""
     places = sites.groupBy(F.col("position").alias("site")).agg(F.min("site_id").alias("site_id"))
     above = _LINE_BITS
     candidates = places.withColumn("vector", unit_vector(F.col("site")))
@@ -63,8 +77,7 @@ def _candidates(occupied: DataFrame, sites: DataFrame) -> DataFrame:
             candidates.select(F.col("cell").alias("parent"), "site_id", "site", "vector"), "parent"
         )
         candidates, above = _undominated(inherited, level), level
-    listed = F.sort_array(F.collect_list(F.struct("remoteness", "site_id", "site")))
-    return candidates.groupBy("cell").agg(listed.alias("candidates"))
+    return candidates.select("cell", "site_id", "site")
 
 
 def _undominated(candidates: DataFrame, level: int) -> DataFrame:

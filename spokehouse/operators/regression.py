@@ -24,10 +24,12 @@ RANKING_DECIMALS = 5
 
 
 def as_number(feature: Column) -> Column:
+    """A feature as a double that is never null."""
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
 def as_vector(features: Features) -> Column:
+    """The `features` column that MLlib expects."""
     return array_to_vector(F.array(*map(as_number, features.values()))).alias("features")
 
 
@@ -64,6 +66,7 @@ class LinearModel:
         return reduce(add, terms, F.lit(weights[INTERCEPT]))
 
     def probability(self) -> Column:
+        """The score of a logistic model as a probability."""
         return 1 / (1 + F.exp(-self.score()))
 
 

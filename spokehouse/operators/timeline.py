@@ -1,19 +1,23 @@
-"""Running aggregates along each key's rows that never send a whole key to one task."""
+"""Running aggregates along each key's rows that never send a hot key to one task."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import HOUR, slot_number
 from spokehouse.operators.frames import union_all
 from spokehouse.sources.scratch import materialize
 
 # A key with no more rows than this is sorted faster by one task than it can be split.
 ROWS_PER_TASK = 50_000
 
+# Segments are hashed to tasks, so it takes a few per task to spread them evenly.
+SEGMENTS_PER_TASK = 4
+
+_SEGMENT = "_segment"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -35,25 +39,30 @@ def greatest(value: Column) -> Running:
 
 
 def least(value: Column) -> Running:
+    """The least value; null if there is none."""
     return Running(value, F.min, F.least)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each `key` in ascending `order`, cut into segments such as hours.
+    """The rows of each `key`, which must not be null, in ascending `order`.
 
-    A window runs over each segment alone, and a second one over the segments' totals carries the aggregate from one
-    segment to the next. Key and segment must not be null, and the segment must not decrease along the order.
+    With one segment, a running aggregate is a plain window. With more, the sorted rows are cut into that many ranges
+    of about equal size, however they are spread over keys and time. A window runs over each range alone, and a second
+    one over the ranges' totals carries the aggregate across the cuts.
     """
 
     key: str
     order: Sequence[str]
-    segment: Column | None
+    segments: int
 
-    def fitted_to(self, rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> "Timeline":
-        """This timeline, without segments if a count shows that no key of `rows` needs them."""
-        hot_keys = rows.groupBy(self.key).count().where(F.col("count") > rows_per_task)
-        return replace(self, segment=None) if hot_keys.isEmpty() else self
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> Self:
+        """The timeline that suits `rows`: in segments only if a count finds a key with more than a task's share."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = F.greatest(F.sum("count") / tasks, F.lit(rows_per_task))
+        (has_hot_key,) = rows.groupBy(key).count().agg(F.max("count") > share).first()
+        return cls(key, order, SEGMENTS_PER_TASK * tasks if has_hot_key else 1)
 
     def before(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add each measure, taken over the key's earlier rows."""
@@ -68,25 +77,25 @@ class Timeline:
             window = Window.partitionBy(*groups).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
-        columns = rows.columns
-        if self.segment is None:
+        if self.segments == 1:
             groups = [self.key]
             carried = rows.withColumns({name: F.lit(None) for name in measures})
         else:
-            groups = [self.key, "_segment"]
-            rows = rows.withColumn("_segment", self.segment)
-            totals = rows.groupBy(*groups).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-            segments = passed([self.key], ["_segment"])
-            carry = totals.withColumns({name: m.aggregate(F.col(name)).over(segments) for name, m in measures.items()})
-            carried = rows.join(carry, groups)
-        window = passed(groups, self.order)
-        results = (m.combine(F.col(name), m.aggregate(m.value).over(window)).alias(name) for name, m in measures.items())
-        return carried.select(*columns, *results)
-
-
-def as_of(
-    events: DataFrame, event_time: str, states: DataFrame, state_time: str, key: str, segment: timedelta = HOUR
-) -> DataFrame:
+            groups = [self.key, _SEGMENT]
+            ranges = rows.repartitionByRange(self.segments, self.key, *self.order)
+            cut = materialize(ranges.withColumn(_SEGMENT, F.spark_partition_id()))
+            totals = cut.groupBy(*groups).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
+            across = passed([self.key], [_SEGMENT])
+            carry = totals.withColumns({name: m.aggregate(F.col(name)).over(across) for name, m in measures.items()})
+            # Only the key that lies on a cut has anything to carry, so this is one row per segment at most.
+            carried = cut.join(F.broadcast(carry.dropna("all", subset=list(measures))), groups, "left")
+
+        within = passed(groups, self.order)
+        results = {name: m.combine(F.col(name), m.aggregate(m.value).over(within)) for name, m in measures.items()}
+        return carried.withColumns(results).select(*rows.columns, *measures)
+
+
+def as_of(events: DataFrame, event_time: str, states: DataFrame, state_time: str, key: str) -> DataFrame:
     """Each event with the columns of its key's latest state at or before it. Events without one are left out.
 
     A key has one state per time at most. Events and states are put on one timeline, so they are never paired up.
@@ -98,7 +107,7 @@ def as_of(
             events.select(key, F.col(event_time).alias("time"), F.struct(*events.columns).alias("event")),
         ]
     )
-    merged = materialize(merged.dropna(subset=[key, "time"])).withColumn("is_event", F.isnotnull("event"))
-    timeline = Timeline(key, ["time", "is_event"], slot_number("time", segment)).fitted_to(merged)
-    matched = timeline.before(merged, latest=greatest(F.col("state")))
-    return matched.where(F.col("is_event") & F.isnotnull("latest")).select("event.*", "latest.*")
+    merged = materialize(merged.dropna(subset=[key, "time"]))
+    # Nulls sort first, so a state comes before the events of its own instant.
+    matched = Timeline.of(merged, key, ["time", "event"]).before(merged, latest=greatest(F.col("state")))
+    return matched.where(F.isnotnull("event") & F.isnotnull("latest")).select("event.*", "latest.*")

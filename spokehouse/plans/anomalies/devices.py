@@ -20,6 +20,7 @@ def app_rentals(rentals: DataFrame) -> DataFrame:
 
 
 def shared_devices(rentals: DataFrame, at_least: int = SHARED_DEVICE_ACCOUNTS) -> DataFrame:
+    """The devices that at least so many accounts have used, with their rentals and when they were seen."""
     return (
         app_rentals(rentals)
         .groupBy("device_info")

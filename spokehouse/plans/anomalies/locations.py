@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.entities import STATIONS
 from spokehouse.functions.geo import great_circle_km, on_globe, position, standard_precision
-from spokehouse.functions.parsing import read_position
 from spokehouse.functions.rules import is_valid
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.frames import record
 from spokehouse.operators.lookup import lookup
-from spokehouse.operators.nearest import nearest_site
+from spokehouse.operators.nearest import beyond_all_sites, nearest_site
 from spokehouse.plans.validation.layer import load_dimension, load_latest_rentals
 from spokehouse.sources.scratch import materialize
 
@@ -35,8 +34,8 @@ def station_sites(stations: DataFrame) -> DataFrame:
 def position_mismatches(rentals: DataFrame, stations: DataFrame, tolerance_km: float = GPS_TOLERANCE_KM) -> DataFrame:
     """The starts and ends that were reported too far from the station they name."""
     sides = F.array(
-        record(side="START", site_id=F.col("start_station_id"), reported=read_position("start_gps")),
-        record(side="END", site_id=F.col("end_station_id"), reported=read_position("end_gps")),
+        record(side="START", site_id=F.col("start_station_id"), reported=F.col("start_position")),
+        record(side="END", site_id=F.col("end_station_id"), reported=F.col("end_position")),
     )
     gap = great_circle_km(F.col("reported"), F.col("position"))
     return (
@@ -47,10 +46,15 @@ def position_mismatches(rentals: DataFrame, stations: DataFrame, tolerance_km: f
 
 
 def stray_starts(rentals: DataFrame, stations: DataFrame, radius_km: float = GEOFENCE_RADIUS_KM) -> DataFrame:
-    """The rentals that start outside the geofence of every station, with their position and the nearest station."""
-    starts = rentals.select("rental_id", read_position("start_gps").alias("position"))
-    return nearest_site(starts, "rental_id", station_sites(stations), beyond_km=radius_km).withColumnsRenamed(
-        {"site_id": "nearest_station_id", "site_km": "nearest_km"}
+    """The `rental_id` and `position` of the starts that lie outside the geofence of every station."""
+    starts = rentals.select("rental_id", F.col("start_position").alias("position"))
+    return beyond_all_sites(starts, station_sites(stations), radius_km)
+
+
+def nearest_stations(starts: DataFrame, stations: DataFrame) -> DataFrame:
+    """The closest station to each start, however far."""
+    return nearest_site(starts, "rental_id", station_sites(stations)).select(
+        "rental_id", F.col("site_id").alias("nearest_station_id"), F.col("site_km").alias("nearest_km")
     )
 
 
@@ -98,7 +102,7 @@ def gps_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def geofence_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag rides that start outside the geofence of every station, and name the nearest station."""
     rentals, stations = load_latest_rentals(spark, data_dir), load_dimension(spark, data_dir, STATIONS)
-    return stray_starts(rentals, stations).drop("position")
+    return nearest_stations(stray_starts(rentals, stations), stations)
 
 
 def geofence_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,18 @@
 from datetime import datetime
 from enum import IntEnum
 from functools import reduce
+from itertools import starmap
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.entities import LINEAGE, STATIONS, Layer
+from spokehouse.entities import STATIONS, Layer
+from spokehouse.functions.clock import utc_month
+from spokehouse.functions.measures import percent
+from spokehouse.functions.parsing import read_truth
 from spokehouse.functions.rules import any_of, first_match, flag
-from spokehouse.operators.frames import union_all
+from spokehouse.operators.frames import record, union_all
 from spokehouse.operators.lookup import lookup
 from spokehouse.plans.anomalies.behaviour import empty_battery_starts, habitual_short_trips
 from spokehouse.plans.anomalies.devices import app_rentals, shared_devices
@@ -42,6 +46,22 @@ RULE_CATALOG = {
 
 QUEUE_LENGTH = 100
 
+# What the detectors and the key checks need to know of a rental.
+_EVIDENCE = (
+    "rental_id",
+    "user_id",
+    "bike_id",
+    "start_station_id",
+    "end_station_id",
+    "start_time",
+    "duration_sec",
+    "channel",
+    "device_info",
+    "start_position",
+    "end_position",
+    "unrealistic_speed_flag",
+)
+
 
 def rule_hits(rentals: DataFrame, stations: DataFrame, raw_bikes: DataFrame) -> DataFrame:
     """The judged rentals that break any rule of the catalog, with a flag per rule."""
@@ -57,11 +77,13 @@ def rule_hits(rentals: DataFrame, stations: DataFrame, raw_bikes: DataFrame) ->
     return hits.groupBy("rental_id").agg(*(F.max(flag(F.col("rule") == rule)).alias(rule) for rule in RULE_CATALOG))
 
 
-def risk_scores(raw: Layer, run_time: datetime) -> DataFrame:
-    """Score the rentals that pass validation. The detectors also see the others, which may give a rider away."""
+def risk_scores(raw: Layer, run_time: datetime, *details: str) -> DataFrame:
+    """Score the rentals that pass validation, keeping their id and the `details` columns.
+
+    The detectors also see the rentals that validation drops, which may give a rider away.
+    """
     dimensions = validate_dimensions(raw, run_time)
-    unused = ("end_time", "price", "plan_type", "is_flagged", "dq_status", *LINEAGE)
-    rentals = materialize(judge_trips(latest_rentals(raw.rentals)).drop(*unused))
+    rentals = materialize(judge_trips(latest_rentals(raw.rentals)).select(*dict.fromkeys([*_EVIDENCE, *details])))
     hits = rule_hits(rentals, dimensions[STATIONS], raw.bikes)
 
     score = reduce(add, (F.col(rule) * severity.value for rule, severity in RULE_CATALOG.items()))
@@ -71,14 +93,15 @@ def risk_scores(raw: Layer, run_time: datetime) -> DataFrame:
     }
     return (
         keep_resolved(rentals, dimensions)
-        .select("rental_id", "user_id")
+        .select("rental_id", *details)
         .join(hits, "rental_id", "left")
-        .fillna(0)
+        .fillna(0, list(RULE_CATALOG))
         .withColumns({"risk_score": score, "risk_level": first_match(levels, "NONE")})
     )
 
 
 def riskiest_riders(scores: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
+    """The riders with the greatest total score, numbered from 1. Only the chosen ones pass through the window."""
     riders = scores.groupBy("user_id").agg(
         F.count("*").alias("rentals"),
         F.count_if(F.col("risk_level") == Severity.HIGH.name).alias("high_risk_rentals"),
@@ -89,13 +112,47 @@ def riskiest_riders(scores: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     return queue.select(F.row_number().over(Window.orderBy(*order)).alias("queue_place"), "*")
 
 
+def risk_trend(scores: DataFrame) -> DataFrame:
+    """The scored rentals of each start month by risk level, and the share of the highest."""
+    levels = (F.count_if(F.col("risk_level") == level.name).alias(f"{level.name.lower()}_risk") for level in Severity)
+    months = scores.groupBy(utc_month("start_time").alias("month")).agg(*levels, F.count("*").alias("total"))
+    return months.withColumn("high_risk_pct", percent("high_risk", "total"))
+
+
+def rule_agreement(scores: DataFrame) -> DataFrame:
+    """How each rule's hits coincide with the fraud marks of the source, over the rentals whose mark is readable."""
+    marked = read_truth("is_flagged")
+
+    def tally(rule: str, severity: Severity) -> Column:
+        hit = F.col(rule) == 1
+        return record(rule=rule, severity=severity.name, hits=F.count_if(hit), confirmed=F.count_if(hit & marked))
+
+    return (
+        scores.where(marked.isNotNull())
+        .agg(F.array(*starmap(tally, RULE_CATALOG.items())).alias("rules"), F.count_if(marked).alias("marks"))
+        .select(F.inline("rules"), "marks")
+        .withColumns({"precision_pct": percent("confirmed", "hits"), "recall_pct": percent("confirmed", "marks")})
+        .drop("marks")
+    )
+
+
 def rental_risk_score(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Score every validated rental against the anomaly catalog, weighted by severity, and store the scores."""
-    return store(risk_scores(read_raw_layer(spark, data_dir), run_time), "rental_risk_scores", work_dir)
+    return store(risk_scores(read_raw_layer(spark, data_dir), run_time, "user_id"), "rental_risk_scores", work_dir)
 
 
 def high_risk_riders(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
     """The hundred riders with the greatest total risk, in the order in which to look at them."""
-    return riskiest_riders(risk_scores(read_raw_layer(spark, data_dir), run_time))
+    return riskiest_riders(risk_scores(read_raw_layer(spark, data_dir), run_time, "user_id"))
+
+
+def kpi_high_risk_trend(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
+    """The share of high-risk rentals by the whole anomaly catalog, month by month."""
+    return risk_trend(risk_scores(read_raw_layer(spark, data_dir), run_time, "start_time"))
+
+
+def anomaly_rule_precision(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
+    """Measure each rule of the catalog against the source's fraud marks, to see which deserve their severity."""
+    return rule_agreement(risk_scores(read_raw_layer(spark, data_dir), run_time, "is_flagged"))

@@ -81,6 +81,27 @@ HIGH_RISK_RIDERS = f"""
         FROM ({RENTAL_RISK_SCORE}) GROUP BY user_id HAVING total_score > 0)
     QUALIFY queue_place <= 100"""
 
+KPI_HIGH_RISK_TREND = f"""
+    SELECT date_trunc('month', start_time)::DATE AS month, {sql.count_where("risk_level = 'HIGH'")} AS high_risk,
+        {sql.count_where("risk_level = 'MED'")} AS med_risk, {sql.count_where("risk_level = 'LOW'")} AS low_risk,
+        count(*) AS total, {sql.percent("high_risk", "total")} AS high_risk_pct
+    FROM ({RENTAL_RISK_SCORE}) JOIN {validated.LATEST_RENTALS} USING (rental_id) GROUP BY month"""
+
+ANOMALY_RULE_PRECISION = f"""
+    WITH marked AS (
+        SELECT *, {sql.truth("is_flagged")} AS mark
+        FROM ({RENTAL_RISK_SCORE}) JOIN {validated.LATEST_RENTALS} USING (rental_id) WHERE mark IS NOT NULL
+    ), outcomes AS (
+        UNPIVOT marked ON repeated_short, gps_mismatch, unrealistic_speed, zero_battery, device_reuse, outside_geofence
+        INTO NAME rule VALUE hit
+    ), rules (rule, severity) AS (
+        VALUES ('repeated_short', 'HIGH'), ('gps_mismatch', 'HIGH'), ('unrealistic_speed', 'MED'),
+            ('zero_battery', 'MED'), ('device_reuse', 'MED'), ('outside_geofence', 'LOW'))
+    SELECT rule, severity, {sql.count_where("hit = 1")} AS hits, {sql.count_where("hit = 1 AND mark")} AS confirmed,
+        {sql.percent("confirmed", "hits")} AS precision_pct,
+        {sql.percent("confirmed", sql.count_where("mark"))} AS recall_pct
+    FROM rules LEFT JOIN outcomes USING (rule) GROUP BY rule, severity"""
+
 ACCOUNT_RINGS = f"""
     WITH RECURSIVE uses AS MATERIALIZED (SELECT DISTINCT user_id, device_info FROM {_APP_RENTALS}),
     links AS MATERIALIZED (SELECT DISTINCT a.user_id, b.user_id AS other FROM uses a JOIN uses b USING (device_info)),

@@ -113,3 +113,23 @@ DIM_BIKES_SCD2 = f"""
     SELECT *, lead(valid_from) OVER (PARTITION BY bike_id ORDER BY valid_from) AS valid_to,
         valid_to IS NULL AS is_current
     FROM openings"""
+
+_NEVER_CORRECTED = "bike_id channel end_station_id end_time start_station_id start_time user_id".split()
+_STALE_COLUMNS = ", ".join(f"if(facts.{name} IS DISTINCT FROM new.{name}, '{name}', NULL)" for name in _NEVER_CORRECTED)
+
+FACT_DRIFT_REPORT = f"""
+    SELECT rental_id, if(new.rn IS NULL, 'ORPHANED', 'STALE') AS finding,
+        if(new.rn IS NULL, NULL, concat_ws(',', {_STALE_COLUMNS})) AS stale_columns
+    FROM ({RENTALS_FINAL_MERGE}) facts LEFT JOIN ({validated.RENTALS_VALID}) new USING (rental_id)
+    WHERE stale_columns IS DISTINCT FROM ''"""
+
+RENTALS_FEED_MERGE = f"""
+    WITH runs AS (FROM ({sql.union_all(_MID_YEAR_RENTALS, validated.RENTALS_VALID)}) WHERE rental_id IS NOT NULL),
+    inserted AS (FROM runs QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY validated_at) = 1),
+    stored AS (
+        SELECT inserted.* EXCLUDE (start_gps, end_gps, _load_timestamp, rn, validated_at)
+                REPLACE (runs.duration_sec AS duration_sec, runs.price AS price),
+            inserted.validated_at AS ingestion_ts, runs.validated_at AS run_time
+        FROM inserted JOIN runs USING (rental_id))
+    SELECT * EXCLUDE (run_time), bool_or({BREAKS_A_RULE}) OVER (PARTITION BY rental_id) AS is_flagged
+    FROM stored QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY run_time DESC) = 1"""

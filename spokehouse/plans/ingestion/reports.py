@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.rules import any_of
 from spokehouse.operators.frames import union_all
-from spokehouse.plans.ingestion.pipes import CSV_PIPES
+from spokehouse.plans.ingestion.pipes import CSV_PIPES, Pipe, selected_by
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.stage import list_stage_lines, number_stage_lines, read_stage_lines
 from spokehouse.sources.table import store
 
 
+def _parsed_by_pipe(lines: DataFrame) -> dict[Pipe, DataFrame]:
+    numbered = materialize(number_stage_lines(lines.where(selected_by(CSV_PIPES))))
+    return {pipe: pipe.parse(numbered.where(pipe.selects())) for pipe in CSV_PIPES}
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every data line of a table of lines that the CSV pipes would leave out."""
-    numbered = materialize(number_stage_lines(lines))
-    return union_all(pipe.rejected_lines(pipe.parse(numbered.where(pipe.selects()))) for pipe in CSV_PIPES)
+    return union_all(pipe.rejected_lines(parsed) for pipe, parsed in _parsed_by_pipe(lines).items())
 
 
 def file_outcomes(lines: DataFrame) -> DataFrame:
     """The outcome of each file of a table of lines. Files that no CSV pipe selects are IGNORED."""
-    numbered = materialize(number_stage_lines(lines))
-    taken = [pipe.file_outcomes(pipe.parse(numbered.where(pipe.selects()))) for pipe in CSV_PIPES]
-    unselected = lines.where(~any_of(pipe.selects() for pipe in CSV_PIPES))
-    ignored = unselected.select("file_path", F.lit("IGNORED").alias("status")).distinct()
+    taken = [pipe.file_outcomes(parsed) for pipe, parsed in _parsed_by_pipe(lines).items()]
+    ignored = lines.where(~selected_by(CSV_PIPES)).select("file_path", F.lit("IGNORED").alias("status")).distinct()
     return union_all([*taken, ignored]).fillna(0, ["data_rows", "loaded_rows", "bad_rows"])
 
 

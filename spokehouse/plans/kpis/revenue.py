@@ -18,6 +18,7 @@ from spokehouse.sources.table import store
 
 
 def spend_per_rider(facts: DataFrame) -> DataFrame:
+    """Each rider's billable rentals and spend. The average is over the rentals that have a price."""
     total = money_total("price")
     return (
         billable(facts)

@@ -106,3 +106,14 @@ REVENUE_STAR_REPORT = f"""
         JOIN ({validated.BIKES_VALID}) USING (bike_id)
         JOIN ({validated.STATIONS_VALID}) ON start_station_id = station_id
     GROUP BY ALL"""
+
+_MONTH_CLOSES = [*(f"2025-{month:02d}-01" for month in range(2, 13)), validated.YEAR_END]
+
+KPI_FLEET_HEALTH_TREND = sql.union_all(
+    *(
+        f"""
+        SELECT (DATE '{close}' - INTERVAL 1 MONTH)::DATE AS month, *
+        FROM ({views(validated.loaded_before(close), close)["kpi_fleet_health"]}) WHERE total_bikes > 0"""
+        for close in _MONTH_CLOSES
+    )
+)

@@ -1,22 +1,26 @@
-"""How anomalies, engagement and dormancy develop over a year."""
+"""How anomalies, engagement, dormancy and the fleet's health develop over a year."""
 
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import utc_day, utc_month
+from spokehouse.entities import BIKES, LOAD_TIME
+from spokehouse.functions.clock import midnight, utc_day, utc_month
 from spokehouse.functions.measures import percent
 from spokehouse.functions.parsing import read_date
 from spokehouse.functions.rules import is_valid
 from spokehouse.operators.frames import days_between, one_row, record, sum_or_zero, union_all
-from spokehouse.plans.kpis.headline import ACTIVE_RIDER_DAYS, anomaly_score
+from spokehouse.plans.kpis.headline import ACTIVE_RIDER_DAYS, anomaly_score, fleet_health
 from spokehouse.plans.periods import REPORT_YEAR, YEAR_END_RUN
+from spokehouse.plans.validation.dimensions import current_bike_reports, judge_bike_reports
 from spokehouse.plans.validation.layer import load_validated
 from spokehouse.plans.validation.rentals import identified
+from spokehouse.sources.raw import read_raw
 
 
 def anomaly_trend(rentals: DataFrame) -> DataFrame:
+    """The anomaly score of each start month. Rentals without a start time form a month of their own."""
     return anomaly_score(rentals.withColumn("month", utc_month("start_time")), "month")
 
 
@@ -101,6 +105,22 @@ def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), place)
 
 
+def fleet_health_trend(raw_bikes: DataFrame, year: int) -> DataFrame:
+    """The fleet health index as a run at the close of each month would have found it, from the reports loaded by then.
+
+    A bike's reports are first reduced to one per month, so at most twelve of them compete at any close.
+    """
+    loaded = F.greatest(utc_day(LOAD_TIME), F.lit(date(year, 1, 1)))
+    dated = raw_bikes.where(F.year(loaded) == year).withColumn("load_month", F.month(loaded))
+    known = (
+        current_bike_reports(dated, "load_month")
+        .withColumn("number", F.explode(F.sequence("load_month", F.lit(12))))
+        .withColumn("month", F.make_date(F.lit(year), "number", F.lit(1)))
+    )
+    bikes = judge_bike_reports(current_bike_reports(known, "month"), midnight(date(year + 1, 1, 1)))
+    return fleet_health(bikes, F.add_months("month", 1), "month")
+
+
 def kpi_anomaly_trend(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
     """The anomalous share of rentals, month by month."""
     return anomaly_trend(load_validated(spark, data_dir, run_time).rentals)
@@ -119,3 +139,8 @@ def rider_dormancy_trend(
 ) -> DataFrame:
     """Month by month, the riders who are new, retained, returning or going dormant."""
     return dormancy_trend(identified(load_validated(spark, data_dir, run_time).rentals), year)
+
+
+def kpi_fleet_health_trend(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The fleet health index at the close of each month, to show whether maintenance keeps up with wear."""
+    return fleet_health_trend(read_raw(spark, data_dir, BIKES), year)

@@ -29,12 +29,14 @@ DAYS_PER_YEAR = 365.25
 
 
 def rhythm_features() -> Features:
+    """The season and the weekday of `day`."""
     angle = 2 * math.pi * F.unix_date("day") / DAYS_PER_YEAR
     weekdays = {f"weekday_{number}": F.weekday("day") == number for number in range(1, 7)}
     return {"year_sine": F.sin(angle), "year_cosine": F.cos(angle), **weekdays}
 
 
 def daily_departures(rentals: DataFrame, station_zones: DataFrame) -> DataFrame:
+    """The rentals that start in each zone per day, counted per station before the zones are looked up."""
     per_station = rentals.groupBy(F.col("start_station_id").alias("station_id"), utc_day("start_time").alias("day"))
     return (
         lookup(per_station.count(), station_zones, "station_id")

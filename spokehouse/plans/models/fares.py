@@ -29,6 +29,7 @@ _HIGHEST_LOG_FARE = 700.0
 
 
 def features() -> Features:
+    """A bent curve over the duration, its variation per plan, and the distance."""
     minutes = F.col("duration_sec") / 60
     distance = in_range(F.col("distance_km"), 0, LONGEST_PLAUSIBLE_KM)
     curve = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.entities import STATIONS
 from spokehouse.functions.clock import HOUR, instant, midnight, slot_number
 from spokehouse.functions.geo import great_circle_km
-from spokehouse.functions.parsing import read_position, read_truth
+from spokehouse.functions.parsing import read_truth
 from spokehouse.operators.lookup import lookup
 from spokehouse.operators.regression import Features, LinearModel, classifier_quality, logistic_regression
 from spokehouse.plans.anomalies.behaviour import SHORT_TRIP_SECONDS
@@ -31,7 +31,7 @@ def evidence(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     sites = station_sites(stations).withColumnRenamed("site_id", "start_station_id")
     located = lookup(rentals.where(F.isnotnull("start_time")), sites, "start_station_id", "left").select(
         *("rental_id", "user_id", "channel", "device_info", "start_time", "duration_sec", "distance_km", "speed_kmh"),
-        great_circle_km(read_position("start_gps"), F.col("position")).alias("start_gap_km"),
+        great_circle_km(F.col("start_position"), F.col("position")).alias("start_gap_km"),
         read_truth("is_flagged").alias("label"),
     )
     located = materialize(located)
@@ -40,6 +40,7 @@ def evidence(rentals: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def features() -> Features:
+    """Signs of fraud in the columns of `evidence`. None of them involves a label."""
     rules = anomaly_rules()
     short = F.col("duration_sec") < SHORT_TRIP_SECONDS
     brisk = F.col("speed_kmh") > BRISK_KMH

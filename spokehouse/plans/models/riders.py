@@ -55,6 +55,7 @@ def activity_at(rentals: DataFrame, cutoffs: list[date]) -> DataFrame:
 
 
 def dormancy_features() -> Features:
+    """How much and how lately a rider has ridden, and how many rides their silence amounts to at their usual pace."""
     known = ("past_rentals", "last_month", "last_quarter", "idle_days", "tenure_days")
     missed_rentals = F.col("idle_days") * F.col("past_rentals") / F.col("tenure_days")
     return {**{f"log_{name}": F.log1p(name) for name in known}, "log_missed_rentals": F.log1p(missed_rentals)}

@@ -25,6 +25,7 @@ OPENING_SHARE = 0.5
 
 
 def opening_stock(share: float) -> Column:
+    """That share of a station's capacity, rounded down."""
     return F.floor(F.col("capacity") * F.lit(share).cast("decimal(7,6)")).cast("bigint")
 
 
@@ -65,28 +66,26 @@ def _moves(facts: DataFrame) -> DataFrame:
 def rebalancing_need(facts: DataFrame, stations: DataFrame, opening_share: float = OPENING_SHARE) -> DataFrame:
     """Per station and day, the extremes of an unlimited stock, and the bikes or docks that were lacking for them.
 
-    The running sum is taken within each hour and then across the hours, which splits even the busiest station's day.
+    Moves are netted per instant before they are shuffled. The running sum is then taken within each hour and across
+    the hours, which splits even the busiest station's day.
     """
-    instants = (
+    net = F.col("arrivals") - F.col("departures")
+    traffic = (F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    hours = (
         _moves(facts)
+        .groupBy("station_id", "time")
+        .agg(F.count_if(F.col("change") < 0).alias("departures"), F.count_if(F.col("change") > 0).alias("arrivals"))
         .withColumn("hour", utc_hour("time"))
-        # Ordering by value makes moves at one instant share their sum, which nets them.
-        .withColumn("drift", F.sum("change").over(Window.partitionBy("station_id", "hour").orderBy("time")))
-    )
-    hours = instants.groupBy("station_id", "hour").agg(
-        F.count_if(F.col("change") < 0).alias("departures"),
-        F.count_if(F.col("change") > 0).alias("arrivals"),
-        F.min("drift").alias("low"),
-        F.max("drift").alias("high"),
+        .withColumn("drift", F.sum(net).over(Window.partitionBy("hour", "station_id").orderBy("time")))
+        .groupBy("station_id", "hour")
+        .agg(*traffic, F.min("drift").alias("low"), F.max("drift").alias("high"))
     )
-    net = F.col("arrivals") - F.col("departures")
     days = (
         hours.withColumn("day", utc_day("hour"))
         .withColumn("carried", F.sum(net).over(Window.partitionBy("station_id", "day").orderBy("hour")) - net)
         .groupBy("station_id", "day")
         .agg(
-            F.sum("departures").alias("departures"),
-            F.sum("arrivals").alias("arrivals"),
+            *traffic,
             F.min(F.col("carried") + F.col("low")).alias("low"),
             F.max(F.col("carried") + F.col("high")).alias("high"),
         )

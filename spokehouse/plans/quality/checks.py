@@ -2,30 +2,27 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.entities import LOAD_TIME, RENTALS, STATIONS
-from spokehouse.functions.clock import HOUR, slot_number, utc_day
+from spokehouse.entities import RENTALS, STATIONS
 from spokehouse.functions.geo import standard_precision
 from spokehouse.functions.parsing import read_position, read_time
-from spokehouse.functions.rules import OK, any_of, first_match
+from spokehouse.functions.rules import OK, first_match
 from spokehouse.operators.dedup import last_loaded
 from spokehouse.operators.lookup import lookup
 from spokehouse.operators.timeline import Timeline, greatest
 from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.dimensions import station_defects
 from spokehouse.plans.validation.layer import load_dimension, load_latest_rentals, load_validated
-from spokehouse.plans.validation.rentals import is_incomplete, latest_deliveries, trip_defects, typed
+from spokehouse.plans.validation.rentals import latest_deliveries
 from spokehouse.sources.raw import read_raw
 from spokehouse.sources.scratch import cached, materialize, work_folder
 from spokehouse.sources.table import store
 
 LOCAL_ZONE = "Asia/Kolkata"
 
-BASELINE_DAYS = 7
-ALERT_FACTOR = 2
-ALERT_MINIMUM_DEFECTS = 5
+DURATION_TOLERANCE_SECONDS = 60
 
 
 def with_end_station_reason(rentals: DataFrame, stations: DataFrame) -> DataFrame:
@@ -67,9 +64,9 @@ def normalize_times_and_positions(deliveries: DataFrame, zone: str) -> DataFrame
 
 
 def overlapping_rentals(rentals: DataFrame) -> DataFrame:
-    """The rentals that start before all earlier rentals of their bike have ended: a running maximum, not a self-join."""
+    """The rentals that start before all earlier rentals of their bike have ended, found by a running maximum."""
     rides = materialize(rentals.where(F.isnotnull("bike_id")).select("rental_id", "bike_id", "start_time", "end_time"))
-    timeline = Timeline("bike_id", ["start_time", "rental_id"], slot_number("start_time", HOUR)).fitted_to(rides)
+    timeline = Timeline.of(rides, "bike_id", ["start_time", "rental_id"])
     plausible = rides.where(F.col("start_time") <= F.col("end_time"))
     overlap_micros = F.unix_micros(F.least("end_time", "busy_until")) - F.unix_micros("start_time")
     return (
@@ -80,26 +77,11 @@ def overlapping_rentals(rentals: DataFrame) -> DataFrame:
     )
 
 
-def defect_alerts(raw_rentals: DataFrame) -> DataFrame:
-    """Each load day's defect rate against that of the week before. The window sees one row per day."""
-    defective = is_incomplete() | any_of(trip_defects().values())
-    days = (
-        typed(raw_rentals)
-        .groupBy(utc_day(LOAD_TIME).alias("load_date"))
-        .agg(F.count("*").alias("row_count"), F.count_if(defective).alias("defect_count"))
-    )
-    week_before = Window.orderBy(F.unix_date("load_date")).rangeBetween(-BASELINE_DAYS, -1)
-    rows, defects = F.col("row_count"), F.col("defect_count")
-    past_rows, past_defects = F.sum(rows).over(week_before), F.sum(defects).over(week_before)
-    # The rates are compared as fractions, in decimals that neither round nor overflow.
-    jumped = defects.cast("decimal(19,0)") * past_rows > rows.cast("decimal(19,0)") * past_defects * ALERT_FACTOR
-    return days.withColumns(
-        {
-            "defect_rate": defects / rows,
-            "baseline_rate": past_defects / past_rows,
-            "alert": F.coalesce((defects >= ALERT_MINIMUM_DEFECTS) & jumped, F.lit(False)),
-        }
-    )
+def contradicted_durations(rentals: DataFrame, tolerance_sec: int = DURATION_TOLERANCE_SECONDS) -> DataFrame:
+    """The rentals whose stated duration is further than the tolerance from the time between their start and end."""
+    elapsed = F.unix_seconds("end_time") - F.unix_seconds("start_time")
+    agrees = F.col("duration_sec").between(elapsed - tolerance_sec, elapsed + tolerance_sec)
+    return rentals.where(~agrees).select("rental_id", "bike_id", "duration_sec", elapsed.alias("elapsed_sec"))
 
 
 def rentals_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +117,6 @@ def bike_overlapping_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_rentals(load_latest_rentals(spark, data_dir))
 
 
-def dq_monitor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the daily rate of defective rental rows, and alert when it is over twice that of the past week."""
-    return defect_alerts(read_raw(spark, data_dir, RENTALS))
+def duration_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rentals whose duration, on which speed and flags rest, is at odds with their start and end times."""
+    return contradicted_durations(load_latest_rentals(spark, data_dir))

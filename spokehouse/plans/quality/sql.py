@@ -172,3 +172,23 @@ FILE_LINEAGE_REPORT = f"""
         FROM raw_rentals GROUP BY ALL
     ) LEFT JOIN {_JUDGED_RENTALS} USING (_metadata_filename)
     GROUP BY 1, 2, 3"""
+
+DURATION_MISMATCHES = f"""
+    SELECT rental_id, bike_id, duration_sec, (floor(epoch(end_time)) - floor(epoch(start_time)))::BIGINT AS elapsed_sec
+    FROM {validated.LATEST_RENTALS} WHERE abs(duration_sec::HUGEINT - elapsed_sec) > 60"""
+
+LOAD_DELAY_REPORT = f"""
+    WITH firsts AS (
+        SELECT date_trunc('month', _load_timestamp)::DATE AS load_month,
+            (epoch_us(_load_timestamp) - epoch_us(start_time)) / 3.6e9 AS hours
+        FROM {validated.ALL_DELIVERIES} WHERE rental_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY rental_id ORDER BY _load_timestamp, _metadata_filename, _metadata_file_row_number) = 1
+    ), bands AS (
+        SELECT load_month,
+            CASE WHEN hours > 720 THEN 'LATER' WHEN hours > 168 THEN 'WITHIN_30_DAYS'
+                WHEN hours > 48 THEN 'WITHIN_7_DAYS' WHEN hours > 12 THEN 'WITHIN_2_DAYS'
+                WHEN hours >= 0 THEN 'WITHIN_12_HOURS' WHEN hours < 0 THEN 'BEFORE_START' ELSE 'NO_START' END AS delay,
+            count(*) AS rentals
+        FROM firsts GROUP BY ALL)
+    SELECT *, {sql.percent("rentals", "sum(rentals) OVER (PARTITION BY load_month)")} AS share_pct FROM bands"""

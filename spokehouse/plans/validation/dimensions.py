@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.entities import BIKES, LINEAGE, STATIONS, USERS, Entity
-from spokehouse.functions.clock import as_utc, instant
+from spokehouse.functions.clock import as_utc, day_of, instant
 from spokehouse.functions.geo import on_globe, standard_precision
 from spokehouse.functions.parsing import (
     is_blank,
@@ -70,13 +70,14 @@ def assess_stations(raw: DataFrame, run_time: datetime) -> DataFrame:
     return cleaned.withColumns({**verdict(station_defects()), "validated_at": instant(run_time)})
 
 
-def service_overdue(run_time: datetime) -> Column:
-    return F.date_diff(F.lit(as_utc(run_time).date()), "last_service_date") > SERVICE_INTERVAL_DAYS
+def service_overdue(today: Column) -> Column:
+    """Whether a cleaned bike's last service lies too far back; null if it has none."""
+    return F.date_diff(today, "last_service_date") > SERVICE_INTERVAL_DAYS
 
 
-def current_bike_reports(raw: DataFrame) -> DataFrame:
-    """Each bike's raw report with the latest service date, so that a stale report never hides a newer service."""
-    return last_loaded(raw, BIKES.key, prefer=read_date("last_service_date").desc_nulls_last())
+def current_bike_reports(raw: DataFrame, *groups: str) -> DataFrame:
+    """Each bike's raw report with the latest service date, overall or per group. A stale one hides no newer service."""
+    return last_loaded(raw, BIKES.key, *groups, prefer=read_date("last_service_date").desc_nulls_last())
 
 
 def judge_bike_reports(reports: DataFrame, run_time: datetime) -> DataFrame:
@@ -104,7 +105,7 @@ def judge_bike_reports(reports: DataFrame, run_time: datetime) -> DataFrame:
             **verdict(defects),
             "low_battery_flag": flag(electric & (F.col("battery_level") < LOW_BATTERY_PERCENT)),
             "high_usage_flag": flag(F.col("odometer_km") > HIGH_USAGE_KM),
-            "service_overdue_flag": flag(service_overdue(run_time)),
+            "service_overdue_flag": flag(service_overdue(day_of(run_time))),
             "firmware_issue_flag": flag(F.isnull("firmware_version") | is_blank("firmware_version")),
             "validated_at": instant(run_time),
         }
@@ -112,6 +113,7 @@ def judge_bike_reports(reports: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def assess_bikes(raw: DataFrame, run_time: datetime) -> DataFrame:
+    """Each bike's current report, cleaned and judged."""
     return judge_bike_reports(current_bike_reports(raw), run_time)
 
 
@@ -151,6 +153,7 @@ _ASSESSMENTS = {STATIONS: assess_stations, BIKES: assess_bikes, USERS: assess_us
 
 
 def assess_dimension(entity: Entity, raw: DataFrame, run_time: datetime) -> DataFrame:
+    """One cleaned and judged row per station, bike or rider, still with its lineage."""
     return _ASSESSMENTS[entity](raw, run_time)
 
 

@@ -13,23 +13,17 @@ from spokehouse.operators.frames import sum_or_zero, union_all
 from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.dimensions import validate_dimension
 from spokehouse.plans.validation.rentals import Dimensions, latest_rentals, validate_rentals
+from spokehouse.plans.validation.tables import ValidatedStore
 from spokehouse.session import concurrently
 from spokehouse.sources.raw import loaded_before, read_raw, read_raw_layer
-from spokehouse.sources.scratch import materialize, work_folder
-from spokehouse.sources.table import store
+from spokehouse.sources.scratch import work_folder
 
 
 def validate_dimensions(raw: Layer, run_time: datetime) -> Dimensions:
+    """The validated stations, bikes and riders as plans."""
     return {entity: validate_dimension(entity, raw[entity], run_time) for entity in DIMENSIONS}
 
 
-def frozen_verdicts(raw: Layer, run_time: datetime) -> Dimensions:
-    """The id and dq_status of every station, bike and rider, computed once for many key checks to use."""
-    dimensions = validate_dimensions(raw, run_time)
-    steps = (partial(materialize, rows.select(entity.key, "dq_status")) for entity, rows in dimensions.items())
-    return dict(zip(dimensions, concurrently(raw.rentals.sparkSession, steps)))
-
-
 def validate(raw: Layer, run_time: datetime) -> Layer:
     """The validated layer as plans, of which Spark computes only the columns that a report asks for."""
     dimensions = validate_dimensions(raw, run_time)
@@ -43,16 +37,14 @@ def past_refreshes(raw: Layer, run_times: Sequence[datetime]) -> Iterator[tuple[
     yield run_times[-1], validate(raw, run_times[-1])
 
 
-def refresh_dimension(entity: Entity, raw: DataFrame, folder: str | None, run_time: datetime) -> DataFrame:
-    """Replace one validated dimension table in `folder`, and return the stored rows."""
-    return store(validate_dimension(entity, raw, run_time), entity.validated_table, folder)
+def refresh(raw: Layer, tables: ValidatedStore, run_time: datetime) -> Layer:
+    """Replace the four validated tables: the dimensions side by side, then the rentals that need them."""
 
+    def rebuild(entity: Entity) -> DataFrame:
+        return tables.replace(entity, validate_dimension(entity, raw[entity], run_time))
 
-def refresh(raw: Layer, folder: str, run_time: datetime) -> Layer:
-    """Replace the four validated tables in `folder`: the dimensions side by side, then the rentals that need them."""
-    steps = (partial(refresh_dimension, entity, raw[entity], folder, run_time) for entity in DIMENSIONS)
-    dimensions = dict(zip(DIMENSIONS, concurrently(raw.rentals.sparkSession, steps)))
-    rentals = store(validate_rentals(raw.rentals, dimensions, run_time), RENTALS.validated_table, folder)
+    dimensions = dict(zip(DIMENSIONS, concurrently(tables.spark, (partial(rebuild, entity) for entity in DIMENSIONS))))
+    rentals = tables.replace(RENTALS, validate_rentals(raw.rentals, dimensions, run_time))
     return Layer.build({**dimensions, RENTALS: rentals}.get)
 
 
@@ -94,6 +86,14 @@ def load_dimension(spark: SparkSession, raw_dir: str, entity: Entity, run_time:
     return validate_dimension(entity, read_raw(spark, raw_dir, entity), run_time)
 
 
+def refresh_dimension(
+    spark: SparkSession, raw_dir: str, entity: Entity, work_dir: str | None, run_time: datetime
+) -> DataFrame:
+    """Replace one validated dimension table in a job's folder, and return the stored rows."""
+    tables = ValidatedStore(spark, work_folder(spark, work_dir))
+    return tables.replace(entity, load_dimension(spark, raw_dir, entity, run_time))
+
+
 def load_latest_rentals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The current version of every rental of a folder, typed, including those that validation would drop."""
     return latest_rentals(read_raw(spark, raw_dir, RENTALS))
@@ -103,28 +103,29 @@ def stations_valid(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Rebuild the validated stations: one cleaned row per station with its quality status and reason."""
-    return refresh_dimension(STATIONS, read_raw(spark, data_dir, STATIONS), work_dir, run_time)
+    return refresh_dimension(spark, data_dir, STATIONS, work_dir, run_time)
 
 
 def bikes_valid(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Rebuild the validated bikes: one cleaned row per bike with its verdict and four maintenance flags."""
-    return refresh_dimension(BIKES, read_raw(spark, data_dir, BIKES), work_dir, run_time)
+    return refresh_dimension(spark, data_dir, BIKES, work_dir, run_time)
 
 
 def users_valid(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Rebuild the validated riders: one row per rider with checked contacts, age, verdict and segment flags."""
-    return refresh_dimension(USERS, read_raw(spark, data_dir, USERS), work_dir, run_time)
+    return refresh_dimension(spark, data_dir, USERS, work_dir, run_time)
 
 
 def rentals_valid(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Rebuild the validated rentals, after the riders, bikes and stations that they must refer to."""
-    return refresh(read_raw_layer(spark, data_dir), work_folder(spark, work_dir), run_time).rentals
+    tables = ValidatedStore(spark, work_folder(spark, work_dir))
+    return refresh(read_raw_layer(spark, data_dir), tables, run_time).rentals
 
 
 def validated_layer_refresh(
@@ -132,4 +133,4 @@ def validated_layer_refresh(
 ) -> DataFrame:
     """Rebuild all four validated tables and report what became of every raw row."""
     raw = read_raw_layer(spark, data_dir)
-    return reconcile(raw, refresh(raw, work_folder(spark, work_dir), run_time))
+    return reconcile(raw, refresh(raw, ValidatedStore(spark, work_folder(spark, work_dir)), run_time))

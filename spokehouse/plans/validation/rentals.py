@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.entities import BIKES, LOAD_TIME, RENTALS, STATIONS, USERS, Entity
 from spokehouse.functions.clock import instant
-from spokehouse.functions.parsing import read_number, read_time, read_whole
+from spokehouse.functions.parsing import read_number, read_position, read_time, read_whole
 from spokehouse.functions.rules import VALID, Rules, any_of, first_match, flag, is_valid, verdict
 from spokehouse.operators.dedup import last_loaded
 from spokehouse.operators.lookup import lookup
@@ -59,6 +59,7 @@ def typed(raw: DataFrame) -> DataFrame:
 
 
 def identified(rentals: DataFrame) -> DataFrame:
+    """The rentals that have an id."""
     return rentals.where(F.isnotnull(RENTALS.key))
 
 
@@ -68,8 +69,12 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def latest_rentals(raw: DataFrame) -> DataFrame:
-    """The current version of each rental, typed, whatever it refers to."""
-    return latest_deliveries(typed(raw))
+    """The current version of each rental, whatever it refers to: typed, and with start_position and end_position.
+
+    Text is read ahead of the deduplication, so the optimizer cannot repeat a reader in each later filter and join.
+    """
+    positions = {"start_position": read_position("start_gps"), "end_position": read_position("end_gps")}
+    return latest_deliveries(typed(raw).withColumns(positions))
 
 
 def trip_defects() -> Rules:

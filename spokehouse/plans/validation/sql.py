@@ -21,9 +21,13 @@ def _label(word: str, default: str, **spellings: str) -> str:
 
 STATION_STATUS = _label("status", "UNKNOWN", ACTIVE="active in_service", INACTIVE="inactive out_of_service")
 BIKE_TYPE = _label(sql.trim("bike_type"), "UNKNOWN", CLASSIC="classic regular", EBIKE="ebike electric")
-BIKE_STATUS = _label("status", "UNKNOWN", ACTIVE="available active in_service", INACTIVE="inactive out_of_service repair")
+BIKE_STATUS = _label(
+    "status", "UNKNOWN", ACTIVE="available active in_service", INACTIVE="inactive out_of_service repair"
+)
 GENDER = _label("gender", "OTHER", MALE="male m", FEMALE="female f")
-KYC_STATUS = _label("kyc_status", "UNKNOWN", VERIFIED="verified approved", PENDING="pending", REJECTED="rejected failed")
+KYC_STATUS = _label(
+    "kyc_status", "UNKNOWN", VERIFIED="verified approved", PENDING="pending", REJECTED="rejected failed"
+)
 EMAIL = r"if(regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), lower(email), NULL)"
 
 

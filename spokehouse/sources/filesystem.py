@@ -16,6 +16,7 @@ class FileSystem:
         self._hadoop = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
         return self._hadoop.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
@@ -28,33 +29,21 @@ class FileSystem:
         """The path from the root of the file system, without scheme or host."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
-    def make_folder(self, folder: str) -> None:
-        self._hadoop.mkdirs(self._path(folder))
-
-    def move(self, source: str, target: str) -> None:
-        """Give a folder a new name that is not taken yet."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
-
     @contextmanager
     def publishing(self, folder: str) -> Iterator[str]:
         """Yield a hidden folder to write to, which becomes `folder` in one step if the block succeeds."""
-        pending = hidden_folder(dirname(folder))
-        yield pending
-        self.move(pending, folder)
+        with self.temporary_folder(dirname(folder), prefix="_pending") as pending:
+            yield pending
+            if self.exists(folder):
+                raise FileExistsError(folder)
+            if not self._hadoop.rename(self._path(pending), self._path(folder)):
+                raise OSError(f"could not move {pending} to {folder}")
 
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Yield the path of a new folder inside `parent`, which is removed when the block ends."""
-        folder = f"{parent}/temporary-{uuid4().hex}"
+    def temporary_folder(self, parent: str, prefix: str = "temporary") -> Iterator[str]:
+        """Yield the path of a new folder inside `parent`. Whatever is left there when the block ends is removed."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
         try:
             yield folder
         finally:
             self._hadoop.delete(self._path(folder), True)
-
-
-def hidden_folder(parent: str) -> str:
-    """An unused path inside `parent` that Spark's readers pass over."""
-    return f"{parent}/_pending-{uuid4().hex}"

@@ -15,17 +15,26 @@ LOAD_HISTORY_SCHEMA = (
 )
 
 
-def _table_path(folder: str, entity: Entity) -> str:
-    return f"{folder}/{entity.raw_table}.parquet"
+def _table_name(entity: Entity) -> str:
+    return f"{entity.raw_table}.parquet"
 
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """A raw table of `data_dir`, be it one Parquet file, a folder of them or the commits of a `RawStore`."""
     reader = spark.read.schema(entity.raw_schema).option("recursiveFileLookup", True)
-    return reader.parquet(_table_path(data_dir, entity))
+    return reader.parquet(f"{data_dir}/{_table_name(entity)}")
+
+
+def stream_raw(spark: SparkSession, data_dir: str, entity: Entity, bytes_per_batch: int | None = None) -> DataFrame:
+    """The same table as a stream: the rows it holds now, and then those of each file that is added."""
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+    reader = spark.readStream.schema(entity.raw_schema).options(recursiveFileLookup=True, **limit)
+    # As a glob, the table may be a single file or not exist yet.
+    return reader.parquet(f"{data_dir}/{{{_table_name(entity)}}}")
 
 
 def read_raw_layer(spark: SparkSession, data_dir: str) -> Layer:
+    """The four raw tables of a folder."""
     return Layer.build(lambda entity: read_raw(spark, data_dir, entity))
 
 
@@ -47,20 +56,26 @@ class RawStore:
         self.copy_of = copy_of
 
     def table(self, entity: Entity) -> Table:
-        return Table(self.spark, _table_path(self.folder, entity), entity.raw_schema)
+        """The rows that loads have added to an entity's raw table."""
+        return Table(self.spark, f"{self.folder}/{_table_name(entity)}", entity.raw_schema)
 
     def rejected_lines(self, pipe_name: str) -> Table:
+        """The lines that a pipe has left out."""
         return Table(self.spark, f"{self.folder}/rejected_lines/{pipe_name}", REJECTED_LINES_SCHEMA)
 
     def load_history(self, pipe_name: str) -> Table:
+        """The outcome of each file that a pipe has taken."""
         return Table(self.spark, f"{self.folder}/load_history/{pipe_name}", LOAD_HISTORY_SCHEMA)
 
     def holds_rows(self, entity: Entity) -> bool:
+        """Whether the raw table may hold any row, told without reading it."""
         return bool(self.copy_of or self.table(entity).commits())
 
     def read(self, entity: Entity) -> DataFrame:
+        """The whole raw table, the copied rows included."""
         added = self.table(entity).read()
         return read_raw(self.spark, self.copy_of, entity).unionByName(added) if self.copy_of else added
 
     def layer(self) -> Layer:
+        """The four raw tables."""
         return Layer.build(self.read)

@@ -2,8 +2,8 @@
 
 Plain Parquet has no MERGE, and overwriting a folder destroys the old rows before the new ones are safe. Here every
 write goes to a new numbered subfolder, which appears by a single rename once it is complete. A failed write therefore
-leaves the table as it was, and nothing is ever deleted. Labelled appends to a table without keys may come
-from several writers; all other writes need one writer at a time.
+leaves the table as it was, and no commit is ever deleted. Labelled appends to a table without keys may come from
+several writers. All other writes need one writer at a time, and fail if they find that another has overtaken them.
 """
 
 import re
@@ -27,8 +27,14 @@ _ORIGIN = "_origin"
 _COMMIT_NAME = re.compile(rf"(\d{{10}})-({SNAPSHOT}|{INCREMENT})(?:-([\w.-]+))?")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """The table changed while a write was under way, which would have undone that change."""
+
+
 @dataclass(frozen=True)
 class Commit:
+    """One complete write: a SNAPSHOT of the whole table, or an INCREMENT on top of what came before."""
+
     version: int
     kind: str
     label: str | None
@@ -63,32 +69,35 @@ class Table:
         return self._latest(newer).unionByName(untouched.drop(_ORIGIN))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of `wanted`, whose columns must be among the table's keys.
+        """The rows whose leading key occurs in the column of that name in `wanted`.
 
-        Versions are resolved after the selection, so a small batch never shuffles the whole table.
+        Versions are resolved after the selection, so a small batch never shuffles the whole table. The range of the
+        wanted keys is pushed into the scan as well; where ids are serial, that skips all but the recent row groups.
         """
-        return self._latest(self._scan(self._live_commits()).join(wanted.distinct(), wanted.columns, "left_semi"))
+        commits = self._live_commits()
+        if not commits:
+            return self.read()
+        key = self.keys[0]
+        in_range = F.col(key).between(wanted.agg(F.min(key)).scalar(), wanted.agg(F.max(key)).scalar())
+        found = self._scan(commits).where(in_range).join(wanted.select(key).distinct(), key, "left_semi")
+        return self._latest(found) if len(commits) > 1 else found.select(*self._struct.names)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with that label."""
         return self._scan([commit for commit in self.commits() if commit.label == label]).drop(_ORIGIN)
 
-    def stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream, commit by commit."""
-        self._files.make_folder(self.folder)
-        return self.spark.readStream.schema(self._struct).option("recursiveFileLookup", True).parquet(self.folder)
-
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table. They may be derived from its present rows."""
         self._commit(rows, SNAPSHOT, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add `rows` to those that the table holds."""
         self._commit(rows, INCREMENT, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace `rows` by key, writing only them until enough increments have piled up to compact."""
         if len(self._live_commits()) > self.compact_after:
-            self.replace(self.read())
+            self.replace(self.read().sortWithinPartitions(*self.keys))
         self._commit(rows, INCREMENT, label)
 
     def commits(self) -> list[Commit]:
@@ -131,8 +140,11 @@ class Table:
         name = "-".join(filter(None, (f"{version:010d}", kind, label)))
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        declared = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._struct)
         with self._files.publishing(f"{self.folder}/{name}") as pending:
-            rows.select(*(F.col(field.name).cast(field.dataType) for field in self._struct)).write.parquet(pending)
+            rows.selectExpr(*declared).write.parquet(pending)
+            if (self.keys or kind == SNAPSHOT) and self.version() >= version:
+                raise ConcurrentWriteError(f"another writer has changed {self.folder}")
 
 
 def store(rows: DataFrame, name: str, work_dir: str | None = None) -> DataFrame:

@@ -90,4 +90,4 @@ def _stamped(entries: DataFrame, task_run: str, started: float, error: Exception
 
 def batch_audit_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Audit each day's loads of rentals as they arrive: files, rows and quality failures."""
-    return LoadAudit(spark, work_dir).replay(data_dir).result()
+    return LoadAudit(spark, work_dir).drain(data_dir).result()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.entities import BIKES, LINEAGE, LINEAGE_SCHEMA, LOAD_TIME, USERS
-from spokehouse.functions.clock import HOUR, slot_number
+from spokehouse.functions.clock import day_of
 from spokehouse.functions.parsing import read_email
 from spokehouse.functions.rules import is_valid
 from spokehouse.operators.dedup import first_per_key, last_loaded
@@ -22,10 +22,9 @@ from spokehouse.streaming.job import MergingJob
 RIDER_VERSION_SCHEMA = (
     "user_id string, email string, city string, valid_from timestamp, valid_to timestamp, is_current boolean"
 )
-BIKE_STATE_SCHEMA = """
-    bike_id string, status string, last_service_date date, odometer_km double, battery_level double,
-    dq_status string, is_healthy boolean
-"""
+BIKE_STATE_SCHEMA = (
+    "bike_id string, status string, last_service_date date, odometer_km double, battery_level double, dq_status string"
+)
 
 
 class RiderHistory(MergingJob):
@@ -49,7 +48,7 @@ class RiderHistory(MergingJob):
 
         riders = identified.select("user_id").distinct()
         records = lookup(self.records.read(), riders, "user_id", "left_semi")
-        timeline = Timeline("user_id", [LOAD_TIME], slot_number(LOAD_TIME, HOUR)).fitted_to(records)
+        timeline = Timeline.of(records, "user_id", [LOAD_TIME])
         reports = last_loaded(records, "user_id", LOAD_TIME)
         versions = versions_of_partial_reports(reports, timeline, TRACKED_RIDER_COLUMNS)
 
@@ -62,7 +61,10 @@ class RiderHistory(MergingJob):
 
 
 class FleetState(MergingJob):
-    """Keeps the report with the latest service date of each bike, judged at `run_time`, in any order of arrival."""
+    """Keeps the report with the latest service date of each bike, in any order of arrival.
+
+    A service falls due without any report, so health is not stored but judged at `run_time` as the state is read.
+    """
 
     reads = {BIKES: (*BIKES.columns, *LINEAGE)}
 
@@ -73,24 +75,22 @@ class FleetState(MergingJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         identified = batch.where(F.isnotnull("bike_id"))
-        stored = self.state.matching(identified.select("bike_id"))
-        reports = judge_bike_reports(identified, self.run_time).withColumn(
-            "is_healthy", F.when(is_valid(), is_healthy(self.run_time))
-        )
-        contenders = stored.union(reports.select(stored.columns))
+        stored = self.state.matching(identified)
+        contenders = stored.union(judge_bike_reports(identified, self.run_time).select(stored.columns))
         self.state.upsert(last_loaded(contenders, "bike_id", prefer=F.desc_nulls_last("last_service_date")), label)
 
     def result(self) -> DataFrame:
-        return self.state.read().drop(*LINEAGE)
+        health = F.when(is_valid(), is_healthy(day_of(self.run_time)))
+        return self.state.read().drop(*LINEAGE).withColumn("is_healthy", health)
 
 
 def stream_rider_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn the stream of rider records into a type-2 history of every change of e-mail or city."""
-    return RiderHistory(spark, work_dir).replay(data_dir).result()
+    return RiderHistory(spark, work_dir).drain(data_dir).result()
 
 
 def stream_fleet_state(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Keep each bike's state and health current; a stale report never overwrites newer service data."""
-    return FleetState(spark, work_dir, run_time).replay(data_dir).result()
+    return FleetState(spark, work_dir, run_time).drain(data_dir).result()

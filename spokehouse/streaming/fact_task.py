@@ -1,5 +1,6 @@
 """The scheduled task that merges changed rentals into the fact table and then applies the anomaly rules."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,10 @@ from spokehouse.functions.clock import slot_number
 from spokehouse.functions.rules import any_of
 from spokehouse.operators.dedup import last_loaded
 from spokehouse.operators.merge import merge
-from spokehouse.plans.curation.facts import anomaly_rules, as_new_facts
+from spokehouse.plans.curation.facts import TASK_CORRECTABLE, anomaly_rules, as_new_facts
 from spokehouse.plans.curation.tables import CuratedStore
 from spokehouse.plans.periods import YEAR_END_RUN
-from spokehouse.plans.validation.layer import frozen_verdicts
+from spokehouse.plans.validation.layer import validate_dimensions
 from spokehouse.plans.validation.rentals import Dimensions, identified, judge_trips, keep_resolved, typed
 from spokehouse.sources.raw import read_raw_layer
 from spokehouse.sources.scratch import cached
@@ -21,9 +22,6 @@ from spokehouse.streaming.job import MergingJob
 
 CHANGE_SET_LENGTH = timedelta(minutes=5)
 
-# Between full merges, only these columns of a known rental are corrected. Its speed stays as first computed.
-TASK_CORRECTABLE = ("price", "duration_sec")
-
 _TRIP_COLUMNS = RENTALS.columns_except("plan_type", "device_info", "start_gps", "end_gps", "is_flagged")
 
 
@@ -33,8 +31,8 @@ def net_changes(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     That is its first accepted version with the price and duration of its last one. The rules run after every change
     set, and a duration in between breaks one only if the `shortest` or the `longest` does.
     """
-    versions = last_loaded(identified(raw), RENTALS.key, slot_number(LOAD_TIME, CHANGE_SET_LENGTH))
-    accepted = judge_trips(typed(keep_resolved(versions, dimensions)))
+    versions = last_loaded(judge_trips(typed(identified(raw))), RENTALS.key, slot_number(LOAD_TIME, CHANGE_SET_LENGTH))
+    accepted = keep_resolved(versions, dimensions)
     fixed = [column for column in accepted.columns if column not in (RENTALS.key, *TASK_CORRECTABLE, *LINEAGE)]
     return (
         accepted.groupBy(RENTALS.key)
@@ -49,24 +47,27 @@ def net_changes(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 class FactTask(MergingJob):
-    """Writes only the rentals that a batch touches; the rest of the fact table is neither shuffled nor rewritten."""
+    """Writes only the rentals that a batch touches; the rest of the fact table is neither shuffled nor rewritten.
+
+    `dimensions` is asked anew for every batch, so a running task gets to know new riders, bikes and stations.
+    """
 
     reads = {RENTALS: (*_TRIP_COLUMNS, *LINEAGE)}
+    needs_ordered_batches = True
 
-    def __init__(self, spark: SparkSession, folder: str | None, dimensions: Dimensions):
+    def __init__(self, spark: SparkSession, folder: str | None, dimensions: Callable[[], Dimensions]):
         super().__init__(spark, folder)
         self.dimensions = dimensions
         self.facts = CuratedStore(spark, self.folder).rentals_final
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(net_changes(batch, self.dimensions)) as changes:
-            known = self.facts.matching(batch.select(RENTALS.key))
-            merged = merge(known, as_new_facts(changes, datetime.now(UTC)), RENTALS.key, update=TASK_CORRECTABLE)
+        changes = as_new_facts(net_changes(batch, self.dimensions()), datetime.now(UTC))
+        extremes = ("shortest", "longest")
+        known = self.facts.matching(batch).withColumns(dict.fromkeys(extremes, F.col("duration_sec")))
+        breaks_a_rule = any_of(rule for duration in extremes for rule in anomaly_rules(duration).values())
+        with cached(merge(known, changes, RENTALS.key, update=(*TASK_CORRECTABLE, *extremes))) as merged:
             self.facts.upsert(merged, label)
-
-            stored = self.facts.written_by(label).join(changes.select(RENTALS.key, "shortest", "longest"), RENTALS.key)
-            breaks_a_rule = any_of([*anomaly_rules("shortest").values(), *anomaly_rules("longest").values()])
-            offenders = stored.where(~F.col("is_flagged") & breaks_a_rule)
+            offenders = merged.where(~F.col("is_flagged") & breaks_a_rule)
             self.facts.upsert(offenders.withColumn("is_flagged", F.lit(True)), f"{label}.flags")
 
     def result(self) -> DataFrame:
@@ -77,5 +78,5 @@ def rentals_incremental_task(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Merge rentals into the fact table in five-minute change sets, correcting only price and duration."""
-    dimensions = frozen_verdicts(read_raw_layer(spark, data_dir), run_time)
-    return FactTask(spark, work_dir, dimensions).replay(data_dir).result()
+    dimensions = validate_dimensions(read_raw_layer(spark, data_dir), run_time)
+    return FactTask(spark, work_dir, lambda: dimensions).drain(data_dir).result()

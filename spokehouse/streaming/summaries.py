@@ -1,6 +1,7 @@
 """Sums over the current version of every rental, kept up to date by taking back what a correction supersedes."""
 
 from abc import abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,6 @@ from spokehouse.operators.frames import record, union_all
 from spokehouse.plans.operations.stations import station_stock, station_traffic
 from spokehouse.plans.validation.layer import load_dimension
 from spokehouse.plans.validation.rentals import TRIP_VALUES, latest_deliveries, trip_defects, typed
-from spokehouse.sources.scratch import materialize
 from spokehouse.streaming.job import MergingJob
 
 
@@ -44,7 +44,7 @@ class RunningSums(MergingJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         loaded = F.struct(*LOAD_ORDER)
-        stored = self.versions.matching(batch.select("rental_id")).select(
+        stored = self.versions.matching(batch).select(
             "rental_id", loaded.alias("stored_load"), F.col("contribution").alias("superseded")
         )
         offered = self.with_contribution(latest_deliveries(batch)).join(stored, "rental_id", "left")
@@ -59,6 +59,8 @@ class RunningSums(MergingJob):
 
 
 class ChannelRevenue(RunningSums):
+    """The rentals and revenue of each channel. A version that breaks a trip rule adds nothing."""
+
     reads = {RENTALS: ("rental_id", *TRIP_VALUES, "channel", *LINEAGE)}
     contribution_schema = "channel string, price double"
     sums_schema = f"channel string, rentals bigint, priced bigint, exact {EXACT_SUM}, outsized double"
@@ -86,11 +88,13 @@ class ChannelRevenue(RunningSums):
 
 
 class StationStock(RunningSums):
+    """The stock of each VALID station. Traffic is kept for every id, so a station that is added later has its own."""
+
     reads = {RENTALS: ("rental_id", "start_station_id", "end_station_id", *LINEAGE)}
     contribution_schema = "start_station_id string, end_station_id string"
     sums_schema = "station_id string, departures bigint, arrivals bigint"
 
-    def __init__(self, spark: SparkSession, folder: str | None, stations: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None, stations: Callable[[], DataFrame]):
         super().__init__(spark, folder)
         self.stations = stations
         self.stock = self.table("stock", f"{self.sums_schema}, stock bigint, state string")
@@ -109,15 +113,15 @@ class StationStock(RunningSums):
         return self.stock.read() if self.stock.version() else self._current_stock()
 
     def _current_stock(self) -> DataFrame:
-        return station_stock(self.stations, self.sums.read())
+        return station_stock(self.stations(), self.sums.read())
 
 
 def stream_revenue_by_channel(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep revenue per channel current as rentals and their corrections arrive."""
-    return ChannelRevenue(spark, work_dir).replay(data_dir).result()
+    return ChannelRevenue(spark, work_dir).drain(data_dir).result()
 
 
 def stream_station_stock(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each station's stock and availability current as rentals and their corrections arrive."""
-    stations = materialize(load_dimension(spark, data_dir, STATIONS))
-    return StationStock(spark, work_dir, stations).replay(data_dir).result()
+    stations = load_dimension(spark, data_dir, STATIONS)
+    return StationStock(spark, work_dir, lambda: stations).drain(data_dir).result()

@@ -5,8 +5,9 @@ time starts more than 48 hours before the latest one seen. The watermarks theref
 such a row, and the results do not depend on how the stream is cut into batches.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from spokehouse.functions.rules import first_match
 from spokehouse.plans.anomalies.behaviour import REPEATED_TRIPS, SHORT_TRIP_SECONDS
 from spokehouse.session import setting
 from spokehouse.sources.filesystem import FileSystem
+from spokehouse.sources.raw import read_raw
 from spokehouse.sources.scratch import cached
-from spokehouse.streaming.batches import BatchHandler, start_batches
-from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.batches import SCHEDULE, BatchHandler, start_batches
+from spokehouse.streaming.job import BYTES_PER_BATCH, StreamJob
 
 ALLOWED_LATENESS = timedelta(hours=48)
 BURST_GAP = "30 minutes"
@@ -29,6 +31,7 @@ BURST_GAP = "30 minutes"
 # An hour more than the lateness, because a watermark also drops the rows that lie exactly on it.
 WATERMARK_DELAY = f"{(ALLOWED_LATENESS + HOUR) // HOUR} hours"
 
+HOURLY_SCHEMA = "hour_start timestamp, channel string, rentals bigint"
 BURST_SCHEMA = "user_id string, first_start timestamp, last_start timestamp, trips bigint"
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -48,10 +51,11 @@ def reason_to_set_aside() -> Column:
 
 
 def on_time(raw: DataFrame) -> DataFrame:
+    """The raw rentals that are on time, with their start_time read."""
     return raw.where(reason_to_set_aside().isNull()).withColumn("start_time", read_time("start_time"))
 
 
-def _after_state_update(write: Callable[[DataFrame, str], None]) -> BatchHandler:
+def _after_state_update(write: BatchHandler) -> BatchHandler:
     """Streaming state advances only as a batch is computed, so compute it even where the write would be skipped."""
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -63,40 +67,60 @@ def _after_state_update(write: Callable[[DataFrame, str], None]) -> BatchHandler
 
 
 class HourlyRentals(StreamJob):
-    """Counts the distinct on-time rentals per hour and channel, and keeps the other rows in a table of their own."""
+    """Counts the distinct on-time rentals per hour and channel, and keeps the other rows in a table of their own.
+
+    The hours that are closed already when the job first starts come whole with its first batch. They are counted
+    without any state, so that years of backlog never enter the state store.
+    """
 
     reads = {RENTALS: (*RENTALS.columns, *LINEAGE)}
+    needs_ordered_batches = True
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = "hour_start timestamp, channel string, rentals bigint, channel_key array<string>"
-        self.counts = self.table("counts", schema, "hour_start", "channel_key")
+        self.first_open_hour = self.table("first_open_hour", "epoch_seconds bigint")
+        self.backlog_counts = self.table("backlog_counts", HOURLY_SCHEMA)
+        self.counts = self.table("counts", f"{HOURLY_SCHEMA}, channel_key array<string>", "hour_start", "channel_key")
         self.set_aside = self.table("set_aside", f"{RENTALS.raw_schema}, reason string")
 
+    def follow(self, raw_dir: str, every: str | None = SCHEDULE, bytes_per_batch: int = BYTES_PER_BATCH) -> Self:
+        hour = F.unix_seconds(utc_hour(later_by(F.max(LOAD_TIME), -ALLOWED_LATENESS))).alias("epoch_seconds")
+        self.first_open_hour.append(read_raw(self.spark, raw_dir, RENTALS).agg(hour), "first-start")
+        return super().follow(raw_dir, every, bytes_per_batch)
+
     def start(self, rows: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
-        counts = (
-            on_time(rows)
-            .select("rental_id", utc_hour("start_time").alias("hour_start"), "channel")
-            .withWatermark("hour_start", WATERMARK_DELAY)
-            .dropDuplicates()
-            .groupBy("hour_start", "channel")
-            .agg(F.count("*").alias("rentals"))
-            # The channel may be null, which a table's key may not.
-            .withColumn("channel_key", F.array("channel"))
-        )
+        (first_open,) = self.first_open_hour.read().first() or (None,)
+        was_closed = (F.unix_seconds("hour_start") < F.lit(first_open)).eqNullSafe(True)
+
+        open_hours = _rentals_by_hour(rows).where(~was_closed).withWatermark("hour_start", WATERMARK_DELAY)
+        # The channel may be null, which a table's key may not.
+        counts = _count_distinct(open_hours).withColumn("channel_key", F.array("channel"))
         yield start_batches(counts, _after_state_update(self.counts.upsert), self.checkpoint(), every, "update")
 
-        others = rows.withColumn("reason", reason_to_set_aside()).where(F.isnotnull("reason"))
-        yield start_batches(others, self.set_aside.append, self.checkpoint("set_aside"), every)
+        def without_state(batch: DataFrame, label: str) -> None:
+            closed_hours = _count_distinct(_rentals_by_hour(batch).where(was_closed))
+            self.backlog_counts.append(closed_hours, "first-batch")
+            self.set_aside.append(batch.withColumn("reason", reason_to_set_aside()).dropna(subset="reason"), label)
+
+        yield start_batches(rows, without_state, self.checkpoint("without_state"), every)
 
     def result(self) -> DataFrame:
-        return self.counts.read().drop("channel_key")
+        return self.backlog_counts.read().unionByName(self.counts.read().drop("channel_key"))
+
+
+def _rentals_by_hour(raw: DataFrame) -> DataFrame:
+    return on_time(raw).select("rental_id", utc_hour("start_time").alias("hour_start"), "channel")
+
+
+def _count_distinct(rentals_by_hour: DataFrame) -> DataFrame:
+    return rentals_by_hour.dropDuplicates().groupBy("hour_start", "channel").agg(F.count("*").alias("rentals"))
 
 
 class ShortTripBursts(StreamJob):
     """Alerts once for each burst of short trips by one rider, as soon as no on-time row can extend it."""
 
     reads = {RENTALS: ("rental_id", "user_id", "start_time", "duration_sec", LOAD_TIME)}
+    needs_ordered_batches = True
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -136,9 +160,9 @@ class ShortTripBursts(StreamJob):
 
 def stream_hourly_rentals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count rentals per hour and channel as they arrive, ignoring repeats and setting late rows aside."""
-    return HourlyRentals(spark, work_dir).replay(data_dir).result()
+    return HourlyRentals(spark, work_dir).drain(data_dir).result()
 
 
 def stream_short_trip_bursts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert on bursts of ultra-short trips by one rider; the result includes the bursts that are still open."""
-    return ShortTripBursts(spark, work_dir).replay(data_dir).result()
+    return ShortTripBursts(spark, work_dir).drain(data_dir).result()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import position
-from spokehouse.operators.nearest import nearest_site
+from spokehouse.operators.nearest import beyond_all_sites, nearest_site
 from tests.support import assert_rows, frame
 
 
@@ -19,7 +19,7 @@ def kilometres(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6371 * math.asin(math.sqrt(north + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east))
 
 
-@pytest.mark.parametrize("beyond_km", [-1.0, 0.3, 500.0])
+@pytest.mark.parametrize("beyond_km", [None, 0.0, 0.3, 500.0])
 def test_nearest_site_equals_a_search_of_all_sites(spark, beyond_km):
     random = Random(1)
 
@@ -34,12 +34,16 @@ def test_nearest_site_equals_a_search_of_all_sites(spark, beyond_km):
     points = [*around(27.4, 73.6, 0.04, 500), *around(27.4, 73.6, 2, 100), *everywhere, *edges]
 
     nearest = [min((kilometres(point, site), number) for number, site in enumerate(sites)) for point in points]
-    found = nearest_site(places(spark, "id", points), "id", places(spark, "site_id", sites), beyond_km)
+    searched, site_rows = places(spark, "id", points), places(spark, "site_id", sites)
+    if beyond_km is not None:
+        searched = beyond_all_sites(searched, site_rows, beyond_km)
     assert_rows(
-        found.drop("position"), [(number, site, km) for number, (km, site) in enumerate(nearest) if km > beyond_km]
+        nearest_site(searched, "id", site_rows).drop("position"),
+        [(number, site, km) for number, (km, site) in enumerate(nearest) if beyond_km is None or km > beyond_km],
     )
 
 
 def test_without_sites_every_point_is_returned_with_nulls(spark):
-    found = nearest_site(places(spark, "id", [(1.0, 2.0)]), "id", places(spark, "site_id", []), beyond_km=0.3)
+    no_sites = places(spark, "site_id", [])
+    found = nearest_site(beyond_all_sites(places(spark, "id", [(1.0, 2.0)]), no_sites, 0.3), "id", no_sites)
     assert_rows(found.drop("position"), [(0, None, None)])

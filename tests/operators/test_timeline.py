@@ -8,12 +8,11 @@ from spokehouse.operators.timeline import Timeline, as_of, greatest, least, tota
 from tests.support import assert_rows, at, frame
 
 
-@pytest.mark.parametrize("segment_length", [None, 1, 7])
-def test_running_aggregates_do_not_depend_on_the_segments(spark, segment_length):
+@pytest.mark.parametrize("segments", [1, 7, 80])
+def test_running_aggregates_do_not_depend_on_the_segments(spark, segments):
     random = Random(1)
     rows = [(random.choice("aaab"), place, random.choice([None, *range(-9, 9)])) for place in range(-20, 60)]
-    segment = F.floor(F.col("place") / segment_length) if segment_length else None
-    timeline = Timeline("key", ["place"], segment)
+    timeline = Timeline("key", ["place"], segments)
 
     scanned = frame(spark, "key string, place bigint, value bigint", rows)
     scanned = timeline.before(scanned, so_far=total(F.col("value")), highest=greatest(F.col("value")))
@@ -27,11 +26,12 @@ def test_running_aggregates_do_not_depend_on_the_segments(spark, segment_length)
     assert_rows(scanned, [expected(*row) for row in rows])
 
 
-def test_segments_are_kept_only_for_a_key_that_is_too_large_for_one_task(spark):
-    rows = frame(spark, "key string, place bigint", [("hot", 1), ("hot", 2), ("hot", 3), ("cold", 1)])
-    timeline = Timeline("key", ["place"], F.col("place"))
-    assert timeline.fitted_to(rows, rows_per_task=2).segment is not None
-    assert timeline.fitted_to(rows, rows_per_task=3).segment is None
+def test_rows_are_cut_into_segments_only_for_a_key_with_more_than_a_tasks_share(spark):
+    skewed = frame(spark, "key string, place bigint", [("hot", 1), ("hot", 2), ("hot", 3), ("cold", 1)])
+    even = spark.range(300).select((F.col("id") % 100).alias("key"), F.col("id").alias("place"))
+    assert Timeline.of(skewed, "key", ["place"], rows_per_task=2).segments > 1
+    assert Timeline.of(skewed, "key", ["place"], rows_per_task=3).segments == 1
+    assert Timeline.of(even, "key", ["place"], rows_per_task=2).segments == 1
 
 
 def test_as_of_takes_the_latest_state_at_or_before_each_event(spark):

@@ -24,7 +24,7 @@ def raw(spark, tmp_path) -> RawStore:
 
 def feed(job, raw: RawStore, records, entity=RENTALS) -> None:
     raw.table(entity).append(raw_frame(raw.spark, entity, records))
-    job.follow(raw, every=None)
+    job.drain(raw.folder)
 
 
 def test_the_fact_task_matches_its_sql(spark, sample_dir):
@@ -40,7 +40,8 @@ def test_the_rules_see_every_change_set_but_only_its_last_row(spark, tmp_path):
             for minute, duration in minutes_and_durations
         ]
 
-    rentals = versions("seen", (0, "1800"), (5, "30"), (10, "900")) + versions("unseen", (0, "1800"), (5, "30"), (9, "900"))
+    rentals = versions("seen", (0, "1800"), (5, "30"), (10, "900"))
+    rentals += versions("unseen", (0, "1800"), (5, "30"), (9, "900"))
     facts = rentals_incremental_task(spark, data_folder(tmp_path, rentals=rentals))
     assert_rows(
         facts.select("rental_id", "duration_sec", "speed_kmh", "is_flagged"),
@@ -125,19 +126,36 @@ def test_an_unreadable_batch_is_audited_as_failed_until_it_succeeds(spark, raw,
 
     job = LoadAudit(spark, work_dir)
     with pytest.raises(StreamingQueryException):
-        job.follow(raw, every=None)
+        job.drain(raw.folder)
     assert rows_of(job.result(), "row_count", "status") == [(None, "FAILED")]
 
     file.write_bytes(content)
-    job.follow(raw, every=None)
+    job.drain(raw.folder)
     assert rows_of(job.result(), "row_count", "status") == [(1, "SUCCESS")]
     assert rows_of(job.log.read().where("runtime_sec > 0"), "status") == [("FAILED",), ("SUCCESS",)]
 
 
-def test_a_second_replay_delivers_only_what_is_new(spark, tmp_path, work_dir):
-    spring = [{"loaded": f"2025-0{month}-01"} for month in (3, 4, 5)]
-    before = data_folder(tmp_path / "before", rentals=spring)
-    after = data_folder(tmp_path / "after", rentals=[*spring, {"loaded": "2025-05-01 06:00"}])
-    for folder, rows in ((before, [1, 1, 1]), (before, [1, 1, 1]), (after, [1, 1, 2])):
-        audit = LoadAudit(spark, work_dir).replay(folder).result()
-        assert [count for _, count in rows_of(audit, "load_date", "row_count")] == rows
+def test_a_backlog_is_cut_into_batches_and_a_second_run_takes_only_what_is_new(spark, raw, work_dir):
+    def audited_rows():
+        audit = LoadAudit(spark, work_dir).follow(raw.folder, every=None, bytes_per_batch=1)
+        return [count for _, count in rows_of(audit.result(), "load_date", "row_count")], audit.log.version()
+
+    def load(loaded):
+        raw.table(RENTALS).append(raw_frame(spark, RENTALS, [{"loaded": loaded}]).coalesce(1))
+
+    for month in (3, 4, 5):
+        load(f"2025-0{month}-01")
+    assert audited_rows() == ([1, 1, 1], 3)
+    assert audited_rows() == ([1, 1, 1], 3)
+    load("2025-05-01 06:00")
+    assert audited_rows() == ([1, 1, 2], 4)
+
+
+def test_the_closed_hours_of_a_backlog_never_enter_the_state(spark, raw, work_dir):
+    job = HourlyRentals(spark, work_dir)
+    starts = ("2025-03-01 09:59:59", "2025-03-01 10:30:00", "2025-03-03 10:30:00")
+    feed(job, raw, 2 * numbered({"start_time": start, "loaded": start} for start in starts))
+    feed(job, raw, [{"rental_id": name, "start_time": starts[1], "loaded": starts[2]} for name in ("R2", "R4")])
+
+    assert_rows(job.backlog_counts.read(), [(at("2025-03-01 09:00"), "app", 1)])
+    assert [rentals for _, rentals in rows_of(job.result(), "hour_start", "rentals")] == [1, 2, 1]

@@ -1,8 +1,9 @@
 import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from spokehouse import cli
 from spokehouse.catalog import find_jobs
-from spokehouse.entities import ENTITIES, RENTALS
+from spokehouse.entities import ENTITIES, RENTALS, USERS
 from spokehouse.plans.curation.tables import CuratedStore
 from tests.records import csv_line
 from tests.support import assert_rows
@@ -29,18 +30,49 @@ def test_mistakes_are_named(arguments, message):
         cli.main(["run", *arguments])
 
 
-def test_files_travel_from_the_stage_to_a_report(spark, tmp_path, capsys):
-    stage, house, report = tmp_path / "stage", str(tmp_path / "house"), str(tmp_path / "report")
+@pytest.fixture
+def stage(tmp_path):
+    folder = tmp_path / "stage"
     for entity in ENTITIES:
-        (stage / entity.name.title()).mkdir(parents=True)
-        (stage / entity.name.title() / "master.csv").write_text(f"header\n{csv_line(entity)}\n")
-    cli.main(["refresh", str(stage), house, "--run-time", "2025-03-02"])
+        (folder / entity.name.title()).mkdir(parents=True)
+        (folder / entity.name.title() / "master.csv").write_text(f"header\n{csv_line(entity)}\n")
+    return folder
+
+
+def test_files_travel_from_the_stage_to_a_report(spark, stage, tmp_path, capsys):
+    house, report = str(tmp_path / "house"), str(tmp_path / "report")
+    cli.main(["refresh", house, "--stage", str(stage), "--run-time", "2025-03-02"])
     assert "kpi_fleet_health" in capsys.readouterr().out
 
     (stage / "Rentals" / "correction.csv").write_text(f"header\n{csv_line(RENTALS, price='12.5')}\n")
     cli.main(["ingest", str(stage), house, "--drain"])
     cli.main(["follow", "facts", house, "--drain"])
-    assert_rows(CuratedStore(spark, f"{house}/curated").rentals_final.read().select("rental_id", "price"), [("R1", 12.5)])
+    facts = CuratedStore(spark, f"{house}/curated").rentals_final.read()
+    assert_rows(facts.select("rental_id", "price"), [("R1", 12.5)])
 
     cli.main(["run", "kpi_revenue_by_channel", f"{house}/raw", "--output", report])
     assert_rows(spark.read.parquet(report), [("app", 1, 12.5, 12.5)])
+
+
+def test_sql_shows_each_role_only_what_it_may_see(spark, stage, tmp_path):
+    house = str(tmp_path / "house")
+    (stage / "Users" / "more.csv").write_text(f"header\n{csv_line(USERS, user_id='U2', city='Quelmora')}\n")
+    cli.main(["refresh", house, "--stage", str(stage)])
+
+    def query(role, statement):
+        output = str(tmp_path / f"result-{len(list(tmp_path.iterdir()))}")
+        cli.main(["sql", house, statement, "--role", role, "--output", output])
+        return spark.read.parquet(output)
+
+    assert_rows(query("ACCOUNTADMIN", "SELECT DISTINCT email FROM users_valid"), [("rider@example.com",)])
+    assert_rows(query("Quelmora", "SELECT user_id, email FROM dim_users"), [("U2", "***MASKED***")])
+    assert_rows(query("ANALYST", "SELECT total FROM kpi_anomaly_score"), [(1,)])
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        query("ANALYST", "SELECT email FROM raw_users")
+
+
+def test_the_fact_task_takes_nothing_until_the_dimensions_have_been_validated(stage, tmp_path):
+    house = str(tmp_path / "house")
+    cli.main(["ingest", str(stage), house, "--drain"])
+    with pytest.raises(StreamingQueryException, match="refresh the warehouse first"):
+        cli.main(["follow", "facts", house, "--drain"])
