@@ -34,6 +34,12 @@ def record(**fields: Column | str | int | float | bool) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns through a generator, which keeps the optimizer from repeating them in later filters."""
+    kept = (name for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.inline(F.array(record(**columns))))
+
+
 def sum_or_zero(column: Column | str) -> Column:
     """Aggregate: the sum, and 0 rather than null where there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -1,24 +1,24 @@
-"""PageRank by block iteration.
+"""PageRank by power iteration with extrapolation.
 
-Plain power iteration needs over a hundred shuffles to reach nine digits. Here the nodes are hashed into blocks with a
-bounded number of incoming edges. In each pass, every task settles the scores within its block while the flow from
-other blocks is held fixed (block Jacobi). A pass gains at least as much as a step of power iteration, and the more
-edges stay inside their block, the fewer passes it takes.
+Jumps add the same amount to every node, so the scores are proportional to the solution of score = 1 + inflow. What a
+guess lacks of that, its residual, is sent along the edges step by step, and plain iteration adds up all that arrives.
+That needs over a hundred shuffles for ten digits. Here each pass of a few steps instead adds them with the weights that
+leave the least residual, which takes a quarter of the steps. See Sidi, "Vector extrapolation methods with applications
+to solution of large systems of equations and to PageRank computations" (2008).
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import sum_or_zero, union_all
 from spokehouse.operators.lookup import lookup
 from spokehouse.sources.scratch import materialize
 
-EDGES_PER_BLOCK = 2_000_000
+STEPS_PER_PASS = 12
 
 
 def pagerank(
@@ -26,52 +26,71 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    steps_per_pass: int = STEPS_PER_PASS,
 ) -> DataFrame:
     """The `score` of each `node`: its long-run probability under a walk that follows an edge or jumps anywhere.
 
     `edges` has one row per `source` and `target`, both among the nodes, with a positive `weight`. A node without
     outgoing edges always jumps. The errors of all scores add up to no more than `tolerance`.
     """
+    links = materialize(_links(nodes, edges, damping))
+    flows = [f"flow_{step}" for step in range(steps_per_pass + 1)]
+    guess = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias(flows[0]))
+    while True:
+        walk = materialize(_walk(guess, links, flows))
+        # Plain iteration stays a contender, so a pass never gains less than its steps would.
+        contenders = [_outcome(flows, np.ones(steps_per_pass)), _outcome(flows, _best_weights(walk, flows))]
+        measures = (F.struct(sum_or_zero(F.abs(residual)), sum_or_zero(score)) for score, residual in contenders)
+        (error, mass), (score, residual) = min(zip(walk.agg(*measures).first(), contenders), key=lambda pair: pair[0])
+        if 2 * error <= tolerance * (1 - damping) * mass:
+            return walk.select("node", F.try_divide(score, F.lit(mass)).alias("score"))
+        guess = walk.select("node", score.alias("score"), residual.alias(flows[0]))
+
+
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its source's flow that each edge carries, and a link without one from each node to itself."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
-    links = materialize(lookup(edges, outgoing, "source").select("source", "target", share.alias("share")))
-    # Jumps add the same amount to every node, so the scores are proportional to the solution of score = 1 + inflow.
-    scores = materialize(nodes.select("node", F.lit(1.0).alias("score")))
-    blocks = math.ceil((links.count() + scores.count() + 1) / edges_per_block)
-    settle = _block_solver(sweeps=math.ceil(math.log(tolerance * (1 - damping) / 4, damping)))
+    weighted = lookup(edges, outgoing, "source").select("source", "target", share.alias("share"))
+    return union_all([weighted, nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))])
 
-    while True:
-        flows = links.join(scores.withColumnRenamed("node", "source"), "source").withColumnRenamed("target", "node")
-        terms = union_all([scores, flows])
-        residual, mass = _residual_and_mass(terms)
-        if 2 * residual <= tolerance * (1 - damping) * mass:
-            return scores.withColumn("score", F.try_divide("score", F.lit(mass)))
-        by_block = terms.groupBy(F.pmod(F.xxhash64("node"), F.lit(blocks)))
-        scores = materialize(by_block.applyInPandas(settle, scores.schema))
-
-
-def _residual_and_mass(terms: DataFrame) -> tuple[float, float]:
-    """By how much the scores miss their equations in total, and what they add up to."""
-    own_score = F.when(F.isnull("source"), F.col("score"))
-    per_node = terms.groupBy("node").agg(
-        F.sum(own_score).alias("score"), sum_or_zero(F.col("share") * F.col("score")).alias("inflow")
+
+def _walk(guess: DataFrame, links: DataFrame, flows: Sequence[str]) -> DataFrame:
+    """Add what arrives at each node after each step. Its link to itself brings along the columns it had before."""
+    for sent, arrived in pairwise(flows):
+        kept = (F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in guess.columns[1:])
+        guess = (
+            links.join(guess.withColumnRenamed("node", "source"), "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(*kept, sum_or_zero(F.col("share") * F.col(sent)).alias(arrived))
+        )
+    return guess
+
+
+def _residual_factors(weights: np.ndarray) -> np.ndarray:
+    """How much of each flow is left unsettled once all but the last are added to the scores with these weights."""
+    return np.append(1.0, weights) - np.append(weights, 0.0)
+
+
+def _outcome(flows: Sequence[str], weights: np.ndarray) -> tuple[Column, Column]:
+    """The score and the residual that the weights lead to."""
+
+    def combined(factors: np.ndarray) -> Column:
+        return F.expr(" + ".join(f"{factor!r}D * {flow}" for factor, flow in zip(factors.tolist(), flows)))
+
+    return F.col("score") + combined(weights), combined(_residual_factors(weights))
+
+
+def _best_weights(walk: DataFrame, flows: Sequence[str]) -> np.ndarray:
+    """The weights with the least squared residual. Only the flows' inner products are collected."""
+    products = np.zeros((len(flows), len(flows)))
+    spread = walk.select(*flows, F.posexplode(F.array(*flows)).alias("step", "flow"))
+    for step, *sums in spread.groupBy("step").agg(*(F.expr(f"sum(flow * {other})") for other in flows)).collect():
+        products[step] = sums
+
+    plain = np.ones(len(flows) - 1)
+    effects = np.diff(np.eye(len(flows)), axis=0)
+    correction, *_ = np.linalg.lstsq(
+        effects @ products @ effects.T, effects @ products @ _residual_factors(plain), rcond=None
     )
-    return per_node.agg(sum_or_zero(F.abs(1 + F.col("inflow") - F.col("score"))), sum_or_zero("score")).first()
-
-
-def _block_solver(sweeps: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def settle(terms: pd.DataFrame) -> pd.DataFrame:
-        own, flows = terms[terms["source"].isna()], terms[terms["source"].notna()]
-        places = pd.Index(own["node"])
-        target, source = places.get_indexer(flows["node"]), places.get_indexer(flows["source"])
-        share = flows["share"].to_numpy()
-        inside = source >= 0
-        fixed = 1.0 + np.bincount(target[~inside], (share * flows["score"].to_numpy())[~inside], len(own))
-        target, source, share = target[inside], source[inside], share[inside]
-        score = own["score"].to_numpy()
-        for _ in range(sweeps):
-            score = fixed + np.bincount(target, share * score[source], len(own))
-        return pd.DataFrame({"node": places, "score": score})
-
-    return settle
+    return plain - correction

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import one_row, record
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.table import Table
 
 # Expressions by feature name. A null or false feature counts as 0.
@@ -28,11 +29,6 @@ def as_number(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
-def as_vector(features: Features) -> Column:
-    """The `features` column that MLlib expects."""
-    return array_to_vector(F.array(*map(as_number, features.values()))).alias("features")
-
-
 def logistic_regression() -> Estimator:
     """Slightly regularised, so that a feature which separates the labels still gets a finite weight."""
     return LogisticRegression(family="binomial", regParam=1e-4, maxIter=50, tol=1e-5)
@@ -50,11 +46,20 @@ class LinearModel:
     def weights(self) -> Table:
         return Table(self.spark, self.folder, "feature string, weight double")
 
-    def train(self, estimator: Estimator, examples: DataFrame, label: Column) -> None:
-        """Fit and store the weights. Without any example, all of them are zero."""
+    def train(self, estimator: Estimator, examples: DataFrame, label: Column, pool_equal: bool = False) -> None:
+        """Fit and store the weights. Without any example, all of them are zero.
+
+        Where the features take few values, `pool_equal` counts equal examples first, so that the many passes of the
+        fit read a few thousand rows instead of all.
+        """
         weights = dict.fromkeys([INTERCEPT, *self.features], 0.0)
+        numbers = (as_number(feature).alias(name) for name, feature in self.features.items())
+        examples = examples.select(*numbers, label.cast("double").alias("label"))
+        if pool_equal:
+            examples = materialize(examples.groupBy(examples.columns).count())
         if not examples.isEmpty():
-            fitted = estimator.fit(examples.select(as_vector(self.features), label.cast("double").alias("label")))
+            vectors = examples.withColumn("features", array_to_vector(F.array(*self.features)))
+            fitted = estimator.fit(vectors, {estimator.weightCol: "count"} if pool_equal else None)
             weights = dict(zip(weights, [fitted.intercept, *fitted.coefficients.toArray().tolist()]))
         rows = (record(feature=feature, weight=weight) for feature, weight in weights.items())
         self.weights.replace(one_row(self.spark).select(F.inline(F.array(*rows))))

@@ -23,7 +23,7 @@ from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.layer import validate_dimensions
 from spokehouse.plans.validation.rentals import judge_trips, keep_resolved, latest_rentals
 from spokehouse.sources.raw import read_raw_layer
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import materialize, scratch_space
 from spokehouse.sources.table import store
 
 
@@ -140,7 +140,8 @@ def rental_risk_score(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Score every validated rental against the anomaly catalog, weighted by severity, and store the scores."""
-    return store(risk_scores(read_raw_layer(spark, data_dir), run_time, "user_id"), "rental_risk_scores", work_dir)
+    with scratch_space(spark):
+        return store(risk_scores(read_raw_layer(spark, data_dir), run_time, "user_id"), "rental_risk_scores", work_dir)
 
 
 def high_risk_riders(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:

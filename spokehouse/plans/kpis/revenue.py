@@ -35,7 +35,9 @@ def spend_per_rider(facts: DataFrame) -> DataFrame:
 
 def spend_correlation(spend: DataFrame) -> DataFrame:
     """Pearson's coefficient of rentals and spend; null where `corr` would fail, because a quantity is constant."""
-    spread = F.stddev_pop("rentals") * F.stddev_pop("total_spend")
+    # Rounding can leave a constant with a tiny deviation, so the extremes decide.
+    both_vary = (F.min("rentals") < F.max("rentals")) & (F.min("total_spend") < F.max("total_spend"))
+    spread = F.when(both_vary, F.stddev_pop("rentals") * F.stddev_pop("total_spend"))
     correlation = F.nanvl(F.try_divide(F.covar_pop("rentals", "total_spend"), spread), F.lit(None))
     return spend.where(F.isnotnull("total_spend")).agg(F.count("*").alias("riders"), correlation.alias("correlation"))
 

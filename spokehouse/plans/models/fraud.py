@@ -36,7 +36,7 @@ def evidence(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     )
     located = materialize(located)
     devices = materialize(shared_devices(located).select("device_info", "accounts", "rentals"))
-    return located.join(devices, "device_info", "left")
+    return lookup(located, devices, "device_info", "left")
 
 
 def features() -> Features:
@@ -52,7 +52,7 @@ def features() -> Features:
         "short_and_brisk": short & brisk,
         "away_from_station": F.col("start_gap_km").between(GPS_TOLERANCE_KM, LOST_FIX_KM),
         "shared_device": F.isnotnull("accounts"),
-        "device_accounts_per_rental": F.col("accounts") / F.col("rentals"),
+        "device_accounts_per_rental": F.round(F.col("accounts") / F.col("rentals"), 2),
         "at_night": F.pmod(slot_number("start_time", HOUR), F.lit(24)) < NIGHT_ENDS_HOUR,
     }
 
@@ -66,7 +66,7 @@ def anomaly_probability_model(
     is_past = F.col("start_time") < instant(midnight(cutoff))
 
     model = LinearModel(spark, f"{folder}/anomaly_model", features())
-    model.train(logistic_regression(), rentals.where(is_past & F.isnotnull("label")), F.col("label"))
+    model.train(logistic_regression(), rentals.where(is_past & F.isnotnull("label")), F.col("label"), pool_equal=True)
 
     scored = rentals.where(~is_past).select("rental_id", "label", model.probability().alias("probability"))
     scored = store(scored, "anomaly_probabilities", folder)

@@ -5,12 +5,13 @@ from functools import partial, reduce
 from operator import add
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import is_weekend, utc_day
 from spokehouse.operators.frames import one_row, record
-from spokehouse.operators.regression import Features, LinearModel, as_vector, classifier_quality, logistic_regression
+from spokehouse.operators.regression import Features, LinearModel, classifier_quality, logistic_regression
 from spokehouse.plans.periods import LAST_MONTH_START
 from spokehouse.plans.validation.layer import load_latest_rentals
 from spokehouse.session import concurrently
@@ -85,7 +86,8 @@ def learn_segments(habits: DataFrame, segmentation: Table) -> None:
     moments = (F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in SEGMENT_TRAITS)
     riders, *scalings = habits.agg(F.count("*"), *moments).first()
     if riders:
-        points = habits.select(as_vector({t: _standardized(t, *s) for t, s in zip(SEGMENT_TRAITS, scalings)}))
+        scaled = (_standardized(trait, *scaling) for trait, scaling in zip(SEGMENT_TRAITS, scalings))
+        points = habits.select(array_to_vector(F.array(*scaled)).alias("features"))
         starts = [KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=0.01, solver="row") for seed in SEGMENT_SEEDS]
         fits = concurrently(spark, (partial(start.fit, points) for start in starts))
         centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]

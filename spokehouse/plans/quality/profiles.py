@@ -47,19 +47,22 @@ def _column_names(spark: SparkSession, columns: Mapping[Entity, Iterable[str]])
 
 def null_profile(raw: Layer) -> DataFrame:
     """Nulls, blanks and exact distinct values per column, from a count of each value rather than a set of them."""
-    cells = union_all(_cells(entity, rows, entity.columns) for entity, rows in raw.items())
-    values = cells.groupBy(*_COLUMN, "raw_value").agg(F.count("*").alias("rows"))
-    names = _column_names(cells.sparkSession, {entity: entity.columns for entity in ENTITIES})
-    return (
-        union_all([values, names])
-        .groupBy(*_COLUMN)
-        .agg(
-            sum_or_zero("rows").alias("row_count"),
-            sum_or_zero(F.when(F.isnull("raw_value"), F.col("rows"))).alias("null_count"),
-            sum_or_zero(F.when(is_blank("raw_value"), F.col("rows"))).alias("blank_count"),
+
+    def profile(entity: Entity) -> DataFrame:
+        # A column's number stands in for its name until the values have been counted.
+        cells = raw[entity].select(F.posexplode(F.array(*entity.columns)).alias("place", "raw_value"))
+        values = cells.groupBy("place", "raw_value").agg(F.count("*").alias("rows"))
+        counts = values.groupBy("place").agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.isnull("raw_value"), F.col("rows"))).alias("null_count"),
+            F.sum(F.when(is_blank("raw_value"), F.col("rows"))).alias("blank_count"),
             F.count("raw_value").alias("distinct_count"),
         )
-    )
+        names = {"table_name": F.lit(entity.raw_table), "column_name": F.get(F.lit(list(entity.columns)), "place")}
+        return counts.withColumns(names).drop("place")
+
+    columns = _column_names(raw.rentals.sparkSession, {entity: entity.columns for entity in ENTITIES})
+    return columns.join(union_all(map(profile, ENTITIES)), list(_COLUMN), "left").fillna(0)
 
 
 def unreadable_values(raw: Layer) -> DataFrame:

@@ -140,7 +140,7 @@ def judge_trips(rentals: DataFrame) -> DataFrame:
 
 
 def validate_rentals(raw: DataFrame, dimensions: Dimensions, run_time: datetime) -> DataFrame:
-    """The validated rentals. Only the latest version is checked: an older one never stands in for it.
+    """The validated rentals. Only the latest version, whose rank `rn` is 1, is checked: no older one stands in.
 
     Rows are typed and judged ahead of the shuffles, which then carry a few numbers instead of their text.
     """

@@ -7,14 +7,22 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.session import setting
 from spokehouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Labels and station ids fit a small dictionary. Filling a large one with unique values only to give it up is slow.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 2**15}
+
+_CACHE_COMPRESSION_SETTING = "spark.sql.inMemoryColumnarStorage.compressed"
+_cache_setting_lock = Lock()
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -56,15 +64,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back, with the lineage cut and their true size known to the optimizer."""
     spark = rows.sparkSession
     folder = f"{_scratch_folder.get() or shared_folder(spark)}/rows-{uuid4().hex}"
-    # Dictionaries take a third of the time to write, which files that are read once or twice do not repay.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block writes them to several places. Lost parts are computed again."""
-    rows.persist()
+    # Compressing takes longer than all else that a cache does, which one that is read twice does not repay.
+    with _cache_setting_lock, setting(rows.sparkSession, _CACHE_COMPRESSION_SETTING, "false"):
+        rows.persist()
     try:
         yield rows
     finally:

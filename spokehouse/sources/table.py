@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from spokehouse.operators.dedup import first_per_key
 from spokehouse.operators.frames import empty_frame
 from spokehouse.sources.filesystem import FileSystem
-from spokehouse.sources.scratch import work_folder
+from spokehouse.sources.scratch import PARQUET_OPTIONS, work_folder
 
 SNAPSHOT = "snapshot"
 INCREMENT = "increment"
@@ -142,7 +142,7 @@ class Table:
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         declared = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._struct)
         with self._files.publishing(f"{self.folder}/{name}") as pending:
-            rows.selectExpr(*declared).write.parquet(pending)
+            rows.selectExpr(*declared).write.options(**PARQUET_OPTIONS).parquet(pending)
             if (self.keys or kind == SNAPSHOT) and self.version() >= version:
                 raise ConcurrentWriteError(f"another writer has changed {self.folder}")
 

@@ -50,6 +50,7 @@ class FactTask(MergingJob):
     """Writes only the rentals that a batch touches; the rest of the fact table is neither shuffled nor rewritten.
 
     `dimensions` is asked anew for every batch, so a running task gets to know new riders, bikes and stations.
+    A load that is committed only after its slot has been processed counts as a change set of its own.
     """
 
     reads = {RENTALS: (*_TRIP_COLUMNS, *LINEAGE)}

@@ -17,6 +17,7 @@ from spokehouse.entities import LINEAGE, LOAD_TIME, RENTALS
 from spokehouse.functions.clock import HOUR, later_by, utc_hour
 from spokehouse.functions.parsing import read_time, read_whole
 from spokehouse.functions.rules import first_match
+from spokehouse.operators.frames import with_costly_columns
 from spokehouse.plans.anomalies.behaviour import REPEATED_TRIPS, SHORT_TRIP_SECONDS
 from spokehouse.session import setting
 from spokehouse.sources.filesystem import FileSystem
@@ -37,22 +38,21 @@ BURST_SCHEMA = "user_id string, first_start timestamp, last_start timestamp, tri
 _MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def reason_to_set_aside() -> Column:
-    """Why a raw rental is not on time; null if it is."""
-    start = read_time("start_time")
-    return first_match(
-        {
-            "MISSING_ID": F.isnull("rental_id"),
-            "UNREADABLE_START": start.isNull(),
-            "FUTURE_START": start > F.col(LOAD_TIME),
-            "TOO_LATE": later_by(start, ALLOWED_LATENESS) < F.col(LOAD_TIME),
-        }
-    )
+def with_timeliness(raw: DataFrame) -> DataFrame:
+    """Add `started`, the start time as an instant, and the `reason` why a raw rental is not on time; null if it is."""
+    started, loaded = F.col("started"), F.col(LOAD_TIME)
+    reasons = {
+        "MISSING_ID": F.isnull("rental_id"),
+        "UNREADABLE_START": started.isNull(),
+        "FUTURE_START": started > loaded,
+        "TOO_LATE": later_by(started, ALLOWED_LATENESS) < loaded,
+    }
+    return with_costly_columns(raw, started=read_time("start_time")).withColumn("reason", first_match(reasons))
 
 
 def on_time(raw: DataFrame) -> DataFrame:
-    """The raw rentals that are on time, with their start_time read."""
-    return raw.where(reason_to_set_aside().isNull()).withColumn("start_time", read_time("start_time"))
+    """The raw rentals that are on time, with the instant at which they `started`."""
+    return with_timeliness(raw).where(F.isnull("reason"))
 
 
 def _after_state_update(write: BatchHandler) -> BatchHandler:
@@ -90,17 +90,20 @@ class HourlyRentals(StreamJob):
 
     def start(self, rows: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
         (first_open,) = self.first_open_hour.read().first() or (None,)
-        was_closed = (F.unix_seconds("hour_start") < F.lit(first_open)).eqNullSafe(True)
 
-        open_hours = _rentals_by_hour(rows).where(~was_closed).withWatermark("hour_start", WATERMARK_DELAY)
+        def in_closed_hour(time: str) -> Column:
+            return F.lit(False) if first_open is None else F.col(time) < F.timestamp_seconds(F.lit(first_open))
+
+        open_hours = _rentals_by_hour(rows.where(~in_closed_hour(LOAD_TIME))).where(~in_closed_hour("hour_start"))
+        counts = _count_distinct(open_hours.withWatermark("hour_start", WATERMARK_DELAY))
         # The channel may be null, which a table's key may not.
-        counts = _count_distinct(open_hours).withColumn("channel_key", F.array("channel"))
+        counts = counts.withColumn("channel_key", F.array("channel"))
         yield start_batches(counts, _after_state_update(self.counts.upsert), self.checkpoint(), every, "update")
 
         def without_state(batch: DataFrame, label: str) -> None:
-            closed_hours = _count_distinct(_rentals_by_hour(batch).where(was_closed))
+            closed_hours = _count_distinct(_rentals_by_hour(batch).where(in_closed_hour("hour_start")))
             self.backlog_counts.append(closed_hours, "first-batch")
-            self.set_aside.append(batch.withColumn("reason", reason_to_set_aside()).dropna(subset="reason"), label)
+            self.set_aside.append(with_timeliness(batch).where(F.isnotnull("reason")), label)
 
         yield start_batches(rows, without_state, self.checkpoint("without_state"), every)
 
@@ -109,7 +112,7 @@ class HourlyRentals(StreamJob):
 
 
 def _rentals_by_hour(raw: DataFrame) -> DataFrame:
-    return on_time(raw).select("rental_id", utc_hour("start_time").alias("hour_start"), "channel")
+    return on_time(raw).select("rental_id", utc_hour("started").alias("hour_start"), "channel")
 
 
 def _count_distinct(rentals_by_hour: DataFrame) -> DataFrame:
@@ -129,13 +132,13 @@ class ShortTripBursts(StreamJob):
     def start(self, rows: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
         bursts = (
             on_time(rows.where(F.isnotnull("user_id") & (read_whole("duration_sec") < SHORT_TRIP_SECONDS)))
-            .select("user_id", "rental_id", "start_time")
-            .withWatermark("start_time", WATERMARK_DELAY)
+            .select("user_id", "rental_id", "started")
+            .withWatermark("started", WATERMARK_DELAY)
             .dropDuplicates()
-            .groupBy("user_id", F.session_window("start_time", BURST_GAP))
+            .groupBy("user_id", F.session_window("started", BURST_GAP))
             .agg(
-                F.min("start_time").alias("first_start"),
-                F.max("start_time").alias("last_start"),
+                F.min("started").alias("first_start"),
+                F.max("started").alias("last_start"),
                 F.count("*").alias("trips"),
             )
             .where(F.col("trips") >= REPEATED_TRIPS)

@@ -1,6 +1,8 @@
 from datetime import date
 from functools import partial
 
+import pytest
+
 from spokehouse.functions.parsing import (
     read_date,
     read_email,
@@ -11,7 +13,8 @@ from spokehouse.functions.parsing import (
     read_truth,
     read_whole,
 )
-from tests.support import at, frame, rows_of
+from spokehouse.session import setting
+from tests.support import assert_rows, at, frame, rows_of
 
 
 def assert_reads(spark, reader, readable: dict, unreadable: list[str]) -> None:
@@ -59,12 +62,20 @@ def test_dates(spark):
     )
 
 
+@pytest.fixture(params=["UTC", "Europe/London", "America/St_Johns"])
+def any_session_zone(request, spark):
+    with setting(spark, "spark.sql.session.timeZone", request.param):
+        yield
+
+
+@pytest.mark.usefixtures("any_session_zone")
 def test_times_are_utc_unless_they_say_otherwise(spark):
     assert_reads(
         spark,
         read_time,
         {
             "2025-03-09": at("2025-03-09"),
+            "2025-07-01": at("2025-07-01"),
             "2025-03-09 02:30:00": at("2025-03-09 02:30"),
             " 2025-03-09T02:30:00Z ": at("2025-03-09 02:30"),
             "2025-03-09T02:30:00.1234567+05:30": at("2025-03-08 21:00:00.123456"),
@@ -74,6 +85,12 @@ def test_times_are_utc_unless_they_say_otherwise(spark):
     )
 
 
+def test_a_time_is_unaffected_by_a_change_of_zone_between_planning_and_running(spark):
+    planned = frame(spark, "text string", [("2025-07-01 12:00:00",)]).select(read_time("text"))
+    with setting(spark, "spark.sql.session.timeZone", "UTC"):
+        assert_rows(planned, [(at("2025-07-01 12:00"),)])
+
+
 def test_wall_clock_times_in_a_given_zone(spark):
     readable = {
         "2025-01-01": at("2024-12-31 18:30"),

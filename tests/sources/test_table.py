@@ -1,12 +1,11 @@
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spokehouse.sources.scratch import materialize, shared_folder
-from spokehouse.sources.table import Table
+from spokehouse.sources.filesystem import FileSystem
+from spokehouse.sources.table import ConcurrentWriteError, Table
 from tests.support import assert_rows, frame
 
 SCHEMA = "id string, value bigint"
@@ -40,6 +39,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, work_dir, rows):
     with pytest.raises(PySparkException):
         table.replace(breaks_halfway)
     assert_rows(table.read(), [("a", 1)])
+    assert table.version() == 1
 
     table.replace(rows(b=2))
     assert_rows(table.read(), [("b", 2)])
@@ -68,12 +68,23 @@ def test_upserts_replace_rows_by_key_across_a_compaction(spark, work_dir, rows):
     assert_rows(table.matching(rows(a=0, b=0, z=0).select("id")), [("a", 4), ("b", None)])
 
 
-def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, rows):
-    files = materialize(rows(a=1)).inputFiles()
-    assert files and all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
+def test_a_write_that_is_overtaken_fails_and_leaves_nothing_behind(spark, work_dir, rows, monkeypatch):
+    table = Table(spark, work_dir, SCHEMA, keys=("id",))
+
+    def let_another_writer_in(files, folder):
+        monkeypatch.undo()
+        table.upsert(rows(b=2))
+        return files.publishing(folder)
 
+    monkeypatch.setattr(FileSystem, "publishing", let_another_writer_in)
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(rows(a=1))
+    assert_rows(table.read(), [("b", 2)])
+    assert len(list(Path(work_dir).iterdir())) == 1
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+def test_nothing_matches_no_keys_or_null_ones(spark, work_dir, rows):
+    table = Table(spark, work_dir, SCHEMA, keys=("id",))
+    table.upsert(rows(a=1))
+    assert_rows(table.matching(rows()), [])
+    assert_rows(table.matching(frame(spark, SCHEMA, [(None, 1)])), [])

@@ -5,11 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spokehouse.entities import RENTALS, USERS
-from spokehouse.sources.raw import RawStore
+from spokehouse.entities import BIKES, RENTALS, STATIONS, USERS
+from spokehouse.plans.periods import YEAR_END_RUN
+from spokehouse.plans.validation.dimensions import validate_dimension
+from spokehouse.plans.validation.tables import ValidatedStore
+from spokehouse.sources.raw import RawStore, stream_raw
 from spokehouse.streaming import sql
 from spokehouse.streaming.audit import LoadAudit
-from spokehouse.streaming.fact_task import rentals_incremental_task
+from spokehouse.streaming.batches import running
+from spokehouse.streaming.fact_task import FactTask, rentals_incremental_task
 from spokehouse.streaming.routing import LateRiderMatch
 from spokehouse.streaming.summaries import ChannelRevenue
 from spokehouse.streaming.windows import HourlyRentals, ShortTripBursts
@@ -49,6 +53,24 @@ def test_the_rules_see_every_change_set_but_only_its_last_row(spark, tmp_path):
     )
 
 
+def test_a_running_fact_task_gets_to_know_riders_who_are_validated_after_its_start(spark, raw, work_dir):
+    validated = ValidatedStore(spark, work_dir)
+
+    def validate(entity, *records):
+        validated.replace(entity, validate_dimension(entity, raw_frame(spark, entity, records), YEAR_END_RUN))
+
+    for entity in (STATIONS, BIKES, USERS):
+        validate(entity, {})
+    task = FactTask(spark, work_dir, validated.dimensions)
+    with running(task.start(stream_raw(spark, raw.folder, RENTALS), every="100 milliseconds")) as (query,):
+        raw.table(RENTALS).append(raw_frame(spark, RENTALS, [{"rental_id": "too early", "user_id": "U2"}]))
+        query.processAllAvailable()
+        validate(USERS, {}, {"user_id": "U2"})
+        raw.table(RENTALS).append(raw_frame(spark, RENTALS, [{"rental_id": "known by now", "user_id": "U2"}]))
+        query.processAllAvailable()
+    assert rows_of(task.result(), "rental_id") == [("known by now",)]
+
+
 def test_a_correction_takes_back_what_the_rental_had_added(spark, raw, work_dir):
     job = ChannelRevenue(spark, work_dir)
     feed(job, raw, numbered([{"price": "1e300"}, {"price": "0.1"}, {"channel": "web"}]))
