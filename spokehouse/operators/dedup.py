@@ -1,7 +1,8 @@
-"""Choosing one row per key."""
+"""Choosing one row per key, and dropping repeated rows from a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,3 +28,16 @@ def last_loaded(rows: DataFrame, *keys: str | Column, prefer: Column | None = No
 def first_loaded(rows: DataFrame, *keys: str) -> DataFrame:
     """The row of each key that was loaded first."""
     return first_per_key(rows, keys, LOAD_ORDER)
+
+
+def distinct_stream(rows: DataFrame, event_time: str, delay: str) -> DataFrame:
+    """A stream without repeated rows. Each row is remembered until the watermark on `event_time` has passed it.
+
+    On a stream, Spark sends all copies of a row to one task unreduced, so they are thinned out where they are read.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).withWatermark(event_time, delay).dropDuplicates()

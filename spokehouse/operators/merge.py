@@ -11,8 +11,8 @@ class DuplicateKeyError(ValueError):
 
 
 def require_unique(source: DataFrame, key: str) -> None:
-    """Raise `DuplicateKeyError`, naming one offender, if any key occurs twice."""
-    repeated = source.groupBy(key).count().where(F.col("count") > 1).first()
+    """Raise `DuplicateKeyError`, naming the worst offender, if any key occurs twice."""
+    repeated = source.groupBy(key).count().where(F.col("count") > 1).orderBy(F.desc("count"), key).first()
     if repeated:
         raise DuplicateKeyError(f"{key} {repeated[key]!r} occurs {repeated['count']} times in the source of a merge")
 

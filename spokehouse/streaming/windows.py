@@ -17,6 +17,7 @@ from spokehouse.entities import LINEAGE, LOAD_TIME, RENTALS
 from spokehouse.functions.clock import HOUR, later_by, utc_hour
 from spokehouse.functions.parsing import read_time, read_whole
 from spokehouse.functions.rules import first_match
+from spokehouse.operators.dedup import distinct_stream
 from spokehouse.operators.frames import with_costly_columns
 from spokehouse.plans.anomalies.behaviour import REPEATED_TRIPS, SHORT_TRIP_SECONDS
 from spokehouse.session import setting
@@ -95,14 +96,14 @@ class HourlyRentals(StreamJob):
             return F.lit(False) if first_open is None else F.col(time) < F.timestamp_seconds(F.lit(first_open))
 
         open_hours = _rentals_by_hour(rows.where(~in_closed_hour(LOAD_TIME))).where(~in_closed_hour("hour_start"))
-        counts = _count_distinct(open_hours.withWatermark("hour_start", WATERMARK_DELAY))
+        counts = _hourly_counts(distinct_stream(open_hours, "hour_start", WATERMARK_DELAY))
         # The channel may be null, which a table's key may not.
         counts = counts.withColumn("channel_key", F.array("channel"))
         yield start_batches(counts, _after_state_update(self.counts.upsert), self.checkpoint(), every, "update")
 
         def without_state(batch: DataFrame, label: str) -> None:
-            closed_hours = _count_distinct(_rentals_by_hour(batch).where(in_closed_hour("hour_start")))
-            self.backlog_counts.append(closed_hours, "first-batch")
+            closed_hours = _rentals_by_hour(batch).where(in_closed_hour("hour_start"))
+            self.backlog_counts.append(_hourly_counts(closed_hours.distinct()), "first-batch")
             self.set_aside.append(with_timeliness(batch).where(F.isnotnull("reason")), label)
 
         yield start_batches(rows, without_state, self.checkpoint("without_state"), every)
@@ -115,8 +116,8 @@ def _rentals_by_hour(raw: DataFrame) -> DataFrame:
     return on_time(raw).select("rental_id", utc_hour("started").alias("hour_start"), "channel")
 
 
-def _count_distinct(rentals_by_hour: DataFrame) -> DataFrame:
-    return rentals_by_hour.dropDuplicates().groupBy("hour_start", "channel").agg(F.count("*").alias("rentals"))
+def _hourly_counts(rentals_by_hour: DataFrame) -> DataFrame:
+    return rentals_by_hour.groupBy("hour_start", "channel").agg(F.count("*").alias("rentals"))
 
 
 class ShortTripBursts(StreamJob):
@@ -130,11 +131,9 @@ class ShortTripBursts(StreamJob):
         self.alerts = self.table("alerts", BURST_SCHEMA)
 
     def start(self, rows: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
+        short_trips = on_time(rows.where(F.isnotnull("user_id") & (read_whole("duration_sec") < SHORT_TRIP_SECONDS)))
         bursts = (
-            on_time(rows.where(F.isnotnull("user_id") & (read_whole("duration_sec") < SHORT_TRIP_SECONDS)))
-            .select("user_id", "rental_id", "started")
-            .withWatermark("started", WATERMARK_DELAY)
-            .dropDuplicates()
+            distinct_stream(short_trips.select("user_id", "rental_id", "started"), "started", WATERMARK_DELAY)
             .groupBy("user_id", F.session_window("started", BURST_GAP))
             .agg(
                 F.min("started").alias("first_start"),

@@ -102,7 +102,7 @@ def test_wall_clock_times_in_a_given_zone(spark):
 
 def test_truth_values(spark):
     readable = {"True": True, " y ": True, "1": True, "NO": False, "f": False, "0": False}
-    assert_reads(spark, read_truth, readable, ["review", "1.0", "on"])
+    assert_reads(spark, read_truth, readable, ["unsure", "1.0", "on"])
 
 
 def test_positions(spark):

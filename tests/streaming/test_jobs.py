@@ -4,15 +4,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from spokehouse.entities import BIKES, RENTALS, STATIONS, USERS
+from spokehouse.entities import BIKES, LOAD_TIME, RENTALS, STATIONS, USERS
+from spokehouse.operators.dedup import distinct_stream
 from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.dimensions import validate_dimension
 from spokehouse.plans.validation.tables import ValidatedStore
 from spokehouse.sources.raw import RawStore, stream_raw
 from spokehouse.streaming import sql
 from spokehouse.streaming.audit import LoadAudit
-from spokehouse.streaming.batches import running
+from spokehouse.streaming.batches import running, start_batches
 from spokehouse.streaming.fact_task import FactTask, rentals_incremental_task
 from spokehouse.streaming.routing import LateRiderMatch
 from spokehouse.streaming.summaries import ChannelRevenue
@@ -139,6 +141,18 @@ def test_a_burst_is_alerted_once_when_no_row_can_extend_it(spark, raw, work_dir)
     assert_rows(job.open_bursts(), [])
 
 
+def test_copies_of_a_row_are_thinned_out_before_they_reach_the_state(spark, raw, work_dir):
+    copies = raw_frame(spark, RENTALS, [{}]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
+    raw.table(RENTALS).append(copies)
+    rows = distinct_stream(stream_raw(spark, raw.folder, RENTALS).select("rental_id", LOAD_TIME), LOAD_TIME, "1 hour")
+
+    kept = []
+    query = start_batches(rows, lambda batch, _: kept.extend(rows_of(batch, "rental_id")), work_dir)
+    query.awaitTermination()
+    assert kept == [("R1",)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_an_unreadable_batch_is_audited_as_failed_until_it_succeeds(spark, raw, work_dir):
     raw.table(RENTALS).append(raw_frame(spark, RENTALS, [{}]).coalesce(1))
     (file,) = Path(raw.folder).rglob("part-*.parquet")
