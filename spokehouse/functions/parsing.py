@@ -11,6 +11,7 @@ from pyspark.sql.types import TimestampType
 
 from spokehouse.functions.geo import on_globe, position
 
+# The written forms that count as readable, as regular expressions.
 NUMBER_FORM = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 DATE_FORM = r"(?!0000)\d{4}-\d\d-\d\d"
 WALL_CLOCK_FORM = DATE_FORM + r"[ T]\d\d:\d\d:\d\d(?:\.\d++)?"

@@ -78,7 +78,7 @@ class Table:
         if not commits:
             return self.read()
         key = self.keys[0]
-        in_range = F.col(key).between(wanted.agg(F.min(key)).scalar(), wanted.agg(F.max(key)).scalar())
+        in_range = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
         found = self._scan(commits).where(in_range).join(wanted.select(key).distinct(), key, "left_semi")
         return self._latest(found) if len(commits) > 1 else found.select(*self._struct.names)
 

@@ -19,7 +19,9 @@ from spokehouse.plans.periods import MID_YEAR_RUN
 from spokehouse.plans.quality.checks import bike_overlapping_rentals
 from spokehouse.session import setting
 from spokehouse.sources.raw import loaded_before, read_raw
+from spokehouse.sources.table import Table
 from tests.records import data_folder
+from tests.support import frame
 
 
 @pytest.fixture
@@ -93,3 +95,10 @@ def test_a_kpi_reads_only_the_columns_that_it_needs(spark, sample_dir, plan_of):
 def test_a_cut_off_reaches_the_scan(spark, sample_dir, plan_of):
     rows = loaded_before(read_raw(spark, sample_dir, RENTALS), MID_YEAR_RUN)
     assert re.search(r"PushedFilters: .*LessThan\(_load_timestamp", plan_of(rows, "formatted"))
+
+
+def test_the_range_of_a_batchs_keys_reaches_the_scan_of_a_stored_table(spark, work_dir, plan_of):
+    table = Table(spark, work_dir, "id string", keys=("id",))
+    table.upsert(frame(spark, "id string", [("R1",)]))
+    plan = plan_of(table.matching(frame(spark, "id string", [("R7",), ("R9",), (None,)])), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,R7\), LessThanOrEqual\(id,R9\)", plan)
