@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import record
 from spokehouse.operators.lookup import lookup
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.union(links.select("low", "low").distinct())
 

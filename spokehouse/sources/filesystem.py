@@ -1,6 +1,6 @@
 """The few folder operations that Spark's readers and writers do not offer, on any file system Hadoop knows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from posixpath import dirname
 from uuid import uuid4
@@ -29,6 +29,10 @@ class FileSystem:
         """The path from the root of the file system, without scheme or host."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, as libraries other than Spark need it."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     @contextmanager
     def publishing(self, folder: str) -> Iterator[str]:
         """Yield a hidden folder to write to, which becomes `folder` in one step if the block succeeds."""
@@ -42,8 +46,20 @@ class FileSystem:
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str = "temporary") -> Iterator[str]:
         """Yield the path of a new folder inside `parent`. Whatever is left there when the block ends is removed."""
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        folder, remove = self.removable_folder(parent, prefix)
         try:
             yield folder
         finally:
-            self._hadoop.delete(self._path(folder), True)
+            remove()
+
+    def removable_folder(self, parent: str, prefix: str) -> tuple[str, Callable[[], object]]:
+        """The path of a new folder inside `parent`, and a function that removes it."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        return folder, lambda: self._hadoop.delete(self._path(folder), True)
+
+    def folder_until_exit(self, parent: str, prefix: str) -> str:
+        """A new folder inside `parent`, which is removed when the application ends."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        self._hadoop.mkdirs(self._path(folder))
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder

@@ -3,12 +3,13 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ _CACHE_COMPRESSION_SETTING = "spark.sql.inMemoryColumnarStorage.compressed"
 _cache_setting_lock = Lock()
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 @cache
@@ -43,6 +45,11 @@ def shared_folder(spark: SparkSession) -> str:
     return _folder_of_this_process()
 
 
+@cache
+def _scratch_of_application(spark: SparkSession, parent: str) -> str:
+    return FileSystem(spark, parent).folder_until_exit(parent, "scratch")
+
+
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder a job writes to: the one its caller chose, or else a new one in the shared folder."""
     return chosen or f"{shared_folder(spark)}/work-{uuid4().hex}"
@@ -61,11 +68,23 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back, with the lineage cut and their true size known to the optimizer."""
+    """Compute `rows` once and read them back, with the lineage cut and their true size known to the optimizer.
+
+    The files last until they are released, or else until the surrounding `scratch_space` or the application ends.
+    """
     spark = rows.sparkSession
-    folder = f"{_scratch_folder.get() or shared_folder(spark)}/rows-{uuid4().hex}"
+    parent = _scratch_folder.get() or _scratch_of_application(spark, shared_folder(spark))
+    folder, remove = FileSystem(spark, parent).removable_folder(parent, "rows")
     rows.write.options(**PARQUET_OPTIONS).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _removers[stored] = remove
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Give back the space of results of `materialize` that nothing will read again."""
+    for rows in stored:
+        _removers.pop(rows)()
 
 
 @contextmanager
