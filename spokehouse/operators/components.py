@@ -5,6 +5,8 @@ logarithm of a chain's length, and the number of edges never grows. A node's lea
 aggregation and is joined back, so the edges of a hub are never gathered in one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,16 @@ from spokehouse.operators.lookup import lookup
 from spokehouse.sources.scratch import materialize, release
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Each `node` that is linked to another one, with the least node of its `component`.
 
-    `edges` has two columns of one orderable type and no nulls.
+    `edges` has two columns of one orderable type and no nulls. `store` materializes the links after each pass.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    links = store(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        earlier, links = links, materialize(_small_star(_large_star(links)))
+        earlier, links = links, store(_small_star(_large_star(links)))
         release(earlier)
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.union(links.select("low", "low").distinct())
