@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import narrow
+from spokehouse.llm.tasks import checkpointed
 from spokehouse.operators.frames import sum_or_zero
 
+# What is derived from this much text goes into one file.
+TEXT_BYTES_PER_FILE = 2**25
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -53,3 +57,7 @@ class Corpus:
     def groups_for(self, amount: int, per_group: int) -> int:
         """How many groups keep each under `per_group`, and still give every core some work."""
         return max(-(-amount // per_group), self.rows.sparkSession.sparkContext.defaultParallelism)
+
+    def stored(self, derived: DataFrame) -> DataFrame:
+        """Checkpoint a table of ids and hashes, in a number of files that follows the size of the corpus."""
+        return checkpointed(derived.coalesce(self.groups_for(self.n_bytes, TEXT_BYTES_PER_FILE)))

@@ -11,7 +11,7 @@ block, so no link is lost.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from spokehouse.llm.corpus import Corpus
 from spokehouse.llm.minhash import SIGNATURE_SCHEMA, MinHash
 from spokehouse.llm.tasks import Columns, checkpointed, map_groups, replace_columns
 from spokehouse.operators.components import connected_components
-from spokehouse.operators.frames import sum_or_zero
 from spokehouse.operators.lookup import lookup
 from spokehouse.sources.scratch import release
 
@@ -52,7 +51,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), carry: Sequence[str] = ()) -> DataFrame:
     """The doc_id and text of the rows that `near_duplicate_groups` keeps, with only one of those equal in both."""
     corpus = Corpus.of(docs, carry)
-    dropped = checkpointed(_groups(corpus, minhash, BLOCK_DOCUMENTS).where("NOT kept").select("doc_id").distinct())
+    dropped = corpus.stored(_groups(corpus, minhash, BLOCK_DOCUMENTS).where("NOT kept").select("doc_id").distinct())
     rows = corpus.rows if corpus.has_unique_ids else corpus.documents().union(corpus.rows.where("doc_id IS NULL"))
     return widen(rows.join(dropped, "doc_id", "left_anti"), ["doc_id", "text"], carry)
 
@@ -61,38 +60,43 @@ def _groups(corpus: Corpus, minhash: MinHash, block_documents: int) -> DataFrame
     texts = corpus.rows.select(*corpus.key, "text")
     signed = checkpointed(replace_columns(texts, ["text"], minhash.sign, SIGNATURE_SCHEMA))
     linkable = signed.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    originals = checkpointed(linkable.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    nodes = linkable.join(originals.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
-    share = F.greatest(F.col("n_shingles") / SHINGLES_PER_DOCUMENT, F.lit(1)) / block_documents
-    nodes = checkpointed(nodes.withColumn("share_of_block", share).drop("digest").distinct())
-
-    members = checkpointed(_neighbourhoods(nodes, corpus.key))
-    links = _links(_tiles_around_pivots(members), nodes, corpus, minhash)
+    least = F.min(F.struct(*corpus.key, "n_shingles", "bands", "bits")).alias("least")
+    nodes = corpus.stored(linkable.groupBy("digest").agg(least).select("digest", "least.*"))
+    originals = nodes.select("digest", F.col("doc_id").alias("component"))
+
+    block_weight, neighbours = block_documents * SHINGLES_PER_DOCUMENT, corpus.stored(_neighbours(nodes, corpus.key))
+    sizes = neighbours.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"))
+    split = corpus.stored(sizes.where("n_blocks > 1"))
+    members = neighbours.withColumn("component", F.col("doc_id"))
+    links = _links(_tiles_around_pivots(lookup(members, split, "pivot", "left")), nodes, corpus, minhash)
     if not corpus.has_unique_ids:
-        links = links.union(lookup(linkable, originals, "digest").select("doc_id", "node"))
-    components = connected_components(links)
+        links = links.union(lookup(linkable, originals, "digest").select("doc_id", "component"))
+    mergers = [connected_components(links, corpus.stored)]
 
-    apart = checkpointed(_still_apart(members.where("n_blocks > 1"), components))
+    apart = corpus.stored(_still_apart(_merged(lookup(members, split, "pivot"), mergers[0])))
     if not apart.isEmpty():
-        tiles = _tiles_across_blocks(checkpointed(_without_loners(apart, corpus, minhash)))
-        components = connected_components(components.union(_links(tiles, nodes, corpus, minhash)))
-    release(nodes, members, apart)
+        tiles = _tiles_across_blocks(corpus.stored(_without_loners(apart, corpus, minhash)), block_weight)
+        mergers.append(connected_components(_links(tiles, nodes, corpus, minhash), corpus.stored))
+    release(neighbours, split, apart)
 
     placed = lookup(signed, originals, "digest", "left", where=F.isnotnull("doc_id"))
-    placed = lookup(placed.withColumn("node", F.coalesce("node", "doc_id")), components, "node", "left")
-    component = F.coalesce("component", "node")
-    return placed.select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    placed = reduce(_merged, mergers, placed.withColumn("component", F.coalesce("component", "doc_id")))
+    is_kept = F.col("component").eqNullSafe(F.col("doc_id"))
+    return placed.select("doc_id", "n_shingles", F.col("component").alias("component_id"), is_kept.alias("kept"))
+
+
+def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each row's `component` with the least one that it has been connected to."""
+    moves = components.where("node != component").toDF("component", "least")
+    return lookup(rows, moves, "component", "left").withColumn("component", F.least("component", "least")).drop("least")
 
 
-def _neighbourhoods(nodes: DataFrame, key: list[str]) -> DataFrame:
-    """Each document under the `pivot` of each band that it shares, with the `n_blocks` of that neighbourhood."""
-    entries = nodes.select(*key, "share_of_block", F.explode("bands").alias("band"))
+def _neighbours(nodes: DataFrame, key: list[str]) -> DataFrame:
+    """Each document under the `pivot` of each band that it shares, with the `weight` that it adds to a block."""
+    weight = F.greatest("n_shingles", F.lit(SHINGLES_PER_DOCUMENT))
+    entries = nodes.select(*key, weight.alias("weight"), F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    members = lookup(entries, buckets.where("size > 1"), "band").drop("band", "size").distinct()
-    members = checkpointed(members)
-    return lookup(members, members.groupBy("pivot").agg(F.ceil(F.sum("share_of_block")).alias("n_blocks")), "pivot")
+    return lookup(entries, buckets.where("size > 1"), "band").drop("band", "size").distinct()
 
 
 def _block_among(n_blocks: str) -> Column:
@@ -101,18 +105,16 @@ def _block_among(n_blocks: str) -> Column:
 
 
 def _tiles_around_pivots(members: DataFrame) -> DataFrame:
-    """Each block together with its pivot."""
+    """Each block together with its pivot. A neighbourhood without `n_blocks` is one block."""
     all_blocks = F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)
     blocks = F.when(F.col("doc_id") == F.col("pivot"), all_blocks).otherwise(F.array(_block_among("n_blocks")))
-    return members.withColumn("component", F.col("doc_id")).withColumn("tile", F.explode(blocks))
+    return members.fillna({"n_blocks": 1}).withColumn("tile", F.explode(blocks))
 
 
-def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the neighbourhoods that have several components, each with its own."""
-    labelled = lookup(members, components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    divided = labelled.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("is_divided"))
-    return lookup(labelled, divided.where("is_divided"), "pivot", "left_semi")
+def _still_apart(members: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that have several components."""
+    divided = members.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("is_divided"))
+    return lookup(members, divided.where("is_divided"), "pivot", "left_semi")
 
 
 def _without_loners(members: DataFrame, corpus: Corpus, minhash: MinHash) -> DataFrame:
@@ -136,40 +138,40 @@ def _as_lists(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return list_column(hashes.view(np.int64), offsets)
 
 
-def _tiles_across_blocks(members: DataFrame) -> DataFrame:
+def _tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """Pairs of blocks in which each member outside its neighbourhood's largest component meets all other members."""
-    sizes = members.groupBy("pivot", "component").agg(F.sum("share_of_block").alias("size"))
+    sizes = members.groupBy("pivot", "component").agg(F.sum("weight").alias("size"))
     plans = sizes.groupBy("pivot").agg(
         F.max_by("component", F.struct("size", "component")).alias("core"),
-        F.ceil(F.max("size")).alias("core_blocks"),
-        F.ceil(sum_or_zero("size") - F.max("size")).alias("stray_blocks"),
+        F.ceil(F.max("size") / block_weight).alias("core_blocks"),
+        F.ceil((F.sum("size") - F.max("size")) / block_weight).alias("stray_blocks"),
     )
     in_core, strays = F.col("component") == F.col("core"), F.col("stray_blocks")
     block = F.when(in_core, strays + _block_among("core_blocks")).otherwise(_block_among("stray_blocks"))
     n_partners = F.when(in_core, strays).otherwise(strays + F.col("core_blocks"))
-    placed = lookup(members, checkpointed(plans.where(strays > 0)), "pivot").withColumn("block", block)
+    placed = lookup(members, plans.where(strays > 0), "pivot").withColumn("block", block)
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), n_partners - 1)))
     tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
     return paired.where("block != partner").withColumn("tile", tile)
 
 
 def _links(tiles: DataFrame, nodes: DataFrame, corpus: Corpus, minhash: MinHash) -> DataFrame:
-    """Links that connect all similar documents which share a tile and a band."""
+    """Links that connect the components of all similar documents which share a tile and a band."""
     seats = tiles.select("pivot", "tile", "component", *corpus.key)
     seated = seats.join(nodes.select(*corpus.key, "bands", "bits"), corpus.key).join(corpus.texts(), corpus.key)
-    return map_groups(seated, ["pivot", "tile"], partial(_link_tile, minhash), "doc_id bigint, other_id bigint")
+    return map_groups(seated, ["pivot", "tile"], partial(_link_tile, minhash), "component bigint, least bigint")
 
 
 def _link_tile(minhash: MinHash, tile: pa.Table) -> Columns:
-    ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
-    bands = tile["bands"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)
+    bands = tile["bands"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
     planes = minhash.bit_planes(tile["bits"])
     shingles, offsets = minhash.shingle_sets(tile["text"])
     distinct, numbers = np.unique(shingles, return_inverse=True)
     sizes, is_own = np.diff(offsets), np.zeros(len(distinct), bool)
 
-    links = {"doc_id": [], "other_id": []}
-    for one in range(len(ids) - 1):
+    before = tile["component"].to_numpy()
+    components = before.copy()
+    for one in range(len(tile) - 1):
         others = one + 1 + np.flatnonzero(components[one + 1 :] != components[one])
         others = others[(bands[others] == bands[one]).any(axis=1)]
         others = others[minhash.estimate(planes[one], planes[others]) >= minhash.min_estimate]
@@ -181,8 +183,6 @@ def _link_tile(minhash: MinHash, tile: pa.Table) -> Columns:
         is_own[own] = False
         common = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
         similar = others[100 * common >= minhash.min_percent * (sizes[one] + sizes[others] - common)]
-        joined, firsts = np.unique(components[similar], return_index=True)
-        components[np.isin(components, joined)] = components[one]
-        links["doc_id"] += [int(ids[one])] * len(joined)
-        links["other_id"] += ids[similar[firsts]].tolist()
-    return links
+        joined = np.unique(components[np.append(similar, one)])
+        components[np.isin(components, joined)] = joined[0]
+    return {"component": before[components != before], "least": components[components != before]}
