@@ -1,17 +1,33 @@
 """The few folder operations that Spark's readers and writers do not offer, on any file system Hadoop knows."""
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from posixpath import dirname
+from dataclasses import dataclass
+from itertools import count
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default, a file stream overlooks a file that is a week older than the newest one.
+ANY_FILE_AGE = "36500d"
+
+
+@dataclass(frozen=True)
+class StoredFile:
+    """A file's absolute path, its size, and when it was last modified, in milliseconds since the epoch."""
+
+    path: str
+    size: int
+    modified: int
+
 
 class FileSystem:
     """The file system that holds `path`, configured as the session's readers and writers are."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -21,9 +37,61 @@ class FileSystem:
 
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, sorted; none if it does not exist."""
-        if not self.exists(folder):
+        entries = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else ()
+        if not entries:
             return []
-        return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
+        # The paths are joined in the JVM, as "{first,second}", because a call per entry is slow.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{joined[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
+
+    def hidden_files(self, folder: str) -> set[StoredFile]:
+        """The files that Spark's readers pass over, because their name or a folder's begins with `_` or `.`."""
+        found = set()
+        for level in (folder + "/*" * depth for depth in count()):
+            if not self._hadoop.globStatus(self._path(level)):
+                return found
+            for hidden in self._hadoop.globStatus(self._path(f"{level}/[_.]*")) or ():
+                files = self._hadoop.listFiles(hidden.getPath(), True)
+                while files.hasNext():
+                    file = files.next()
+                    found.add(StoredFile(file.getPath().toUri().getPath(), file.getLen(), file.getModificationTime()))
+
+    def size_of(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
+    def modified(self, path: str) -> int | None:
+        """When a file or folder last changed, in milliseconds since the epoch; None if it does not exist."""
+        return self._hadoop.getFileStatus(self._path(path)).getModificationTime() if self.exists(path) else None
+
+    def touch(self, file: str, modified: int | None = None) -> None:
+        """Set a file's time of modification, by default to now. A missing file is made."""
+        self._hadoop.createNewFile(self._path(file))
+        self._hadoop.setTimes(self._path(file), time.time_ns() // 10**6 if modified is None else modified, -1)
+
+    def date_in_order(self, folder: str) -> None:
+        """Give a folder's files rising times in the order of their names, which is how a stream then takes them."""
+        for name in self.names_in(folder):
+            self.touch(f"{folder}/{name}")
+            time.sleep(0.001)
+
+    def move(self, path: str, target: str) -> str:
+        """Give a file or folder a new path, and return that."""
+        if not self._hadoop.rename(self._path(path), self._path(target)):
+            raise OSError(f"could not move {path} to {target}")
+        return target
+
+    def claim(self, pending: str, folder: str) -> Callable[[], object] | None:
+        """Make the folder `pending` become `folder`, and return a function that removes it; None if that is taken."""
+        if self.exists(folder):
+            return None
+        self.move(pending, folder)
+        # Whoever loses a race finds the folder moved into the winner's.
+        if self.exists(misplaced := f"{folder}/{basename(pending)}"):
+            self.move(misplaced, pending)
+            return None
+        return lambda: self._hadoop.delete(self._path(folder), True)
 
     def absolute(self, path: str) -> str:
         """The path from the root of the file system, without scheme or host."""
@@ -38,10 +106,8 @@ class FileSystem:
         """Yield a hidden folder to write to, which becomes `folder` in one step if the block succeeds."""
         with self.temporary_folder(dirname(folder), prefix="_pending") as pending:
             yield pending
-            if self.exists(folder):
+            if not self.claim(pending, folder):
                 raise FileExistsError(folder)
-            if not self._hadoop.rename(self._path(pending), self._path(folder)):
-                raise OSError(f"could not move {pending} to {folder}")
 
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str = "temporary") -> Iterator[str]:

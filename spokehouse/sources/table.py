@@ -1,13 +1,14 @@
 """Parquet tables that change in whole commits.
 
 Plain Parquet has no MERGE, and overwriting a folder destroys the old rows before the new ones are safe. Here every
-write goes to a new numbered subfolder, which appears by a single rename once it is complete. A failed write therefore
-leaves the table as it was, and no commit is ever deleted. Labelled appends to a table without keys may come from
+write goes to a new subfolder, which takes its number by a single rename once it is complete. A failed write therefore
+leaves the table as it was, and no two writers get the same number. Appends to a table without keys may come from
 several writers. All other writes need one writer at a time, and fail if they find that another has overtaken them.
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property
 from posixpath import basename
 
@@ -17,14 +18,16 @@ from pyspark.sql.types import StructType
 
 from spokehouse.operators.dedup import first_per_key
 from spokehouse.operators.frames import empty_frame
+from spokehouse.operators.key_ranges import around_keys
+from spokehouse.operators.lookup import lookup
 from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.scratch import PARQUET_OPTIONS, work_folder
 
-SNAPSHOT = "snapshot"
-INCREMENT = "increment"
+# An upserted row in which this column is true takes its key out of the table.
+REMOVED = "_removed"
 
 _ORIGIN = "_origin"
-_COMMIT_NAME = re.compile(rf"(\d{{10}})-({SNAPSHOT}|{INCREMENT})(?:-([\w.-]+))?")
+_CONTENT_NAME = re.compile(r"since-(\d+)(?:-([\w.-]+))?")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -33,17 +36,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One complete write: a SNAPSHOT of the whole table, or an INCREMENT on top of what came before."""
+    """One complete write, which stands for all versions `since` one: its own if it only adds, 0 if it replaces all."""
 
     version: int
-    kind: str
+    since: int
     label: str | None
     folder: str
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table with a declared schema, made of its latest snapshot and the increments written since.
+    """A table with a declared schema, made of the commits that no later one stands for.
 
     With `keys`, which must never be null, a row of a later commit replaces the earlier row with the same key.
     A write that carries a `label` happens once: repeating it, as a restarted job does, changes nothing.
@@ -53,7 +56,9 @@ class Table:
     folder: str
     schema: str | StructType
     keys: tuple[str, ...] = ()
-    compact_after: int = 100
+    compact_after: int = 16
+    _seen: dict[str, Commit] = field(default_factory=dict, init=False, compare=False, repr=False)
+    _removers: dict[int, Callable[[], object]] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     @property
     def name(self) -> str:
@@ -63,51 +68,71 @@ class Table:
         """The rows as of `version`, by default the latest. A table that was never written is empty."""
         commits = self._live_commits(version)
         if not self.keys or len(commits) < 2:
-            return self._scan(commits).drop(_ORIGIN)
+            return self._present(self._scan(commits))
         newer = self._scan(commits[1:])
         untouched = self._scan(commits[:1]).join(newer.select(*self.keys), list(self.keys), "left_anti")
-        return self._latest(newer).unionByName(untouched.drop(_ORIGIN))
+        return self._present(self._latest(newer).unionByName(untouched))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows whose leading key occurs in the column of that name in `wanted`.
 
-        Versions are resolved after the selection, so a small batch never shuffles the whole table. The range of the
-        wanted keys is pushed into the scan as well; where ids are serial, that skips all but the recent row groups.
+        Files are sorted by key and the ranges of the wanted keys are pushed into the scan, so only the pages around
+        them are read. Versions are resolved after the selection.
         """
         commits = self._live_commits()
         if not commits:
             return self.read()
         key = self.keys[0]
-        in_range = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
-        found = self._scan(commits).where(in_range).join(wanted.select(key).distinct(), key, "left_semi")
-        return self._latest(found) if len(commits) > 1 else found.select(*self._struct.names)
+        nearby = self._scan(commits).where(around_keys(wanted, key))
+        found = lookup(nearby, wanted.select(key).distinct(), key, "left_semi")
+        return self._present(self._latest(found) if len(commits) > 1 else found)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with that label."""
-        return self._scan([commit for commit in self.commits() if commit.label == label]).drop(_ORIGIN)
+        return self._present(self._scan([commit for commit in self.commits() if commit.label == label]))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table. They may be derived from its present rows."""
-        self._commit(rows, SNAPSHOT, label)
+        self._commit(rows, 0, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows` to those that the table holds."""
-        self._commit(rows, INCREMENT, label)
+        self._commit(rows, None, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or replace `rows` by key, writing only them until enough increments have piled up to compact."""
-        if len(self._live_commits()) > self.compact_after:
-            self.replace(self.read().sortWithinPartitions(*self.keys))
-        self._commit(rows, INCREMENT, label)
+        """Insert or replace `rows` by key, or remove those marked REMOVED. Only they are written."""
+        self._commit(rows, None, label)
+
+    def compact(self) -> None:
+        """Once many commits have piled up, fold the latest into one, and remove those long out of use.
+
+        A commit is folded only together with later ones of half its size, so small batches never rewrite a large table.
+        Only commits that this object wrote are removed, `compact_after` versions after the last that needed them.
+        """
+        commits = self._live_commits()
+        if len(commits) > self.compact_after:
+            sizes, first = [self._files.size_of(commit.folder) for commit in commits], len(commits) - 2
+            first = next((place for place in range(first) if sizes[place] <= 2 * sum(sizes[place + 1 :])), first)
+            rows = self._scan(commits[first:])
+            folded = self._latest(rows).repartitionByRange(*self.keys) if self.keys else rows
+            self._commit(folded, commits[first].since, None, after=commits[-1].version)
+        horizon = self.version() - self.compact_after
+        needed = {commit.version for commit in self._live_commits(horizon)}
+        for version in [version for version in self._removers if version <= horizon and version not in needed]:
+            self._removers.pop(version)()
+            self._seen.pop(f"{version:010d}", None)
 
     def commits(self) -> list[Commit]:
         """Every commit, oldest first."""
-        names = filter(None, map(_COMMIT_NAME.fullmatch, self._files.names_in(self.folder)))
-        return [Commit(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names]
+        numbers = [name for name in self._files.names_in(self.folder) if name.isdigit()]
+        for number in numbers - self._seen.keys():
+            for name in filter(None, map(_CONTENT_NAME.fullmatch, self._files.names_in(f"{self.folder}/{number}"))):
+                self._seen[number] = Commit(int(number), int(name[1]), name[2], f"{self.folder}/{number}/{name[0]}")
+        return list(filter(None, map(self._seen.get, numbers)))
 
-    def version(self) -> int:
-        """The number of the latest commit; 0 for a table that was never written."""
-        return max((commit.version for commit in self.commits()), default=0)
+    def version(self, label: str | None = None) -> int:
+        """The number of the latest commit, or of the one with `label`; 0 if there is none."""
+        return max((commit.version for commit in self.commits() if label in (None, commit.label)), default=0)
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -118,33 +143,50 @@ class Table:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def _live_commits(self, version: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self.commits() if version is None or commit.version <= version]
-        start = max((place for place, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0)
-        return commits[start:]
+        live = []
+        for commit in reversed(self.commits()):
+            if (version is None or commit.version <= version) and (not live or commit.version < live[-1].since):
+                live.append(commit)
+        return live[::-1]
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         """All rows of the commits, each with the path of its file. These paths sort by version."""
+        schema = StructType([*self._struct]).add(REMOVED, "boolean") if self.keys else self._struct
         if not commits:
-            return empty_frame(self.spark, self._struct).withColumn(_ORIGIN, F.lit(""))
-        rows = self.spark.read.schema(self._struct).parquet(*(commit.folder for commit in commits))
+            return empty_frame(self.spark, schema).withColumn(_ORIGIN, F.lit(""))
+        rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
         return rows.withColumn(_ORIGIN, F.col("_metadata.file_path"))
 
     def _latest(self, scanned: DataFrame) -> DataFrame:
-        return first_per_key(scanned, self.keys, [F.desc(_ORIGIN)]).select(*self._struct.names)
+        return first_per_key(scanned, self.keys, [F.desc(_ORIGIN)])
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        commits = self.commits()
-        if label and any(commit.label == label for commit in commits):
-            return
-        version = commits[-1].version + 1 if commits else 1
-        name = "-".join(filter(None, (f"{version:010d}", kind, label)))
-        if not _COMMIT_NAME.fullmatch(name):
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return (rows.where(f"{REMOVED} IS NOT TRUE") if self.keys else rows).selectExpr(*self._struct.names)
+
+    def _commit(self, rows: DataFrame, since: int | None, label: str | None, after: int | None = None) -> None:
+        if label and not _CONTENT_NAME.fullmatch(f"since-0-{label}"):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        declared = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._struct)
-        with self._files.publishing(f"{self.folder}/{name}") as pending:
-            rows.selectExpr(*declared).write.options(**PARQUET_OPTIONS).parquet(pending)
-            if (self.keys or kind == SNAPSHOT) and self.version() >= version:
-                raise ConcurrentWriteError(f"another writer has changed {self.folder}")
+        if label and self.version(label):
+            return
+        version = 1 + (self.version() if after is None else after)
+        columns = [f"CAST({part.name} AS {part.dataType.simpleString()}) AS {part.name}" for part in self._struct]
+        if self.keys:
+            columns.append(REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}")
+        rows = rows.selectExpr(*columns).sortWithinPartitions(*self.keys) if self.keys else rows.selectExpr(*columns)
+        with self._files.temporary_folder(self.folder, prefix="_pending") as pending:
+            content = f"{pending}/rows"
+            rows.write.options(**PARQUET_OPTIONS).parquet(content)
+            while True:
+                name = "-".join(filter(None, (f"since-{version if since is None else since}", label)))
+                content = self._files.move(content, f"{pending}/{name}")
+                if remove := self._files.claim(pending, f"{self.folder}/{version:010d}"):
+                    self._removers[version] = remove
+                    return
+                if self.keys or since is not None:
+                    raise ConcurrentWriteError(f"another writer has changed {self.folder}")
+                if label and self.version(label):
+                    return
+                version += 1
 
 
 def store(rows: DataFrame, name: str, work_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spokehouse.sources.filesystem import FileSystem
-from spokehouse.sources.table import ConcurrentWriteError, Table
+from spokehouse.sources.table import REMOVED, ConcurrentWriteError, Table
 from tests.support import assert_rows, frame
 
 SCHEMA = "id string, value bigint"
@@ -63,24 +63,53 @@ def test_upserts_replace_rows_by_key_across_a_compaction(spark, work_dir, rows):
     table = Table(spark, work_dir, SCHEMA, keys=("id",), compact_after=2)
     for change in (rows(a=1, b=1, c=1), rows(b=2, d=2), rows(b=None), rows(a=4)):
         table.upsert(change)
-    assert "snapshot" in [commit.kind for commit in table.commits()]
+        table.compact()
+    assert any(commit.since < commit.version for commit in table.commits())
     assert_rows(table.read(), [("a", 4), ("b", None), ("c", 1), ("d", 2)])
     assert_rows(table.matching(rows(a=0, b=0, z=0).select("id")), [("a", 4), ("b", None)])
 
 
-def test_a_write_that_is_overtaken_fails_and_leaves_nothing_behind(spark, work_dir, rows, monkeypatch):
-    table = Table(spark, work_dir, SCHEMA, keys=("id",))
+def test_small_batches_never_rewrite_a_large_table_and_leave_few_folders(spark, work_dir, rows):
+    table = Table(spark, work_dir, SCHEMA, keys=("id",), compact_after=3)
+    table.replace(spark.range(50_000).withColumn("value", F.xxhash64("id")))
+    table.upsert(rows(**{"7": None}).withColumn(REMOVED, F.lit(True)))
+    for number in range(12):
+        table.upsert(rows(a=number))
+        table.compact()
+        assert all(commit.since > 1 for commit in table.commits()[1:])
+        assert len(list(Path(work_dir).iterdir())) <= 7
+    assert table.read().count() == 50_000
+    assert_rows(table.matching(rows(**{"a": 0, "7": 0})), [("a", 11)])
+
+
+def overtake_at_the_last_moment(monkeypatch, write) -> None:
+    """Let another write through just after a commit has found its number free."""
+    move = FileSystem.move
+
+    def move_second(files, path, target):
+        if Path(target).name.isdigit():
+            monkeypatch.undo()
+            write()
+        return move(files, path, target)
+
+    monkeypatch.setattr(FileSystem, "move", move_second)
 
-    def let_another_writer_in(files, folder):
-        monkeypatch.undo()
-        table.upsert(rows(b=2))
-        return files.publishing(folder)
 
-    monkeypatch.setattr(FileSystem, "publishing", let_another_writer_in)
+def test_a_write_that_is_overtaken_fails_and_leaves_nothing_behind(spark, work_dir, rows, monkeypatch):
+    table = Table(spark, work_dir, SCHEMA, keys=("id",))
+    overtake_at_the_last_moment(monkeypatch, lambda: table.upsert(rows(b=2), "other"))
     with pytest.raises(ConcurrentWriteError):
         table.replace(rows(a=1))
     assert_rows(table.read(), [("b", 2)])
-    assert len(list(Path(work_dir).iterdir())) == 1
+    assert len(list(Path(work_dir).glob("*/*"))) == 1
+
+
+def test_an_append_that_is_overtaken_takes_the_next_number(spark, work_dir, rows, monkeypatch):
+    table = Table(spark, work_dir, SCHEMA)
+    overtake_at_the_last_moment(monkeypatch, lambda: table.append(rows(b=2), "fast"))
+    table.append(rows(a=1), "slow")
+    assert [(commit.version, commit.label) for commit in table.commits()] == [(1, "fast"), (2, "slow")]
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
 def test_nothing_matches_no_keys_or_null_ones(spark, work_dir, rows):
