@@ -16,7 +16,7 @@ from spokehouse.plans.validation.rentals import Dimensions, latest_rentals, vali
 from spokehouse.plans.validation.tables import ValidatedStore
 from spokehouse.session import concurrently
 from spokehouse.sources.raw import loaded_before, read_raw, read_raw_layer
-from spokehouse.sources.scratch import work_folder
+from spokehouse.sources.scratch import materialize, work_folder
 
 
 def validate_dimensions(raw: Layer, run_time: datetime) -> Dimensions:
@@ -37,14 +37,14 @@ def past_refreshes(raw: Layer, run_times: Sequence[datetime]) -> Iterator[tuple[
     yield run_times[-1], validate(raw, run_times[-1])
 
 
-def refresh(raw: Layer, tables: ValidatedStore, run_time: datetime) -> Layer:
+def refresh(raw: Layer, tables: ValidatedStore, run_time: datetime, label: str | None = None) -> Layer:
     """Replace the four validated tables: the dimensions side by side, then the rentals that need them."""
 
     def rebuild(entity: Entity) -> DataFrame:
-        return tables.replace(entity, validate_dimension(entity, raw[entity], run_time))
+        return tables.replace(entity, validate_dimension(entity, raw[entity], run_time), label)
 
     dimensions = dict(zip(DIMENSIONS, concurrently(tables.spark, (partial(rebuild, entity) for entity in DIMENSIONS))))
-    rentals = tables.replace(RENTALS, validate_rentals(raw.rentals, dimensions, run_time))
+    rentals = tables.replace(RENTALS, validate_rentals(raw.rentals, dimensions, run_time), label)
     return Layer.build({**dimensions, RENTALS: rentals}.get)
 
 
@@ -86,6 +86,15 @@ def load_dimension(spark: SparkSession, raw_dir: str, entity: Entity, run_time:
     return validate_dimension(entity, read_raw(spark, raw_dir, entity), run_time)
 
 
+def stored_verdicts(spark: SparkSession, raw_dir: str, run_time: datetime) -> Dimensions:
+    """The id and dq_status of each station, bike and rider, validated once for a job that checks keys many times."""
+
+    def verdicts(entity: Entity) -> DataFrame:
+        return materialize(load_dimension(spark, raw_dir, entity, run_time).select(entity.key, "dq_status"))
+
+    return dict(zip(DIMENSIONS, concurrently(spark, (partial(verdicts, entity) for entity in DIMENSIONS))))
+
+
 def refresh_dimension(
     spark: SparkSession, raw_dir: str, entity: Entity, work_dir: str | None, run_time: datetime
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """The raw layer: every record as it was delivered, with its lineage."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.entities import LOAD_TIME, Entity, Layer
 from spokehouse.functions.clock import instant
+from spokehouse.sources.filesystem import ANY_FILE_AGE
 from spokehouse.sources.table import Table
 
 REJECTED_LINES_SCHEMA = "file_path string, data_row bigint, entity string, reason string, line_text string"
@@ -28,9 +30,9 @@ def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 def stream_raw(spark: SparkSession, data_dir: str, entity: Entity, bytes_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream: the rows it holds now, and then those of each file that is added."""
     limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
-    reader = spark.readStream.schema(entity.raw_schema).options(recursiveFileLookup=True, **limit)
+    options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, **limit}
     # As a glob, the table may be a single file or not exist yet.
-    return reader.parquet(f"{data_dir}/{{{_table_name(entity)}}}")
+    return spark.readStream.load(f"{data_dir}/{{{_table_name(entity)}}}", "parquet", entity.raw_schema, **options)
 
 
 def read_raw_layer(spark: SparkSession, data_dir: str) -> Layer:
@@ -54,18 +56,23 @@ class RawStore:
         self.spark = spark
         self.folder = folder
         self.copy_of = copy_of
+        self._open = cache(lambda name, schema: Table(spark, f"{folder}/{name}", schema))
 
     def table(self, entity: Entity) -> Table:
         """The rows that loads have added to an entity's raw table."""
-        return Table(self.spark, f"{self.folder}/{_table_name(entity)}", entity.raw_schema)
+        return self._open(_table_name(entity), entity.raw_schema)
 
     def rejected_lines(self, pipe_name: str) -> Table:
         """The lines that a pipe has left out."""
-        return Table(self.spark, f"{self.folder}/rejected_lines/{pipe_name}", REJECTED_LINES_SCHEMA)
+        return self._open(f"rejected_lines/{pipe_name}", REJECTED_LINES_SCHEMA)
 
     def load_history(self, pipe_name: str) -> Table:
         """The outcome of each file that a pipe has taken."""
-        return Table(self.spark, f"{self.folder}/load_history/{pipe_name}", LOAD_HISTORY_SCHEMA)
+        return self._open(f"load_history/{pipe_name}", LOAD_HISTORY_SCHEMA)
+
+    def heartbeat(self, pipe_name: str) -> str:
+        """The file whose time tells other processes when a pipe was last seen running."""
+        return f"{self.folder}/heartbeats/{pipe_name}"
 
     def holds_rows(self, entity: Entity) -> bool:
         """Whether the raw table may hold any row, told without reading it."""

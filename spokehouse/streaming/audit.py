@@ -44,6 +44,7 @@ class LoadAudit(MergingJob):
             touched = self.files.written_by(label).select("load_date").distinct()
             days = (
                 self.files.read()
+                .where(F.col("load_date").between(*touched.agg(F.min("load_date"), F.max("load_date")).first()))
                 .join(touched, "load_date", "left_semi")
                 .groupBy("load_date")
                 .agg(F.count_distinct(FILE_NAME).alias("file_count"), *(F.sum(name).alias(name) for name in COUNTS))

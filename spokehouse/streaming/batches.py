@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.sources.scratch import scratch_space
+from spokehouse.sources.table import Table
 
 SCHEDULE = "5 minutes"
 
@@ -16,15 +17,25 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 def start_batches(
-    rows: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None = None, output_mode: str = "append"
+    rows: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    every: str | None = None,
+    output_mode: str = "append",
+    compacting: Iterable[Table] = (),
 ) -> StreamingQuery:
-    """Hand each micro-batch to `handle`, at an interval such as "5 minutes" or else until nothing is left."""
+    """Hand each micro-batch to `handle`, at an interval such as "5 minutes" or else until nothing is left.
+
+    The tables in `compacting` are tidied up between batches.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint; the id of the query keeps their labels apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_space(batch.sparkSession):
             handle(batch, f"{query_id}.{batch_id}")
+        for table in compacting:
+            table.compact()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -44,8 +55,8 @@ def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]
             query.stop()
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
+def await_all(queries: Iterable[StreamingQuery], meanwhile: Callable[[], None] = lambda: None) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     with running(queries) as active:
         while active := [query for query in active if not query.awaitTermination(1)]:
-            pass
+            meanwhile()

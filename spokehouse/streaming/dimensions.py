@@ -11,12 +11,12 @@ from spokehouse.functions.parsing import read_email
 from spokehouse.functions.rules import is_valid
 from spokehouse.operators.dedup import first_per_key, last_loaded
 from spokehouse.operators.history import versions_of_partial_reports
-from spokehouse.operators.lookup import lookup
 from spokehouse.operators.timeline import Timeline
 from spokehouse.plans.curation.dimensions import TRACKED_RIDER_COLUMNS
 from spokehouse.plans.operations.fleet import is_healthy
 from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.dimensions import judge_bike_reports
+from spokehouse.sources.table import REMOVED
 from spokehouse.streaming.job import MergingJob
 
 RIDER_VERSION_SCHEMA = (
@@ -32,32 +32,31 @@ class RiderHistory(MergingJob):
 
     The versions of the riders in a batch are derived again from all their records. So a record that comes out of
     order, or that overrules one with the same load time from an earlier batch, still ends up in its right place.
-    A version that turns out not to have existed is marked as withdrawn.
+    A version that turns out not to have existed is removed.
     """
 
     reads = {USERS: ("user_id", *TRACKED_RIDER_COLUMNS, *LINEAGE)}
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.records = self.table("records", f"user_id string, email string, city string, {LINEAGE_SCHEMA}")
-        self.history = self.table("history", f"{RIDER_VERSION_SCHEMA}, withdrawn boolean", "user_id", "valid_from")
+        record_schema = f"user_id string, email string, city string, {LINEAGE_SCHEMA}"
+        self.records = self.table("records", record_schema, "user_id", LOAD_TIME)
+        self.history = self.table("history", RIDER_VERSION_SCHEMA, "user_id", "valid_from")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        identified = batch.where(F.isnotnull("user_id"))
-        self.records.append(identified.withColumn("email", read_email("email")), label)
+        identified = batch.where(F.isnotnull("user_id")).withColumn("email", read_email("email"))
+        stored = self.records.matching(identified)
+        self.records.upsert(last_loaded(stored.union(identified.select(stored.columns)), *self.records.keys), label)
 
-        riders = identified.select("user_id").distinct()
-        records = lookup(self.records.read(), riders, "user_id", "left_semi")
-        timeline = Timeline.of(records, "user_id", [LOAD_TIME])
-        reports = last_loaded(records, "user_id", LOAD_TIME)
+        reports = self.records.written_by(label)
+        timeline = Timeline.of(reports, "user_id", [LOAD_TIME])
         versions = versions_of_partial_reports(reports, timeline, TRACKED_RIDER_COLUMNS)
-
-        former = self.history.matching(riders).withColumn("withdrawn", F.lit(True))
-        both = versions.withColumn("withdrawn", F.lit(False)).unionByName(former)
-        self.history.upsert(first_per_key(both, self.history.keys, ["withdrawn"]), label)
+        former = self.history.matching(identified).withColumn(REMOVED, F.lit(True))
+        both = versions.withColumn(REMOVED, F.lit(False)).unionByName(former)
+        self.history.upsert(first_per_key(both, self.history.keys, [REMOVED]), label)
 
     def result(self) -> DataFrame:
-        return self.history.read().where(~F.col("withdrawn")).drop("withdrawn")
+        return self.history.read()
 
 
 class FleetState(MergingJob):

@@ -6,78 +6,102 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.entities import LINEAGE, LOAD_TIME, RENTALS
+from spokehouse.entities import LINEAGE, LINEAGE_SCHEMA, LOAD_TIME, RENTALS
 from spokehouse.functions.clock import slot_number
 from spokehouse.functions.rules import any_of
 from spokehouse.operators.dedup import last_loaded
-from spokehouse.operators.merge import merge
+from spokehouse.operators.frames import union_all
 from spokehouse.plans.curation.facts import TASK_CORRECTABLE, anomaly_rules, as_new_facts
-from spokehouse.plans.curation.tables import CuratedStore
+from spokehouse.plans.curation.tables import RENTALS_FINAL_SCHEMA, CuratedStore
 from spokehouse.plans.periods import YEAR_END_RUN
-from spokehouse.plans.validation.layer import validate_dimensions
-from spokehouse.plans.validation.rentals import Dimensions, identified, judge_trips, keep_resolved, typed
-from spokehouse.sources.raw import read_raw_layer
-from spokehouse.sources.scratch import cached
+from spokehouse.plans.validation.layer import stored_verdicts
+from spokehouse.plans.validation.rentals import Dimensions, identified, judge_trips, key_defects, typed, with_key_checks
+from spokehouse.sources.scratch import scratch_space
+from spokehouse.sources.table import REMOVED
 from spokehouse.streaming.job import MergingJob
 
 CHANGE_SET_LENGTH = timedelta(minutes=5)
 
+VERSION_SCHEMA = f"{RENTALS_FINAL_SCHEMA}, slot bigint, accepted boolean, {LINEAGE_SCHEMA}"
+
+# A fact that some other job wrote counts as a version from before all slots.
+_FOREIGN_SLOT = -(2**62)
+
 _TRIP_COLUMNS = RENTALS.columns_except("plan_type", "device_info", "start_gps", "end_gps", "is_flagged")
 
 
-def net_changes(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """What any number of consecutive change sets do to each rental, as one row.
+def judged_versions(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The last row of each rental in each `slot` as a new fact, `accepted` unless one of its references fails."""
+    slotted = judge_trips(typed(identified(raw))).withColumn("slot", slot_number(LOAD_TIME, CHANGE_SET_LENGTH))
+    checked = with_key_checks(last_loaded(slotted, RENTALS.key, "slot"), dimensions)
+    return as_new_facts(checked, datetime.now(UTC)).withColumn("accepted", ~any_of(key_defects().values()))
+
+
+def net_facts(versions: DataFrame) -> DataFrame:
+    """What all change sets together make of each rental; REMOVED if none accepts it.
 
     That is its first accepted version with the price and duration of its last one. The rules run after every change
     set, and a duration in between breaks one only if the `shortest` or the `longest` does.
     """
-    versions = last_loaded(judge_trips(typed(identified(raw))), RENTALS.key, slot_number(LOAD_TIME, CHANGE_SET_LENGTH))
-    accepted = keep_resolved(versions, dimensions)
-    fixed = [column for column in accepted.columns if column not in (RENTALS.key, *TASK_CORRECTABLE, *LINEAGE)]
+    others = (RENTALS.key, *TASK_CORRECTABLE, *LINEAGE, "slot", "accepted")
+    fixed = [column for column in versions.columns if column not in others]
+    slot, duration = (F.when(F.col("accepted"), F.col(column)) for column in ("slot", "duration_sec"))
     return (
-        accepted.groupBy(RENTALS.key)
+        versions.groupBy(RENTALS.key)
         .agg(
-            F.min_by(F.struct(*fixed), LOAD_TIME).alias("first"),
-            F.max_by(F.struct(*TASK_CORRECTABLE), LOAD_TIME).alias("last"),
-            F.min("duration_sec").alias("shortest"),
-            F.max("duration_sec").alias("longest"),
+            F.min_by(F.struct(*fixed), slot).alias("first"),
+            F.max_by(F.struct(*TASK_CORRECTABLE), slot).alias("last"),
+            F.min(duration).alias("shortest"),
+            F.max(duration).alias("longest"),
         )
-        .select(RENTALS.key, "first.*", "last.*", "shortest", "longest")
+        .select(RENTALS.key, "first.*", "last.*", "shortest", "longest", F.isnull("first").alias(REMOVED))
     )
 
 
 class FactTask(MergingJob):
-    """Writes only the rentals that a batch touches; the rest of the fact table is neither shuffled nor rewritten.
+    """Reads and writes only the rentals that a batch touches.
+
+    Each rental's last row of every slot is kept, and its fact is derived again from these whenever another row comes.
+    A slot therefore stays one change set however its rows are spread over batches.
 
     `dimensions` is asked anew for every batch, so a running task gets to know new riders, bikes and stations.
-    A load that is committed only after its slot has been processed counts as a change set of its own.
     """
 
     reads = {RENTALS: (*_TRIP_COLUMNS, *LINEAGE)}
-    needs_ordered_batches = True
 
     def __init__(self, spark: SparkSession, folder: str | None, dimensions: Callable[[], Dimensions]):
         super().__init__(spark, folder)
         self.dimensions = dimensions
+        self.versions = self.table("rental_versions", VERSION_SCHEMA, RENTALS.key, "slot")
         self.facts = CuratedStore(spark, self.folder).rentals_final
+        self.tables.append(self.facts)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        changes = as_new_facts(net_changes(batch, self.dimensions()), datetime.now(UTC))
-        extremes = ("shortest", "longest")
-        known = self.facts.matching(batch).withColumns(dict.fromkeys(extremes, F.col("duration_sec")))
-        breaks_a_rule = any_of(rule for duration in extremes for rule in anomaly_rules(duration).values())
-        with cached(merge(known, changes, RENTALS.key, update=(*TASK_CORRECTABLE, *extremes))) as merged:
-            self.facts.upsert(merged, label)
-            offenders = merged.where(~F.col("is_flagged") & breaks_a_rule)
-            self.facts.upsert(offenders.withColumn("is_flagged", F.lit(True)), f"{label}.flags")
+        self.versions.upsert(self._all_versions(batch), label)
+        merged = net_facts(self.versions.written_by(label))
+        self.facts.upsert(merged, label)
+        breaks_a_rule = any_of(rule for length in ("shortest", "longest") for rule in anomaly_rules(length).values())
+        offenders = merged.where(~F.col("is_flagged") & breaks_a_rule)
+        self.facts.upsert(offenders.withColumn("is_flagged", F.lit(True)), f"{label}.flags")
 
     def result(self) -> DataFrame:
         return self.facts.read()
 
+    def _all_versions(self, batch: DataFrame) -> DataFrame:
+        """The versions, old and new, of the rentals in a batch."""
+        offered = judged_versions(batch, self.dimensions())
+        if not self.facts.version():
+            return offered
+        stored = self.versions.matching(batch)
+        foreign = self.facts.matching(batch).join(stored, [RENTALS.key, "ingestion_ts"], "left_anti")
+        as_version = {"slot": F.lit(_FOREIGN_SLOT), "accepted": F.lit(True), LOAD_TIME: F.current_timestamp()}
+        return last_loaded(union_all([stored, offered, foreign.withColumns(as_version)]), *self.versions.keys)
+
 
 def rentals_incremental_task(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Merge rentals into the fact table in five-minute change sets, correcting only price and duration."""
-    dimensions = validate_dimensions(read_raw_layer(spark, data_dir), run_time)
-    return FactTask(spark, work_dir, lambda: dimensions).drain(data_dir).result()
+    with scratch_space(spark):
+        dimensions = stored_verdicts(spark, data_dir, run_time)
+        return FactTask(spark, work_dir, lambda: dimensions).drain(data_dir).result()

@@ -1,61 +1,28 @@
-"""Real-time figures over windows of start time.
-
-A row is on time if it was loaded within 48 hours of its start. While rows arrive in load order, no row that is on
-time starts more than 48 hours before the latest one seen. The watermarks therefore free state without ever dropping
-such a row, and the results do not depend on how the stream is cut into batches.
-"""
-
-from collections.abc import Iterator
-from datetime import timedelta
-from typing import Self
+"""Real-time figures over windows of start time. They do not depend on how the stream is cut into batches."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.entities import LINEAGE, LOAD_TIME, RENTALS
-from spokehouse.functions.clock import HOUR, later_by, utc_hour
-from spokehouse.functions.parsing import read_time, read_whole
-from spokehouse.functions.rules import first_match
+from spokehouse.entities import LOAD_TIME
+from spokehouse.functions.clock import later_by, utc_hour
+from spokehouse.functions.parsing import read_whole
 from spokehouse.operators.dedup import distinct_stream
-from spokehouse.operators.frames import with_costly_columns
 from spokehouse.plans.anomalies.behaviour import REPEATED_TRIPS, SHORT_TRIP_SECONDS
 from spokehouse.session import setting
 from spokehouse.sources.filesystem import FileSystem
-from spokehouse.sources.raw import read_raw
 from spokehouse.sources.scratch import cached
-from spokehouse.streaming.batches import SCHEDULE, BatchHandler, start_batches
-from spokehouse.streaming.job import BYTES_PER_BATCH, StreamJob
+from spokehouse.streaming.batches import BatchHandler, start_batches
+from spokehouse.streaming.ordered import ALLOWED_LATENESS, WATERMARK_DELAY, OrderedJob
 
-ALLOWED_LATENESS = timedelta(hours=48)
 BURST_GAP = "30 minutes"
 
-# An hour more than the lateness, because a watermark also drops the rows that lie exactly on it.
-WATERMARK_DELAY = f"{(ALLOWED_LATENESS + HOUR) // HOUR} hours"
-
 HOURLY_SCHEMA = "hour_start timestamp, channel string, rentals bigint"
 BURST_SCHEMA = "user_id string, first_start timestamp, last_start timestamp, trips bigint"
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def with_timeliness(raw: DataFrame) -> DataFrame:
-    """Add `started`, the start time as an instant, and the `reason` why a raw rental is not on time; null if it is."""
-    started, loaded = F.col("started"), F.col(LOAD_TIME)
-    reasons = {
-        "MISSING_ID": F.isnull("rental_id"),
-        "UNREADABLE_START": started.isNull(),
-        "FUTURE_START": started > loaded,
-        "TOO_LATE": later_by(started, ALLOWED_LATENESS) < loaded,
-    }
-    return with_costly_columns(raw, started=read_time("start_time")).withColumn("reason", first_match(reasons))
-
-
-def on_time(raw: DataFrame) -> DataFrame:
-    """The raw rentals that are on time, with the instant at which they `started`."""
-    return with_timeliness(raw).where(F.isnull("reason"))
-
-
 def _after_state_update(write: BatchHandler) -> BatchHandler:
     """Streaming state advances only as a batch is computed, so compute it even where the write would be skipped."""
 
@@ -67,73 +34,57 @@ def _after_state_update(write: BatchHandler) -> BatchHandler:
     return handle
 
 
-class HourlyRentals(StreamJob):
-    """Counts the distinct on-time rentals per hour and channel, and keeps the other rows in a table of their own.
+class HourlyRentals(OrderedJob):
+    """Counts the distinct on-time rentals per hour and channel.
 
     The hours that are closed already when the job first starts come whole with its first batch. They are counted
     without any state, so that years of backlog never enter the state store.
     """
 
-    reads = {RENTALS: (*RENTALS.columns, *LINEAGE)}
-    needs_ordered_batches = True
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.first_open_hour = self.table("first_open_hour", "epoch_seconds bigint")
         self.backlog_counts = self.table("backlog_counts", HOURLY_SCHEMA)
         self.counts = self.table("counts", f"{HOURLY_SCHEMA}, channel_key array<string>", "hour_start", "channel_key")
-        self.set_aside = self.table("set_aside", f"{RENTALS.raw_schema}, reason string")
 
-    def follow(self, raw_dir: str, every: str | None = SCHEDULE, bytes_per_batch: int = BYTES_PER_BATCH) -> Self:
-        hour = F.unix_seconds(utc_hour(later_by(F.max(LOAD_TIME), -ALLOWED_LATENESS))).alias("epoch_seconds")
-        self.first_open_hour.append(read_raw(self.spark, raw_dir, RENTALS).agg(hour), "first-start")
-        return super().follow(raw_dir, every, bytes_per_batch)
+    def events(self, on_time: DataFrame) -> DataFrame:
+        return on_time.select("rental_id", utc_hour("started").alias("hour_start"), "channel", LOAD_TIME)
 
-    def start(self, rows: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
-        (first_open,) = self.first_open_hour.read().first() or (None,)
+    def settle_backlog(self, events: DataFrame, latest_load: Column, label: str) -> DataFrame:
+        is_closed = F.col("hour_start") < utc_hour(later_by(latest_load, -ALLOWED_LATENESS))
+        self.backlog_counts.append(_hourly_counts(events.where(is_closed).drop(LOAD_TIME).distinct()), label)
+        return events.where(~is_closed)
 
-        def in_closed_hour(time: str) -> Column:
-            return F.lit(False) if first_open is None else F.col(time) < F.timestamp_seconds(F.lit(first_open))
-
-        open_hours = _rentals_by_hour(rows.where(~in_closed_hour(LOAD_TIME))).where(~in_closed_hour("hour_start"))
-        counts = _hourly_counts(distinct_stream(open_hours, "hour_start", WATERMARK_DELAY))
+    def start(self, events: DataFrame, every: str | None) -> StreamingQuery:
+        counts = _hourly_counts(distinct_stream(events.drop(LOAD_TIME), "hour_start", WATERMARK_DELAY))
         # The channel may be null, which a table's key may not.
         counts = counts.withColumn("channel_key", F.array("channel"))
-        yield start_batches(counts, _after_state_update(self.counts.upsert), self.checkpoint(), every, "update")
-
-        def without_state(batch: DataFrame, label: str) -> None:
-            closed_hours = _rentals_by_hour(batch).where(in_closed_hour("hour_start"))
-            self.backlog_counts.append(_hourly_counts(closed_hours.distinct()), "first-batch")
-            self.set_aside.append(with_timeliness(batch).where(F.isnotnull("reason")), label)
-
-        yield start_batches(rows, without_state, self.checkpoint("without_state"), every)
+        write = _after_state_update(self.counts.upsert)
+        return start_batches(counts, write, self.checkpoint(), every, "update", compacting=[self.counts])
 
     def result(self) -> DataFrame:
         return self.backlog_counts.read().unionByName(self.counts.read().drop("channel_key"))
 
 
-def _rentals_by_hour(raw: DataFrame) -> DataFrame:
-    return on_time(raw).select("rental_id", utc_hour("started").alias("hour_start"), "channel")
-
-
 def _hourly_counts(rentals_by_hour: DataFrame) -> DataFrame:
     return rentals_by_hour.groupBy("hour_start", "channel").agg(F.count("*").alias("rentals"))
 
 
-class ShortTripBursts(StreamJob):
+class ShortTripBursts(OrderedJob):
     """Alerts once for each burst of short trips by one rider, as soon as no on-time row can extend it."""
 
-    reads = {RENTALS: ("rental_id", "user_id", "start_time", "duration_sec", LOAD_TIME)}
-    needs_ordered_batches = True
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.alerts = self.table("alerts", BURST_SCHEMA)
 
-    def start(self, rows: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
-        short_trips = on_time(rows.where(F.isnotnull("user_id") & (read_whole("duration_sec") < SHORT_TRIP_SECONDS)))
+    def of_interest(self, raw: DataFrame) -> DataFrame:
+        return raw.where(F.isnotnull("user_id") & (read_whole("duration_sec") < SHORT_TRIP_SECONDS))
+
+    def events(self, on_time: DataFrame) -> DataFrame:
+        return on_time.select("user_id", "rental_id", "started", LOAD_TIME)
+
+    def start(self, events: DataFrame, every: str | None) -> StreamingQuery:
         bursts = (
-            distinct_stream(short_trips.select("user_id", "rental_id", "started"), "started", WATERMARK_DELAY)
+            distinct_stream(events.drop(LOAD_TIME), "started", WATERMARK_DELAY)
             .groupBy("user_id", F.session_window("started", BURST_GAP))
             .agg(
                 F.min("started").alias("first_start"),
@@ -143,9 +94,9 @@ class ShortTripBursts(StreamJob):
             .where(F.col("trips") >= REPEATED_TRIPS)
         )
         # Otherwise every single trip of a very busy rider would go to one task.
-        with setting(rows.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
-            query = start_batches(bursts, _after_state_update(self.alerts.append), self.checkpoint(), every)
-        yield query
+        with setting(self.spark, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
+            write = _after_state_update(self.alerts.append)
+            return start_batches(bursts, write, self.checkpoint(), every, compacting=[self.alerts])
 
     def open_bursts(self) -> DataFrame:
         """The bursts that may still grow, read from the state of the last completed batch."""

@@ -1,5 +1,7 @@
 """What the streaming jobs store and forget along the way."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -11,16 +13,17 @@ from spokehouse.operators.dedup import distinct_stream
 from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.dimensions import validate_dimension
 from spokehouse.plans.validation.tables import ValidatedStore
+from spokehouse.session import setting
 from spokehouse.sources.raw import RawStore, stream_raw
 from spokehouse.streaming import sql
 from spokehouse.streaming.audit import LoadAudit
 from spokehouse.streaming.batches import running, start_batches
 from spokehouse.streaming.fact_task import FactTask, rentals_incremental_task
-from spokehouse.streaming.routing import LateRiderMatch
+from spokehouse.streaming.routing import LateRiderMatch, stream_late_rider_match
 from spokehouse.streaming.summaries import ChannelRevenue
 from spokehouse.streaming.windows import HourlyRentals, ShortTripBursts
 from tests.records import data_folder, numbered, raw_frame
-from tests.support import assert_matches_sql, assert_rows, at, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, crash_at_write, rows_of
 
 
 @pytest.fixture
@@ -195,3 +198,60 @@ def test_the_closed_hours_of_a_backlog_never_enter_the_state(spark, raw, work_di
 
     assert_rows(job.backlog_counts.read(), [(at("2025-03-01 09:00"), "app", 1)])
     assert [rentals for _, rentals in rows_of(job.result(), "hour_start", "rentals")] == [1, 2, 1]
+
+
+def test_a_file_that_is_weeks_older_than_the_others_is_consumed(spark, raw, work_dir):
+    job = LoadAudit(spark, work_dir)
+    feed(job, raw, [{}])
+    raw.table(RENTALS).append(raw_frame(spark, RENTALS, [{"row": 2}]))
+    for file in Path(raw.table(RENTALS).commits()[-1].folder).iterdir():
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
+    assert rows_of(job.drain(raw.folder).result(), "row_count") == [(2,)]
+
+
+def test_a_slot_that_comes_in_two_batches_is_one_change_set(spark, raw, work_dir):
+    def merged(*records):
+        raw.table(RENTALS).append(raw_frame(spark, RENTALS, numbered(records)))
+        facts = rentals_incremental_task(spark, raw.folder, work_dir)
+        return rows_of(facts, "rental_id", "channel", "speed_kmh", "is_flagged")
+
+    for entity in (STATIONS, BIKES, USERS):
+        raw.table(entity).append(raw_frame(spark, entity, [{}]))
+    early, late = {"loaded": "2025-03-01 12:01"}, {"loaded": "2025-03-01 12:03"}
+    assert merged(early | {"duration_sec": "30"}, early) == [("R1", "app", 600.0, True), ("R2", "app", 10.0, False)]
+    corrections = late | {"duration_sec": "900", "channel": "web"}, late | {"bike_id": "unknown"}
+    assert merged(*corrections) == [("R1", "web", 20.0, False)]
+
+
+def test_a_rider_who_comes_after_a_stop_still_releases_the_rental(spark, raw, work_dir):
+    raw.table(RENTALS).append(raw_frame(spark, RENTALS, [{"loaded": "2025-03-01"}]))
+    assert rows_of(stream_late_rider_match(spark, raw.folder, work_dir), "outcome") == [("EXPIRED",)]
+    raw.table(USERS).append(raw_frame(spark, USERS, [{"loaded": "2025-03-02"}]))
+    assert rows_of(stream_late_rider_match(spark, raw.folder, work_dir), "outcome") == [("RELEASED",)]
+    assert_rows(LateRiderMatch(spark, work_dir).quarantine.read(), [])
+
+
+def short_trips(*days: int) -> list[dict]:
+    """Two short trips on each of these days of March."""
+    times = (f"2025-03-{day:02d} 10:{minute}:00" for minute in (10, 20) for day in days)
+    return [{"rental_id": start, "start_time": start, "loaded": start, "duration_sec": "60"} for start in times]
+
+
+@pytest.mark.parametrize("kind", [HourlyRentals, ShortTripBursts])
+def test_rows_behind_later_loads_are_counted_or_set_aside(spark, raw, work_dir, kind):
+    job = kind(spark, work_dir)
+    feed(job, raw, short_trips(20))
+    feed(job, raw, short_trips(1, 19))
+    assert [row[-1] for row in rows_of(job.result())] == [2, 2]
+    assert rows_of(job.set_aside.read(), "reason") == 2 * [("OUT_OF_ORDER",)]
+
+
+def test_an_unordered_backlog_reaches_the_state_in_ordered_batches(spark, raw, work_dir):
+    raw.table(RENTALS).append(raw_frame(spark, RENTALS, short_trips(25, 1, 17, 9)))
+    job = ShortTripBursts(spark, work_dir)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        with crash_at_write(3), pytest.raises(StreamingQueryException):
+            job.follow(raw.folder, every=None, bytes_per_batch=1)
+        job.follow(raw.folder, every=None, bytes_per_batch=1)
+    assert rows_of(job.result(), "trips") == 4 * [(2,)]
+    assert job.alerts.version() == 3
