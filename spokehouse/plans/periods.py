@@ -6,8 +6,12 @@ REPORT_YEAR = 2025
 
 MID_YEAR_RUN = datetime(2025, 7, 1, tzinfo=UTC)
 YEAR_END_RUN = datetime(2026, 1, 1, tzinfo=UTC)
+EARLY_JANUARY_RUN = datetime(2026, 1, 11, tzinfo=UTC)
+LATE_JANUARY_RUN = datetime(2026, 1, 21, tzinfo=UTC)
 JANUARY_CLOSE_RUN = datetime(2026, 2, 1, tzinfo=UTC)
 
+JANUARY_CYCLES = (YEAR_END_RUN, EARLY_JANUARY_RUN, LATE_JANUARY_RUN, JANUARY_CLOSE_RUN)
+
 RIDER_HISTORY_RUNS = (date(2025, 1, 1), date(2025, 5, 1), date(2025, 9, 1), date(2026, 1, 1))
 
 # Models learn from the rides before these days and are judged on the later ones.
