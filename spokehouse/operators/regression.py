@@ -46,20 +46,27 @@ class LinearModel:
     def weights(self) -> Table:
         return Table(self.spark, self.folder, "feature string, weight double")
 
-    def train(self, estimator: Estimator, examples: DataFrame, label: Column, pool_equal: bool = False) -> None:
-        """Fit and store the weights. Without any example, all of them are zero.
+    def train(
+        self,
+        estimator: Estimator,
+        examples: DataFrame,
+        label: Column,
+        pool_equal: bool = False,
+        weight: Column | int = 1,
+    ) -> None:
+        """Fit the examples, each counting `weight` times, and store the weights. Without any, all of them are zero.
 
         Where the features take few values, `pool_equal` counts equal examples first, so that the many passes of the
         fit read a few thousand rows instead of all.
         """
         weights = dict.fromkeys([INTERCEPT, *self.features], 0.0)
         numbers = (as_number(feature).alias(name) for name, feature in self.features.items())
-        examples = examples.select(*numbers, label.cast("double").alias("label"))
+        examples = examples.select(*numbers, label.cast("double").alias("label"), F.lit(weight).alias("count"))
         if pool_equal:
-            examples = materialize(examples.groupBy(examples.columns).count())
+            examples = materialize(examples.groupBy(*self.features, "label").agg(F.sum("count").alias("count")))
         if not examples.isEmpty():
             vectors = examples.withColumn("features", array_to_vector(F.array(*self.features)))
-            fitted = estimator.fit(vectors, {estimator.weightCol: "count"} if pool_equal else None)
+            fitted = estimator.fit(vectors, {estimator.weightCol: "count"})
             weights = dict(zip(weights, [fitted.intercept, *fitted.coefficients.toArray().tolist()]))
         rows = (record(feature=feature, weight=weight) for feature, weight in weights.items())
         self.weights.replace(one_row(self.spark).select(F.inline(F.array(*rows))))

@@ -2,6 +2,9 @@
 
 A single zone has too few rides a day to show the rhythm of week and year, so that is fitted on the whole network.
 Each zone then gets its own level, in which recent days weigh most.
+
+Every day before the cut-off is learnt from. A month counts as far as it has rides on all its days, so neither the time
+before the service opened nor the stray dates of wrong clocks pass for days without demand.
 """
 
 import calendar
@@ -9,13 +12,13 @@ import math
 from datetime import date, timedelta
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.entities import STATIONS
 from spokehouse.functions.clock import utc_day
 from spokehouse.functions.rules import is_valid
-from spokehouse.operators.frames import days_between, one_row
+from spokehouse.operators.frames import days_between
 from spokehouse.operators.lookup import lookup
 from spokehouse.operators.regression import Features, LinearModel
 from spokehouse.plans.periods import LAST_MONTH_START
@@ -23,7 +26,7 @@ from spokehouse.plans.validation.layer import load_dimension, load_latest_rental
 from spokehouse.sources.scratch import materialize, work_folder
 from spokehouse.sources.table import store
 
-HISTORY_WEEKS = 47
+RHYTHM_HALF_LIFE_DAYS = 3 * 365
 LEVEL_HALF_LIFE_DAYS = 45
 DAYS_PER_YEAR = 365.25
 
@@ -45,26 +48,36 @@ def daily_departures(rentals: DataFrame, station_zones: DataFrame) -> DataFrame:
     )
 
 
+def network_days(history: DataFrame, last_known: date) -> DataFrame:
+    """Each day of the months that have departures, with those of all zones and the `trust` that its month deserves."""
+    totals = history.groupBy("day").agg(F.sum("actual").alias("actual"))
+    months = totals.select(F.trunc("day", "month").alias("month")).distinct()
+    days = months.withColumn("day", F.explode(F.sequence("month", F.least(F.last_day("month"), F.lit(last_known)))))
+    share_with_rides = F.avg(F.isnotnull("actual").cast("int")).over(Window.partitionBy("month"))
+    return days.join(totals, "day", "left").select("day", "actual", (share_with_rides**4).alias("trust")).fillna(0)
+
+
 def forecast_month(departures: DataFrame, zones: DataFrame, first_day: date, rhythm: LinearModel) -> DataFrame:
     """Train `rhythm` on the days before `first_day`, and forecast each zone from then to the end of the month."""
-    first_known, last_known = first_day - timedelta(weeks=HISTORY_WEEKS), first_day - timedelta(1)
-    last_day = first_day.replace(day=calendar.monthrange(first_day.year, first_day.month)[1])
-    known_days = one_row(departures.sparkSession).select(days_between(first_known, last_known))
-    history = departures.where(F.col("day").between(first_known, last_known))
 
-    network = known_days.join(history.groupBy("day").agg(F.sum("actual").alias("actual")), "day", "left").fillna(0)
-    rhythm.train(LinearRegression(solver="normal", regParam=1e-3), network, F.log1p("actual"))
-    index = F.exp(rhythm.score())
+    def weight(half_life_days: int) -> Column:
+        return F.col("trust") * F.pow(0.5, F.date_diff(F.lit(first_day), "day") / half_life_days)
+
+    last_day = first_day.replace(day=calendar.monthrange(first_day.year, first_day.month)[1])
+    history = departures.where(F.col("day") < first_day)
+    network = materialize(network_days(history, first_day - timedelta(1)))
+    regression = LinearRegression(solver="normal", regParam=1e-3)
+    rhythm.train(regression, network, F.log1p("actual"), weight=weight(RHYTHM_HALF_LIFE_DAYS))
+    index, recency = F.exp(rhythm.score()), weight(LEVEL_HALF_LIFE_DAYS)
 
-    recency = F.pow(0.5, F.date_diff(F.lit(first_day), "day") / LEVEL_HALF_LIFE_DAYS)
-    expected_index = known_days.agg(F.sum(recency * index)).scalar()
-    levels = history.groupBy("city_zone").agg(F.sum(recency * F.col("actual")).alias("weighted_rides"))
+    level = F.try_divide(F.sum(recency * F.col("actual")), network.agg(F.sum(recency * index)).scalar())
+    levels = history.join(network.drop("actual"), "day").groupBy("city_zone").agg(level.alias("level"))
     return (
         zones.join(levels, "city_zone", "left")
         .select("*", days_between(first_day, last_day))
         .join(departures, ["city_zone", "day"], "left")
         .fillna(0)
-        .select("city_zone", "day", "actual", (F.col("weighted_rides") / expected_index * index).alias("forecast"))
+        .select("city_zone", "day", "actual", (F.col("level") * index).alias("forecast"))
     )
 
 
