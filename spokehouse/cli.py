@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +16,16 @@ from spokehouse.entities import STATIONS
 from spokehouse.functions.clock import as_utc
 from spokehouse.plans.ingestion.loader import Loader
 from spokehouse.plans.ingestion.pipes import ALL_PIPES
+from spokehouse.plans.ingestion.status import backlog_status
 from spokehouse.plans.medallion import headline_figures
 from spokehouse.session import build_session
 from spokehouse.sources.scratch import scratch_space
 from spokehouse.sources.stage import Stage
 from spokehouse.streaming.audit import LoadAudit
-from spokehouse.streaming.batches import SCHEDULE, await_all
+from spokehouse.streaming.batches import SCHEDULE
 from spokehouse.streaming.dimensions import FleetState, RiderHistory
 from spokehouse.streaming.fact_task import FactTask
-from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.job import BYTES_PER_BATCH, StreamJob
 from spokehouse.streaming.routing import DeliveryValidation, LateRiderMatch
 from spokehouse.streaming.summaries import ChannelRevenue, StationStock
 from spokehouse.streaming.windows import HourlyRentals, ShortTripBursts
@@ -88,8 +91,25 @@ def _run(arguments: argparse.Namespace) -> None:
 def _ingest(arguments: argparse.Namespace) -> None:
     with _session() as spark:
         stage = Stage(spark, arguments.stage, arguments.max_bytes_per_batch)
-        loader = Loader(stage, Warehouse(spark, arguments.warehouse).raw)
-        await_all(loader.start(pipe, arguments.every) for pipe in ALL_PIPES)
+        Loader(stage, Warehouse(spark, arguments.warehouse).raw).follow(ALL_PIPES, arguments.every)
+
+
+def _status(arguments: argparse.Namespace) -> None:
+    with _session() as spark:
+        status = backlog_status(Stage(spark, arguments.stage), Warehouse(spark, arguments.warehouse).raw, ALL_PIPES)
+        _deliver(status.orderBy("pipe"), arguments.output)
+
+
+def _operate(arguments: argparse.Namespace) -> None:
+    with _session() as spark:
+        house = Warehouse(spark, arguments.warehouse)
+        stage = Stage(spark, arguments.stage) if arguments.stage else None
+        for done in count(1):
+            due = time.monotonic() + 60 * arguments.minutes
+            _deliver(headline_figures(house.cycle(stage, datetime.now(UTC))), None)
+            if done == arguments.cycles:
+                return
+            time.sleep(max(due - time.monotonic(), 0))
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -104,7 +124,7 @@ def _follow(arguments: argparse.Namespace) -> None:
     with _session() as spark:
         house = Warehouse(spark, arguments.warehouse)
         job = STREAMS[arguments.stream](house, f"{house.folder}/streams/{arguments.stream}", _now(arguments))
-        _deliver(job.follow(house.raw.folder, arguments.every).result(), arguments.output)
+        _deliver(job.follow(house.raw.folder, arguments.every, arguments.bytes_per_batch).result(), arguments.output)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -145,6 +165,19 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--max-bytes-per-batch", type=int, help="work off a backlog in batches of this size")
     ingest.set_defaults(command=_ingest)
 
+    status = commands.add_parser("status", help="report on the loads, whichever process runs them")
+    status.add_argument("stage")
+    status.add_argument("warehouse")
+    status.add_argument("--output", help="a new folder for the report; without it, the report is shown")
+    status.set_defaults(command=_status)
+
+    operate = commands.add_parser("operate", help="keep all layers current on a schedule, merging only what changed")
+    operate.add_argument("warehouse")
+    operate.add_argument("--stage", help="load this stage's new files in each cycle; leave out while `ingest` runs")
+    operate.add_argument("--minutes", type=float, default=5, help="the interval between cycles (default: %(default)s)")
+    operate.add_argument("--cycles", type=int, help="stop after this many cycles")
+    operate.set_defaults(command=_operate)
+
     refresh = commands.add_parser("refresh", parents=[result], help="carry the raw layer through to the KPIs")
     refresh.add_argument("warehouse")
     refresh.add_argument("--stage", help="load the new files of this stage first; leave out while `ingest` is running")
@@ -153,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", parents=[result, schedule], help="run a streaming job on the raw layer")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("warehouse")
+    follow.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH, help="the size of a backlog's batches")
     follow.set_defaults(command=_follow)
 
     query = commands.add_parser("sql", parents=[result], help="query the tables and KPI views of a warehouse")

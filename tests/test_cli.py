@@ -76,3 +76,14 @@ def test_the_fact_task_takes_nothing_until_the_dimensions_have_been_validated(st
     cli.main(["ingest", str(stage), house, "--drain"])
     with pytest.raises(StreamingQueryException, match="refresh the warehouse first"):
         cli.main(["follow", "facts", house, "--drain"])
+
+
+def test_one_command_keeps_all_layers_current_and_another_reports_on_the_loads(spark, stage, tmp_path, capsys):
+    house, report = str(tmp_path / "house"), str(tmp_path / "report")
+    cli.main(["operate", house, "--stage", str(stage), "--cycles", "1"])
+    assert "kpi_revenue_by_channel" in capsys.readouterr().out
+
+    (stage / "Rentals" / "later.csv").write_text(f"header\n{csv_line(RENTALS)}\n")
+    cli.main(["status", str(stage), house, "--output", report])
+    rentals = spark.read.parquet(report).where("pipe = 'rentals_csv'")
+    assert_rows(rentals.select("state", "files_loaded", "files_pending"), [("STOPPED", 1, 1)])
