@@ -25,7 +25,12 @@ _SLACK = 1e-14
 
 
 def beyond_all_sites(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """The points that have a `position`, and no site's `position` within `radius_km` of it.
+    """The points that have a `position`, and no site's `position` within `radius_km` of it."""
+    return with_remoteness(points, "position", sites, radius_km).where("is_remote").drop("is_remote")
+
+
+def with_remoteness(points: DataFrame, column: str, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Add `is_remote`: whether `column` holds a position that has no site's `position` within `radius_km`.
 
     Cells are as wide as a site's reach, so a site is listed in about eight of them and a point looks into its own.
     """
@@ -35,16 +40,17 @@ def beyond_all_sites(points: DataFrame, sites: DataFrame, radius_km: float) -> D
     def grid_line(coordinate: Column) -> Column:
         return F.floor(coordinate / (2 * reach))
 
-    site, point = unit_vector(F.col("site")), unit_vector(F.col("position"))
+    site, point = unit_vector(F.col("site")), unit_vector(F.col(column))
     listed = sites.select(F.col("position").alias("site")).distinct()
     for axis in _AXES:
         lines = F.sequence(grid_line(site[axis] - reach), grid_line(site[axis] + reach))
         listed = listed.withColumn(axis, F.explode(lines))
-    cells = listed.select(F.xxhash64(*_AXES).alias("site_cell"), "site")
+    cells = listed.groupBy(F.xxhash64(*_AXES).alias("cell")).agg(F.collect_list("site").alias("sites"))
 
-    in_cell = F.xxhash64(*(grid_line(point[axis]) for axis in _AXES)) == F.col("site_cell")
-    in_reach = great_circle_km(F.col("position"), F.col("site")) <= radius_km
-    return points.where(F.isnotnull("position")).join(cells, in_cell & in_reach, "left_anti")
+    located = points.withColumn("cell", F.xxhash64(*(grid_line(point[axis]) for axis in _AXES)))
+    in_reach = F.exists("sites", lambda nearby: great_circle_km(F.col(column), nearby) <= radius_km)
+    is_remote = F.isnotnull(column) & ~in_reach.eqNullSafe(True)
+    return lookup(located, cells, "cell", "left").select(*points.columns, is_remote.alias("is_remote"))
 
 
 def nearest_site(points: DataFrame, key: str, sites: DataFrame) -> DataFrame:
@@ -66,7 +72,10 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame) -> DataFrame:
 
 
 def _candidates(occupied: DataFrame, sites: DataFrame) -> DataFrame:
-    """For each occupied cell of the finest grid, the sites that can be nearest to a point in it."""
+    """For each occupied cell of the finest grid, the sites that can be nearest to a point in it.
+
+    On the first level, each site meets every occupied cell. The whole globe has only about a thousand of those.
+    """
     places = sites.groupBy(F.col("position").alias("site")).agg(F.min("site_id").alias("site_id"))
     above = _LINE_BITS
     candidates = places.withColumn("vector", unit_vector(F.col("site")))

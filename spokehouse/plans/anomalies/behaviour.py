@@ -28,12 +28,20 @@ def broken_rules(facts: DataFrame) -> DataFrame:
     return facts.select("rental_id", reason, "user_id", "duration_sec", "distance_km", "speed_kmh")
 
 
+def short_trip_habits(
+    rentals: DataFrame, under_seconds: int = SHORT_TRIP_SECONDS, at_least: int = REPEATED_TRIPS
+) -> DataFrame:
+    """The riders who have made at least so many `short_trips`."""
+    short = rentals.where(F.col("duration_sec") < under_seconds)
+    return short.groupBy("user_id").agg(F.count("*").alias("short_trips")).where(F.col("short_trips") >= at_least)
+
+
 def habitual_short_trips(
     rentals: DataFrame, under_seconds: int = SHORT_TRIP_SECONDS, at_least: int = REPEATED_TRIPS
 ) -> DataFrame:
     """All short trips of the riders who have made at least so many."""
     short = rentals.where(F.col("duration_sec") < under_seconds)
-    habits = short.groupBy("user_id").agg(F.count("*").alias("short_trips")).where(F.col("short_trips") >= at_least)
+    habits = short_trip_habits(rentals, under_seconds, at_least)
     return lookup(short, habits, "user_id").select("rental_id", "user_id", "duration_sec", "short_trips")
 
 

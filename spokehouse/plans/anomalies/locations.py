@@ -9,7 +9,7 @@ from spokehouse.functions.rules import is_valid
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.frames import record
 from spokehouse.operators.lookup import lookup
-from spokehouse.operators.nearest import beyond_all_sites, nearest_site
+from spokehouse.operators.nearest import beyond_all_sites, nearest_site, with_remoteness
 from spokehouse.plans.validation.layer import load_dimension, load_latest_rentals
 from spokehouse.sources.scratch import materialize
 
@@ -51,6 +51,17 @@ def stray_starts(rentals: DataFrame, stations: DataFrame, radius_km: float = GEO
     return beyond_all_sites(starts, station_sites(stations), radius_km)
 
 
+def with_position_checks(rentals: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add start_gap_km and end_gap_km to the stations named, and `is_remote` for a start outside every geofence."""
+    sites = materialize(station_sites(stations))
+    for side in ("start", "end"):
+        station = f"{side}_station_id"
+        gap = great_circle_km(F.col(f"{side}_position"), F.col("position"))
+        named = lookup(rentals, sites.withColumnRenamed("site_id", station), station, "left")
+        rentals = named.withColumn(f"{side}_gap_km", gap).drop("position")
+    return with_remoteness(rentals, "start_position", sites, GEOFENCE_RADIUS_KM)
+
+
 def nearest_stations(starts: DataFrame, stations: DataFrame) -> DataFrame:
     """The closest station to each start, however far."""
     return nearest_site(starts, "rental_id", station_sites(stations)).select(

@@ -14,11 +14,11 @@ from spokehouse.functions.clock import utc_month
 from spokehouse.functions.measures import percent
 from spokehouse.functions.parsing import read_truth
 from spokehouse.functions.rules import any_of, first_match, flag
-from spokehouse.operators.frames import record, union_all
+from spokehouse.operators.frames import record
 from spokehouse.operators.lookup import lookup
-from spokehouse.plans.anomalies.behaviour import empty_battery_starts, habitual_short_trips
-from spokehouse.plans.anomalies.devices import app_rentals, shared_devices
-from spokehouse.plans.anomalies.locations import position_mismatches, stray_starts
+from spokehouse.plans.anomalies.behaviour import SHORT_TRIP_SECONDS, empty_battery_starts, short_trip_habits
+from spokehouse.plans.anomalies.devices import APP_CHANNEL, shared_devices
+from spokehouse.plans.anomalies.locations import GPS_TOLERANCE_KM, with_position_checks
 from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.layer import validate_dimensions
 from spokehouse.plans.validation.rentals import judge_trips, keep_resolved, latest_rentals
@@ -63,18 +63,21 @@ _EVIDENCE = (
 )
 
 
-def rule_hits(rentals: DataFrame, stations: DataFrame, raw_bikes: DataFrame) -> DataFrame:
-    """The judged rentals that break any rule of the catalog, with a flag per rule."""
-    offenders = {
-        "repeated_short": habitual_short_trips(rentals),
-        "gps_mismatch": position_mismatches(rentals, stations),
-        "unrealistic_speed": rentals.where(F.col("unrealistic_speed_flag") == 1),
-        "zero_battery": empty_battery_starts(rentals, raw_bikes),
-        "device_reuse": lookup(app_rentals(rentals), shared_devices(rentals), "device_info", "left_semi"),
-        "outside_geofence": stray_starts(rentals, stations),
+def with_rule_hits(scored: DataFrame, evidence: DataFrame, stations: DataFrame, raw_bikes: DataFrame) -> DataFrame:
+    """Add a flag per rule of the catalog to judged rentals that have a rider. Habits are told from `evidence`."""
+    drained = empty_battery_starts(evidence, raw_bikes).select("rental_id", F.lit(True).alias("was_empty"))
+    checked = with_position_checks(scored, stations).join(drained, "rental_id", "left")
+    checked = lookup(checked, short_trip_habits(evidence), "user_id", "left")
+    checked = lookup(checked, shared_devices(evidence).select("device_info", "accounts"), "device_info", "left")
+    hits = {
+        "repeated_short": F.isnotnull("short_trips") & (F.col("duration_sec") < SHORT_TRIP_SECONDS),
+        "gps_mismatch": F.greatest("start_gap_km", "end_gap_km") > GPS_TOLERANCE_KM,
+        "unrealistic_speed": F.col("unrealistic_speed_flag") == 1,
+        "zero_battery": F.col("was_empty"),
+        "device_reuse": F.isnotnull("accounts") & (F.col("channel") == APP_CHANNEL),
+        "outside_geofence": F.col("is_remote"),
     }
-    hits = union_all(offenders[rule].select("rental_id", F.lit(rule).alias("rule")) for rule in RULE_CATALOG)
-    return hits.groupBy("rental_id").agg(*(F.max(flag(F.col("rule") == rule)).alias(rule) for rule in RULE_CATALOG))
+    return checked.withColumns({rule: flag(hits[rule]) for rule in RULE_CATALOG})
 
 
 def risk_scores(raw: Layer, run_time: datetime, *details: str) -> DataFrame:
@@ -84,20 +87,15 @@ def risk_scores(raw: Layer, run_time: datetime, *details: str) -> DataFrame:
     """
     dimensions = validate_dimensions(raw, run_time)
     rentals = materialize(judge_trips(latest_rentals(raw.rentals)).select(*dict.fromkeys([*_EVIDENCE, *details])))
-    hits = rule_hits(rentals, dimensions[STATIONS], raw.bikes)
+    hits = with_rule_hits(keep_resolved(rentals, dimensions), rentals, dimensions[STATIONS], raw.bikes)
 
     score = reduce(add, (F.col(rule) * severity.value for rule, severity in RULE_CATALOG.items()))
     levels = {
         level.name: any_of(F.col(rule) == 1 for rule, severity in RULE_CATALOG.items() if severity is level)
         for level in Severity
     }
-    return (
-        keep_resolved(rentals, dimensions)
-        .select("rental_id", *details)
-        .join(hits, "rental_id", "left")
-        .fillna(0, list(RULE_CATALOG))
-        .withColumns({"risk_score": score, "risk_level": first_match(levels, "NONE")})
-    )
+    flags = hits.select("rental_id", *details, *RULE_CATALOG)
+    return flags.withColumns({"risk_score": score, "risk_level": first_match(levels, "NONE")})
 
 
 def riskiest_riders(scores: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:

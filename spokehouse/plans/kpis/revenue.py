@@ -5,15 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.entities import Layer
+from spokehouse.entities import BIKES, STATIONS, USERS
 from spokehouse.functions.clock import utc_day, utc_month
 from spokehouse.functions.measures import money_total
-from spokehouse.functions.rules import first_match
+from spokehouse.functions.rules import first_match, is_valid
 from spokehouse.operators.lookup import lookup
 from spokehouse.plans.curation.dimensions import dim_users_scd2
 from spokehouse.plans.periods import YEAR_END_RUN
-from spokehouse.plans.validation.layer import load_validated
-from spokehouse.plans.validation.rentals import billable, is_anomalous
+from spokehouse.plans.validation.layer import load_validated, validate_dimensions
+from spokehouse.plans.validation.rentals import (
+    Dimensions,
+    billable,
+    is_anomalous,
+    judge_trips,
+    latest_deliveries,
+    typed,
+)
+from spokehouse.sources.raw import read_raw_layer
 from spokehouse.sources.table import store
 
 
@@ -54,15 +62,19 @@ def revenue_by_home_city(facts: DataFrame, rider_history: DataFrame) -> DataFram
     )
 
 
-def revenue_by_star(validated: Layer) -> DataFrame:
-    """Rentals, riders, revenue and anomalies by month, start zone, bike type and rider segment."""
+def revenue_by_star(raw_rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Rentals, riders, revenue and anomalies by month, start zone, bike type and rider segment.
+
+    The join that fetches a VALID record's attributes is also the check of that reference.
+    """
+    stations, bikes, riders = (dimensions[entity].where(is_valid()) for entity in (STATIONS, BIKES, USERS))
     segment = first_match(
         {"CORPORATE": F.col("corporate_user_flag") == 1, "STUDENT": F.col("student_flag") == 1}, "REGULAR"
     )
-    zones = validated.stations.select(F.col("station_id").alias("start_station_id"), "city_zone")
-    rides = lookup(billable(validated.rentals), zones, "start_station_id")
-    rides = lookup(rides, validated.bikes.select("bike_id", "bike_type"), "bike_id")
-    rides = lookup(rides, validated.users.select("user_id", segment.alias("segment")), "user_id")
+    zones = stations.select(F.col("station_id").alias("start_station_id"), "city_zone")
+    rides = lookup(billable(latest_deliveries(judge_trips(typed(raw_rentals)))), zones, "start_station_id")
+    rides = lookup(rides, bikes.select("bike_id", "bike_type"), "bike_id")
+    rides = lookup(rides, riders.select("user_id", segment.alias("segment")), "user_id")
     return rides.groupBy(utc_month("start_time").alias("month"), "city_zone", "bike_type", "segment").agg(
         F.count("*").alias("rentals"),
         F.count_distinct("user_id").alias("riders"),
@@ -93,4 +105,5 @@ def revenue_star_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = YEAR_END_RUN
 ) -> DataFrame:
     """Write the dashboard table of rentals, revenue and anomalies by month, zone, bike type and rider segment."""
-    return store(revenue_by_star(load_validated(spark, data_dir, run_time)), "revenue_star_report", work_dir)
+    raw = read_raw_layer(spark, data_dir)
+    return store(revenue_by_star(raw.rentals, validate_dimensions(raw, run_time)), "revenue_star_report", work_dir)

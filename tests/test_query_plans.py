@@ -13,12 +13,16 @@ from spokehouse.operators.lookup import lookup
 from spokehouse.plans.anomalies.behaviour import zero_battery_starts
 from spokehouse.plans.anomalies.locations import geofence_breaches
 from spokehouse.plans.anomalies.risk import high_risk_riders
+from spokehouse.plans.curation.layer import load_facts
+from spokehouse.plans.curation.tables import CuratedStore
 from spokehouse.plans.kpis.headline import kpi_active_rider_engagement, kpi_anomaly_score, kpi_channel_share
+from spokehouse.plans.kpis.revenue import revenue_by_star
 from spokehouse.plans.kpis.trends import kpi_engagement_trend
 from spokehouse.plans.periods import MID_YEAR_RUN
 from spokehouse.plans.quality.checks import bike_overlapping_rentals
+from spokehouse.plans.validation.layer import load_validated, validate_dimensions
 from spokehouse.session import setting
-from spokehouse.sources.raw import loaded_before, read_raw
+from spokehouse.sources.raw import loaded_before, read_raw, read_raw_layer
 from spokehouse.sources.table import Table
 from tests.records import data_folder
 from tests.support import frame
@@ -102,3 +106,30 @@ def test_the_range_of_a_batchs_keys_reaches_the_scan_of_a_stored_table(spark, wo
     table.upsert(frame(spark, "id string", [("R1",)]))
     plan = plan_of(table.matching(frame(spark, "id string", [("R7",), ("R9",), (None,)])), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,R7\), LessThanOrEqual\(id,R9\)", plan)
+
+
+def test_one_old_key_does_not_widen_the_range_of_the_new_ones(spark, work_dir, plan_of):
+    table = Table(spark, work_dir, "id string", keys=("id",))
+    table.upsert(frame(spark, "id string", [("R1",)]))
+    wanted = frame(spark, "id string", [(f"R{number:07d}",) for number in (42, *range(9_000_000, 9_000_100))])
+    pushed = re.search(r"PushedFilters: .*", plan_of(table.matching(wanted), "formatted"))[0]
+    assert sorted(re.findall(r"Greater\w+\(id,R0*(\d+)\), ?Less\w+\(id,R0*(\d+)\)", pushed)) == [
+        ("42", "42"),
+        ("9000000", "9000099"),
+    ]
+
+
+def test_facts_are_read_without_a_join_after_a_full_load(spark, tmp_path, work_dir, plan_of):
+    curated = CuratedStore(spark, work_dir)
+    load_facts(curated, load_validated(spark, data_folder(tmp_path)).rentals, MID_YEAR_RUN)
+    assert "Join" not in plan_of(curated.rentals_final.read())
+
+
+def test_the_star_report_joins_each_dimension_once(spark, sample_dir, plan_of):
+    raw = read_raw_layer(spark, sample_dir)
+    assert plan_of(revenue_by_star(raw.rentals, validate_dimensions(raw, MID_YEAR_RUN))).count("Join") == 3
+
+
+def test_the_risk_score_scans_its_rentals_three_times_after_the_battery_check(spark, tmp_path, plan_of):
+    plan = plan_of(high_risk_riders(spark, data_folder(tmp_path)), "formatted")
+    assert len(re.findall(r"ReadSchema: .*(?:duration_sec|device_info)", plan)) == 3
