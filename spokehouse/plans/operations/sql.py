@@ -75,6 +75,52 @@ STATION_SERVICE_LEVEL = f"""
     FROM (SELECT *, lead(second, 1, 31536000) OVER (PARTITION BY station_id ORDER BY place) - second AS held FROM walk)
     GROUP BY station_id"""
 
+_VALID_STATION_IDS = f"(SELECT station_id FROM {VALID_STATIONS})"
+
+STATION_PAIR_FLOWS = f"""
+    WITH pairs AS MATERIALIZED (
+        SELECT start_station_id, end_station_id, count(*) AS trips, count(DISTINCT user_id) AS riders,
+            median(duration_sec::DOUBLE) AS median_duration_sec, {sql.money_total("price")} AS revenue
+        FROM {validated.BILLABLE} WHERE end_station_id IN {_VALID_STATION_IDS} GROUP BY ALL)
+    SELECT there.*, there.trips - coalesce(back.trips, 0) AS net_trips
+    FROM pairs there LEFT JOIN pairs back
+        ON back.start_station_id = there.end_station_id AND back.end_station_id = there.start_station_id"""
+
+BIKE_RELOCATIONS = f"""
+    SELECT * EXCLUDE previous_start FROM (
+        SELECT rental_id, lag(rental_id) OVER rides AS previous_rental_id, bike_id,
+            lag(end_station_id) OVER rides AS from_station_id, start_station_id AS to_station_id,
+            lag(end_time) OVER rides AS left_at, start_time AS found_at, lag(start_time) OVER rides AS previous_start
+        FROM {validated.LATEST_RENTALS} WHERE bike_id IS NOT NULL AND start_time IS NOT NULL
+        WINDOW rides AS (PARTITION BY bike_id ORDER BY start_time, rental_id))
+    WHERE from_station_id <> to_station_id AND left_at BETWEEN previous_start AND found_at
+        AND from_station_id IN {_VALID_STATION_IDS} AND to_station_id IN {_VALID_STATION_IDS}"""
+
+FLEET_UTILIZATION = f"""
+    WITH days AS (SELECT unnest(generate_series(TIMESTAMP '2025-01-01', '2025-12-31', INTERVAL 1 DAY)) AS opening),
+    parts AS MATERIALIZED (
+        SELECT opening, bike_type, bike_id, greatest(since, opening) AS since,
+            least(upto, opening + INTERVAL 1 DAY) AS upto
+        FROM days JOIN (
+            SELECT bike_type, bike_id, date_trunc('second', start_time) AS since, date_trunc('second', end_time) AS upto
+            FROM {validated.LATEST_RENTALS} JOIN {validated.valid(validated.BIKES_VALID)} USING (bike_id)
+            WHERE since < upto
+        ) rides ON rides.since < opening + INTERVAL 1 DAY AND rides.upto > opening
+    ), spells AS MATERIALIZED (
+        SELECT opening, bike_type, bike_id, moment, lead(moment) OVER bike AS upto, sum(step) OVER bike AS rides
+        FROM (SELECT opening, bike_type, bike_id, unnest([since, upto]) AS moment, unnest([1, -1]) AS step FROM parts)
+        WINDOW bike AS (PARTITION BY opening, bike_id ORDER BY moment) QUALIFY rides > 0
+    ), levels AS (
+        SELECT opening, bike_type, sum(step) OVER (PARTITION BY opening, bike_type ORDER BY instant) AS bikes_out
+        FROM (SELECT opening, bike_type, unnest([moment, upto]) AS instant, unnest([1, -1]) AS step FROM spells))
+    SELECT opening::DATE AS day, bike_type, count(DISTINCT bike_id) AS bikes_used,
+        coalesce(sum(date_diff('second', moment, upto)), 0)::BIGINT AS busy_sec,
+        coalesce(max(peak), 0)::BIGINT AS peak_bikes_out
+    FROM (SELECT opening, unnest(['CLASSIC', 'EBIKE']) AS bike_type FROM days)
+        LEFT JOIN spells USING (opening, bike_type)
+        LEFT JOIN (SELECT opening, bike_type, max(bikes_out) peak FROM levels GROUP BY ALL) USING (opening, bike_type)
+    GROUP BY opening, bike_type"""
+
 # The input of the flow rank, whose scores the tests find by solving a linear system.
 ROUTES = f"""
     WITH stations AS {VALID_STATIONS}
