@@ -23,6 +23,11 @@ def _creative_commons(*variants: tuple[str, str]) -> Family:
     )
 
 
+def _by_short_name(name: str) -> tuple[str, ...]:
+    """The phrases in which a name with other meanings stands for a licence."""
+    return f"License: {name}", f"Licensed under {name}", f"{name} licensed", f"SPDX-License-Identifier: {name}"
+
+
 FAMILIES = {
     "AGPL": _gnu("Affero General", "AGPL"),
     "Apache": Family(
@@ -50,13 +55,17 @@ FAMILIES = {
     "CC-BY-SA": _creative_commons(("BY-SA", "Attribution-ShareAlike")),
     "GPL": _gnu("General", "GPL"),
     "ISC": Family(
-        ("ISC", "ISC License"),
-        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",),
+        ("ISC License",),
+        (
+            *_by_short_name("ISC"),
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+        ),
     ),
     "LGPL": _gnu("Lesser General", "LGPL"),
     "MIT": Family(
-        ("MIT", "MIT License", "Expat License"),
+        ("MIT License", "MIT-style license", "Expat License"),
         (
+            *_by_short_name("MIT"),
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
             "this permission notice shall be included in all copies or substantial portions of the Software",
         ),
