@@ -40,6 +40,9 @@ from spokehouse.sources.scratch import release
 # The text whose suffixes one task sorts at a time.
 GROUP_BYTES = 2**20
 
+# Dealing runs out again costs another pass over the corpus, so one anchor may fill a few groups' worth first.
+GROUPS_PER_ANCHOR = 4
+
 # Periodic text has one anchor throughout. It is cut into runs of this many suffixes, most of which are identical.
 LONGEST_RUN = 1024
 
@@ -69,7 +72,7 @@ def remove_repeated_bytes(
     corpus = Corpus.of(docs, carry)
     parts = list(_repeated_suffixes(corpus, min_bytes, group_bytes))
     listed = F.collect_list(F.struct("start", "n_suffixes")).alias("repeats")
-    findings = checkpointed(union_all(parts).groupBy(*corpus.key).agg(listed))
+    findings = corpus.stored(union_all(parts).groupBy(*corpus.key).agg(listed))
     release(*parts)
 
     judged = corpus.rows.join(findings, corpus.key, "left")
@@ -95,13 +98,13 @@ def _repeated_suffixes(corpus: Corpus, min_bytes: int, group_bytes: int) -> Iter
         runs = checkpointed(map_chunks(pieces, scan, f"{corpus.key_schema}, {_RUN_SCHEMA}", chunk_bytes=_SCAN_BYTES))
         # Any occurrence of a run can stand for the others.
         example = (F.first(name).alias(name) for name in (*place, "repeats_anchor"))
-        distinct = checkpointed(runs.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *example))
-        yield checkpointed(runs.join(distinct.where("copies > 1"), ["anchor", "digest"], "left_semi").select(*place))
+        distinct = corpus.stored(runs.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *example))
+        yield corpus.stored(runs.join(distinct.where("copies > 1"), ["anchor", "digest"], "left_semi").select(*place))
 
         size = F.col("n_suffixes") + (min_bytes - 1)
-        contested = checkpointed(_contested_runs(distinct.withColumn("size", size)))
+        contested = corpus.stored(_contested_runs(distinct.withColumn("size", size)))
         release(runs, distinct)
-        is_crowded = (F.col("anchor_size") > group_bytes) & F.lit(anchor_bytes < min_bytes)
+        is_crowded = (F.col("anchor_size") > GROUPS_PER_ANCHOR * group_bytes) & F.lit(anchor_bytes < min_bytes)
         n_bytes, n_crowded = contested.agg(sum_or_zero(F.when(~is_crowded, size)), F.count_if(is_crowded)).first()
 
         group = F.pmod(F.xxhash64("anchor"), F.lit(corpus.groups_for(n_bytes, group_bytes)))

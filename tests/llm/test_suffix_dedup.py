@@ -62,7 +62,7 @@ def test_odd_rows_match_brute_force(spark):
 
 def test_a_passage_that_crowds_its_anchor_is_dealt_out_again(spark):
     rows = [(n, f"{prose(100 + n, 20)} {prose(1, 10 + n % 9)} {prose(200 + n % 40, 20)}") for n in range(80)]
-    assert_matches_brute_force(remove_repeated_bytes(table(spark, rows), 100, group_bytes=1500), rows, 100)
+    assert_matches_brute_force(remove_repeated_bytes(table(spark, rows), 100, group_bytes=375), rows, 100)
 
 
 def test_an_empty_table_gives_no_rows(spark):
