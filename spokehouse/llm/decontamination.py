@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import differs_from_previous, flat_bytes, offsets_of, ranges, row_of
+from spokehouse.llm.arrays import differs_from_previous, flat_bytes, offsets_of, ranges
 from spokehouse.llm.columns import narrow, widen
 from spokehouse.llm.hashing import Words, combine, mix, window_hashes
 from spokehouse.llm.simhash import HammingIndex, SlidingSimHash

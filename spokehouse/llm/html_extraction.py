@@ -118,7 +118,8 @@ def _trust(page: Page) -> list[float]:
     trust = [OUTSIDE_MARKED_CONTENT]
     for place, element in enumerate(elements[1:], 1):
         # Some sites wrap everything in a form, or in an element that is named after its sidebar.
-        wraps_page = has_main[place] or (has_headline[place] and element.tag != "header" and 2 * chars[place] > chars[0])
+        has_most_text = 2 * chars[place] > chars[0]
+        wraps_page = has_main[place] or (has_headline[place] and has_most_text and element.tag != "header")
         if not trust[element.parent] or (element.is_furniture and element.tag != "body" and not wraps_page):
             trust.append(0.0)
         else:

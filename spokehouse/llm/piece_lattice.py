@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from spokehouse.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
+from spokehouse.llm.arrays import binary_column, flat_bytes, offsets_of
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"

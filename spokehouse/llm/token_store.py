@@ -26,7 +26,6 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import binary_column, offsets_of, run_offsets
 from spokehouse.llm.columns import narrow

@@ -16,6 +16,7 @@ COLUMNS = ("page_id", "url", "html")
 STORY = [f"Part {n} of the story runs on, with clauses, commas and a point. It takes its time, too." for n in range(4)]
 PARAGRAPHS = "".join(f"<p>{text}</p>" for text in STORY)
 MENU = "<ul>" + '<li><a href="/x">A section of the site</a>' * 8 + "</ul>"
+SOUP = "<p> </p> <div> </div> <li> <td> <svg> </svg> <a href=' > < </ <!-- &# 0 x <br>".split()
 COMMENT = "<p>I disagree, strongly, and at length; here is why. " + "More words, again. " * 30 + "</p>"
 
 
@@ -54,7 +55,7 @@ def test_markup_goes_and_references_are_decoded():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <svg> </svg> <a href=' > < </ <!-- &# 0 x <br>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_is_read(parts):
     assert all(text == " ".join(text.split()) != "" for text in content("".join(parts)))
 

@@ -17,7 +17,8 @@ def measures(text):
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     repeated = {at + shift for at, window in enumerate(windows) if counts[window] > 1 for shift in range(3)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def brute_force(rows):

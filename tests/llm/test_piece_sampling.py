@@ -1,7 +1,6 @@
 import math
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -59,7 +58,8 @@ def test_draws_depend_on_the_row_and_seed_alone(spark, model_file):
         return sorted(sample_segmentations(rows, model_file, seed=seed).where("doc_id < 5").collect())
 
     rows = [(n, prose(n % 3, 200)) for n in range(30)]
-    assert drawn(table(spark, rows)) == drawn(table(spark, rows[:9]).repartition(4)) != drawn(table(spark, rows), seed=1)
+    whole, part = table(spark, rows), table(spark, rows[:9]).repartition(4)
+    assert drawn(whole) == drawn(part) != drawn(whole, seed=1)
 
 
 def test_odd_rows_come_back_exactly(spark, model_file):
@@ -70,7 +70,8 @@ def test_odd_rows_come_back_exactly(spark, model_file):
 
 
 def test_odd_ids_decode(spark, model_file):
-    rows = spark.createDataFrame([(1, None), (2, []), (3, [1, 264, None, -1, 10**6, 258, 2])], "doc_id int, ids array<int>")
+    lists = [(1, None), (2, []), (3, [1, 264, None, -1, 10**6, 258, 2])]
+    rows = spark.createDataFrame(lists, "doc_id int, ids array<int>")
     assert_same(decode_pieces(rows, model_file), [(1, None), (2, ""), (3, "a\ufffd")])
 
 

@@ -12,6 +12,8 @@ from spokehouse.llm.queries import repeated_bytes
 from spokehouse.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import assert_same, odd_rows, prose, sample_rows, table
 
+FRAGMENTS = [b"\0", b"a", b"ab" * 20, b"\xff", b"\0" * 37, bytes(range(70))]
+
 
 def brute_force(rows, length=400):
     """Each row's id, kept bytes, size and removed spans."""
@@ -28,7 +30,7 @@ def brute_force(rows, length=400):
 
 
 def assert_matches_brute_force(result, rows, length=400):
-    actual = [(row.doc_id, bytes(row.kept), row.n_bytes, list(map(tuple, row.removed_bytes))) for row in result.collect()]
+    actual = [(doc_id, bytes(kept), size, list(map(tuple, spans))) for doc_id, kept, size, spans in result.collect()]
     assert sorted(actual, key=repr) == sorted(brute_force(rows, length), key=repr)
 
 
@@ -38,7 +40,7 @@ def test_the_cover_has_every_difference():
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"\0", b"a", b"ab" * 20, b"\xff", b"\0" * 37, bytes(range(70))]), min_size=1, max_size=30),
+    st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=30),
     st.integers(2 * PERIOD, 200),
 )
 def test_buckets_make_up_the_suffix_array(parts, length):

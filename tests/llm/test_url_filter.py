@@ -1,4 +1,5 @@
 import re
+from itertools import product
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         (5, "http://good.example/c", to_bad("c")),
         (6, "http://mirror.example/c", to_bad("c")),
         (7, "https://bad.example/c", ""),
-        (8, "http://mirror.example/d", f"<!-- {to_bad('a')} --><script>'{to_bad('a')}'</script><link rel=icon href=/a>"),
+        (8, "http://mirror.example/d", f"<!-- {to_bad('a')} --><script>'{to_bad('a')}'</script><link rel=icon href=a>"),
     ]
     hops = [(f"http://hop.example/{n}", f"http://hop.example/{(n + 1) % 20}") for n in range(20)]
     hops += [("http://hop.example/10", "http://bad.example/z"), (None, "http://bad.example/z")]
@@ -60,7 +61,7 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
 
 def test_references_resolve_as_in_a_browser(spark):
     references = ["g", "./g", "g/", "/g", "//h.example/g", "?y", "g?y#s", "#s", ".", "..", "../../../g", "ftp://h/"]
-    pairs = [(base, reference) for base in ("http://a.example/b/c/d?q", "https://a.example") for reference in references]
+    pairs = list(product(("http://a.example/b/c/d?q", "https://a.example"), references))
     rows = frame(spark, "base string, reference string", pairs)
     resolved = rows.withColumn("url", resolve(F.col("base"), F.col("reference")))
     assert_same(resolved, [(*pair, urljoin(*pair)) for pair in pairs])
@@ -68,7 +69,8 @@ def test_references_resolve_as_in_a_browser(spark):
 
 def test_empty_tables(spark):
     assert filter_urls(table(spark, [], COLUMNS), rule_table(spark, URL_RULES)).collect() == []
-    assert filter_urls(table(spark, [(1, "http://a.example/", "")], COLUMNS), rule_table(spark, [])).first().rule is None
+    page = table(spark, [(1, "http://a.example/", "")], COLUMNS)
+    assert filter_urls(page, rule_table(spark, [])).first().rule is None
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
