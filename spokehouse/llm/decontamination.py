@@ -25,6 +25,7 @@ from spokehouse.llm.hashing import Words, combine, mix, window_hashes
 from spokehouse.llm.simhash import HammingIndex, SlidingSimHash
 from spokehouse.llm.tasks import Columns, checkpointed, map_chunks
 from spokehouse.operators.frames import sum_or_zero, union_all
+from spokehouse.sources.scratch import release
 
 # The benchmark text that is indexed and broadcast at once. A larger benchmark takes one pass per block.
 BLOCK_BYTES = 2**21
@@ -79,19 +80,24 @@ def find_benchmark_leaks(
         index.destroy()
 
     leak = F.struct("item_id", "start", "end", "similarity")
-    leaks = union_all(passes).groupBy("row_key").agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
-    judged = rows.join(checkpointed(leaks), "row_key", "left").withColumns(
+    best = F.min_by(leak, F.struct(-F.col("similarity"), "start", "end")).alias("leak")
+    matches = union_all(passes).groupBy("row_key", "item_id").agg(best)
+    leaks = checkpointed(matches.groupBy("row_key").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
+    release(*passes)
+    judged = rows.join(leaks, "row_key", "left").withColumns(
         {"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array())}
     )
     return widen(judged, ["doc_id", "contaminated", "leaks"], carry)
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = checkpointed(items.distinct())
+    """The items in blocks of about `block_bytes`. Their texts deal them out too, as one id may hold most of them."""
+    items = checkpointed(items.where(F.isnotnull("text")).distinct())
     (n_bytes,) = items.agg(sum_or_zero(F.octet_length("text"))).first()
     n_blocks = n_bytes // block_bytes + 1
     for block in range(n_blocks):
-        yield items.where(F.isnotnull("text") & (F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block)).toArrow()
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+    release(items)
 
 
 def _scan(index: Broadcast, chunk: pa.RecordBatch) -> Columns:

@@ -1,9 +1,10 @@
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from spokehouse.llm.decontamination import find_benchmark_leaks
+from spokehouse.llm.decontamination import _ItemIndex, find_benchmark_leaks
 from spokehouse.llm.queries import benchmark_leaks
 from spokehouse.llm.simhash import HammingIndex, SlidingSimHash
 from tests.llm.corpora import edited, odd_rows, prose, sample_rows, table
@@ -62,6 +63,18 @@ def test_odd_rows_and_items(spark):
     assert [row.leaks[0].start for row in found if row.doc_id in (21, 2**62)] == [0, 0]
 
 
+def test_the_items_of_one_id_are_split_over_blocks_and_reported_by_their_best_match(spark):
+    items = [(7, prose(500 + n, 40)) for n in range(60)]
+    n_bytes = sum(len(text.encode()) for _, text in items)
+    rows = [(1, " ".join([edited(items[0][1], 1, 1), *(text for _, text in items[1:])]))]
+    with patch.object(_ItemIndex, "__init__", autospec=True, side_effect=_ItemIndex.__init__) as indexed:
+        (row,) = leaks(spark, rows, items, block_bytes=n_bytes // 3)
+    sizes = [len(call.args[1]) for call in indexed.call_args_list]
+    assert sum(sizes) == 60 and max(sizes) < 30
+    ((item_id, start, end, similarity),) = row.leaks
+    assert (item_id, rows[0][1].encode()[start:end].decode(), similarity) == (*items[1], 1.0)
+
+
 def test_empty_tables(spark):
     assert leaks(spark, [], [(1, prose(1, 20))]) == []
     assert leaks(spark, [(1, prose(1, 20))], []) == [(1, False, [])]
