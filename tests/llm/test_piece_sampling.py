@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,12 +11,31 @@ from spokehouse.llm.queries import sampled_pieces
 from spokehouse.llm.tables import PIECE_MODEL, tokenizer_file
 from tests.llm.corpora import assert_same, odd_rows, prose, sample_rows, table
 
+UNIGRAM_SCORES = {"▁": -2.5, "a": -1.75, "b": -2.25, "ab": -3.125, "ba": -4.5, "▁a": -2.875, "▁ab": -5.25}
+
 
 @pytest.fixture(scope="module")
 def model_file():
     return tokenizer_file(PIECE_MODEL)
 
 
+@pytest.fixture
+def unigram_file(tmp_path):
+    """A unigram model with byte fallback in SentencePiece's protobuf format. Its pieces are made up for the test."""
+
+    def message(number, body):
+        return bytes([number << 3 | 2, len(body)]) + body
+
+    def piece(spelling, score, kind):
+        return message(1, message(1, spelling.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte, with_byte_fallback = 1, 2, 6, message(2, b"\x98\x02\x01")
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(spelling, score, normal) for spelling, score in UNIGRAM_SCORES.items()]
+    (tmp_path / "unigram.model").write_bytes(b"".join(pieces) + with_byte_fallback)
+    return str(tmp_path / "unigram.model")
+
+
 def all_segmentations(model_file, text, alpha):
     """The probability of every way to spell a short text, by brute force."""
     model, scores = SentencePieceProcessor(model_file=model_file), PieceVocabulary(model_file).log_probabilities
@@ -39,6 +59,18 @@ def test_a_large_k_lists_every_segmentation_once(spark, model_file):
     assert {row.log_inclusion for row in found} == {0.0}
 
 
+def test_a_unigram_model_weighs_the_librarys_segmentations_by_its_own_scores(spark, unigram_file):
+    model, text = SentencePieceProcessor(model_file=unigram_file), "abab éba"
+    weights = {
+        tuple(ids): math.exp(sum(UNIGRAM_SCORES.get(piece, 0) for piece in model.id_to_piece(ids)))
+        for ids in model.nbest_encode_as_ids(text, 100)
+    }
+    found = sample_segmentations(table(spark, [(1, text)]), unigram_file, k=100, alpha=1.0).collect()
+    assert len(found) == len(weights) > 10 and all(row.lossless for row in found)
+    for row in found:
+        assert math.exp(row.log_probability) == pytest.approx(weights[tuple(row.ids)] / sum(weights.values()))
+
+
 def test_draws_are_without_replacement_and_scores_weigh_them_fairly(spark, model_file):
     chances, n_rows = all_segmentations(model_file, "at it", 0.1), 20_000
     rows = table(spark, [(n, "at it") for n in range(n_rows)])
