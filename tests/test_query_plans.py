@@ -18,6 +18,7 @@ from spokehouse.plans.curation.tables import CuratedStore
 from spokehouse.plans.kpis.headline import kpi_active_rider_engagement, kpi_anomaly_score, kpi_channel_share
 from spokehouse.plans.kpis.revenue import revenue_by_star
 from spokehouse.plans.kpis.trends import kpi_engagement_trend
+from spokehouse.plans.operations.fleet import fleet_maintenance_list
 from spokehouse.plans.periods import MID_YEAR_RUN
 from spokehouse.plans.quality.checks import bike_overlapping_rentals
 from spokehouse.plans.validation.layer import load_validated, validate_dimensions
@@ -130,6 +131,11 @@ def test_the_star_report_joins_each_dimension_once(spark, sample_dir, plan_of):
     assert plan_of(revenue_by_star(raw.rentals, validate_dimensions(raw, MID_YEAR_RUN))).count("Join") == 3
 
 
+def test_the_maintenance_list_does_not_return_to_the_raw_bike_reports(spark, sample_dir, plan_of):
+    plan = plan_of(fleet_maintenance_list(spark, sample_dir), "formatted")
+    assert "raw_rentals" in plan and "raw_bikes" not in plan
+
+
 def test_the_risk_score_scans_its_rentals_three_times_after_the_battery_check(spark, tmp_path, plan_of):
     plan = plan_of(high_risk_riders(spark, data_folder(tmp_path)), "formatted")
     assert len(re.findall(r"ReadSchema: .*(?:duration_sec|device_info)", plan)) == 3
