@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import WORD, let, narrow, single_spaced, widen
+from spokehouse.llm.sieve import sparse_lookup
 from spokehouse.llm.tasks import checkpointed
 from spokehouse.operators.frames import record
 from spokehouse.operators.lookup import lookup
@@ -59,13 +60,13 @@ def judge_quality(
     rows = narrow(docs, carry, doc_id="bigint", text="string", **{host: "string"})
     rows = rows.withColumn("host_key", F.xxhash64(host)).drop(host)
     rows = rows.withColumn("document", F.xxhash64("host_key", "text"))
-    removals = _removals(rows, limits)
+    rows = sparse_lookup(rows, _removals(rows, limits), "document", "left")
 
     measured = rows.select("*", F.inline(F.array(_measures(F.coalesce("text", F.lit(""))))))
     n_words, left = F.col("n_words"), F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     fails = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     is_depleted = (left < limits.min_words) | (100 * left < limits.min_left_percent * n_words)
-    judged = lookup(measured, removals, "document", "left").withColumns(
+    judged = measured.withColumns(
         {
             "text": F.when(F.isnull("removed_lines"), F.col("text")).otherwise(_without_lines(F.col("removed_lines"))),
             "base_failed": fails,
