@@ -1,13 +1,14 @@
 """A table of documents as the operators see it that compare each document with all others."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import narrow
+from spokehouse.llm.sieve import sift
 from spokehouse.llm.tasks import checkpointed
 from spokehouse.operators.frames import sum_or_zero
 
@@ -54,6 +55,10 @@ class Corpus:
         """The key and text of each document."""
         return self.documents().select(*self.key, "text")
 
+    def around(self, wanted: DataFrame) -> Self:
+        """The part with every doc_id of a stored table and few others, so that a join shuffles only these texts."""
+        return replace(self, rows=sift(self.rows, wanted, "doc_id")[0])
+
     def groups_for(self, amount: int, per_group: int) -> int:
         """How many groups keep each under `per_group`, and still give every core some work."""
         return max(-(-amount // per_group), self.rows.sparkSession.sparkContext.defaultParallelism)

@@ -22,6 +22,7 @@ from spokehouse.llm.arrays import list_column, offsets_of, ranges
 from spokehouse.llm.columns import widen
 from spokehouse.llm.corpus import Corpus
 from spokehouse.llm.minhash import SIGNATURE_SCHEMA, MinHash
+from spokehouse.llm.sieve import sparse_lookup
 from spokehouse.llm.tasks import Columns, checkpointed, map_groups, replace_columns
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.lookup import lookup
@@ -53,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), carry: S
     corpus = Corpus.of(docs, carry)
     dropped = corpus.stored(_groups(corpus, minhash, BLOCK_DOCUMENTS).where("NOT kept").select("doc_id").distinct())
     rows = corpus.rows if corpus.has_unique_ids else corpus.documents().union(corpus.rows.where("doc_id IS NULL"))
-    return widen(rows.join(dropped, "doc_id", "left_anti"), ["doc_id", "text"], carry)
+    return widen(sparse_lookup(rows, dropped, "doc_id", "left_anti"), ["doc_id", "text"], carry)
 
 
 def _groups(corpus: Corpus, minhash: MinHash, block_documents: int) -> DataFrame:
@@ -68,15 +69,17 @@ def _groups(corpus: Corpus, minhash: MinHash, block_documents: int) -> DataFrame
     sizes = neighbours.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"))
     split = corpus.stored(sizes.where("n_blocks > 1"))
     members = neighbours.withColumn("component", F.col("doc_id"))
-    links = _links(_tiles_around_pivots(lookup(members, split, "pivot", "left")), nodes, corpus, minhash)
+    tiles = _tiles_around_pivots(lookup(members, split, "pivot", "left"))
+    links = _links(tiles, nodes, corpus.around(neighbours), minhash)
     if not corpus.has_unique_ids:
         links = links.union(lookup(linkable, originals, "digest").select("doc_id", "component"))
     mergers = [connected_components(links, corpus.stored)]
 
     apart = corpus.stored(_still_apart(_merged(lookup(members, split, "pivot"), mergers[0])))
     if not apart.isEmpty():
-        tiles = _tiles_across_blocks(corpus.stored(_without_loners(apart, corpus, minhash)), block_weight)
-        mergers.append(connected_components(_links(tiles, nodes, corpus, minhash), corpus.stored))
+        crowds = corpus.around(apart)
+        tiles = _tiles_across_blocks(corpus.stored(_without_loners(apart, crowds, minhash)), block_weight)
+        mergers.append(connected_components(_links(tiles, nodes, crowds, minhash), corpus.stored))
     release(neighbours, split, apart)
 
     placed = lookup(signed, originals, "digest", "left", where=F.isnotnull("doc_id"))
