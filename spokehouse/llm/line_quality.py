@@ -4,7 +4,7 @@ Everything here is a DataFrame expression. Only hashes of lines are shuffled to
 before its shuffle, so neither a host nor a line that a third of the documents have weighs on one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ from spokehouse.sources.scratch import release
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT = ("base_failed", "kept", "n_frequent_lines", "n_words_left")
 
+# Enough for any place in an array.
+_PLACE_BITS = 31
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -62,13 +65,16 @@ def judge_quality(
     rows = rows.withColumn("document", F.xxhash64("host_key", "text"))
     rows = sparse_lookup(rows, _removals(rows, limits), "document", "left")
 
-    measured = rows.select("*", F.inline(F.array(_measures(F.coalesce("text", F.lit(""))))))
+    text = F.coalesce("text", F.lit(""))
+    measured = rows.select("*", F.inline(F.array(let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_measures))))
     n_words, left = F.col("n_words"), F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     fails = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     is_depleted = (left < limits.min_words) | (100 * left < limits.min_left_percent * n_words)
     judged = measured.withColumns(
         {
             "text": F.when(F.isnull("removed_lines"), F.col("text")).otherwise(_without_lines(F.col("removed_lines"))),
+            "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint"),
+            "n_dup_lines": _duplicate_lines(text).cast("bigint"),
             "base_failed": fails,
             "kept": ~fails & ~is_depleted,
             "n_frequent_lines": F.coalesce(F.array_size("removed_lines"), F.lit(0)).cast("bigint"),
@@ -117,37 +123,51 @@ def _without_lines(places: Column) -> Column:
     return let(F.split("text", "\n"), remaining)
 
 
-def _measures(text: Column) -> Column:
+def _duplicate_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
+    return let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
 
-    def of_words(words: Column) -> Column:
-        measures = (
-            F.size(words),
-            F.length(F.array_join(words, "")),
-            F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
-            let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
-            F.when(F.size(words) > 3, _words_in_repeated_windows(words)).otherwise(0),
-        )
-        return F.struct(*(measure.cast("bigint").alias(name) for name, measure in zip(MEASURES, measures)))
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
+def _word_measures(words: Column) -> Column:
+    n_repeat_words = F.when(F.size(words) > 3, _words_in_repeated_windows(words)).otherwise(0)
+    return record(
+        n_words=F.size(words).cast("bigint"),
+        word_chars=F.length(F.array_join(words, "")).cast("bigint"),
+        n_repeat_words=n_repeat_words.cast("bigint"),
+    )
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows with their places puts equal ones side by side, without a shuffle and in n log n."""
-    n_windows = F.size(words) - 2
-    shifted = (F.slice(words, shift, n_windows).alias(f"word_{shift}") for shift in (1, 2, 3))
-    windows = F.arrays_zip(*shifted, F.sequence(F.lit(1), n_windows).alias("place"))
+    """Sorting the windows with their places puts equal ones side by side, without a shuffle and in n log n.
+
+    All windows are sorted as integers, with a hash above the place. Only those that share a hash are sorted again by
+    their words, so the count is exact.
+    """
+
+    def window_at(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
+
+    def hashed(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(place)), _PLACE_BITS).bitwiseOR(place)
+
+    def spelled(key: Column) -> Column:
+        place = key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return record(window=F.concat_ws(" ", *window_at(place)), place=place)
+
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _with_a_twin(keys, lambda key: F.shiftright(key, _PLACE_BITS))
+    repeats = _with_a_twin(F.transform(suspects, spelled), lambda suspect: suspect["window"])
+    covered = F.transform(repeats, lambda repeat: F.array(*(repeat["place"] + shift for shift in range(3))))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def covered(ordered: Column) -> Column:
-        def equals_previous(at: Column) -> Column:
-            same = [ordered[at][f"word_{shift}"] == ordered[at - 1][f"word_{shift}"] for shift in (3, 2, 1)]
-            return same[0] & same[1] & same[2]
+def _with_a_twin(items: Column, lead: Callable[[Column], Column]) -> Column:
+    """The items, once each, that agree with another in their `lead`, the part by which they sort first."""
 
-        def words_of_both(at: Column) -> Column:
-            return F.array(*(ordered[at - back]["place"] + shift for back in (0, 1) for shift in (0, 1, 2)))
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return lead(item).isin(lead(F.get(ordered, at - 1)), lead(F.get(ordered, at + 1)))
 
-        repeats = F.filter(F.sequence(F.lit(1), n_windows - 1), equals_previous)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(items), among)

@@ -54,6 +54,13 @@ def test_odd_rows_match_brute_force(spark):
     assert_same(judge_quality(table(spark, rows, COLUMNS)), brute_force(rows))
 
 
+def test_windows_that_share_only_a_hash_are_no_repeats(spark):
+    # About nine pairs among this many different windows agree in the hash by which they are first sorted.
+    text = " ".join(f"w{number}" for number in (*range(400_000), 7, 8, 9))
+    judged = judge_quality(table(spark, [(1, text, "a")], COLUMNS))
+    assert_same(judged.select("n_words", "n_repeat_words"), [(400_003, 6)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(table(spark, [], COLUMNS)).collect() == []
 
