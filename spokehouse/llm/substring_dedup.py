@@ -3,7 +3,7 @@
 A window of words can only be shared between documents if both its halves are. The first level therefore names all
 short windows and keeps those that two documents share. Each further level names only the windows of twice that
 length whose halves both survived, from the names of the halves, until none survives. The text is read for the first
-level and for the final cut; in between, only names travel.
+level and for the final cut; in between, only names travel. Texts that share no passage go round the last join.
 
 See Karp, Miller and Rosenberg, "Rapid identification of repeated patterns in strings, trees and arrays" (1972).
 """
@@ -31,6 +31,7 @@ from spokehouse.llm.columns import widen
 from spokehouse.llm.corpus import Corpus
 from spokehouse.llm.hashing import Words, combine, mix, window_hashes
 from spokehouse.llm.packing import PACKED_SCHEMA, pack, unpack
+from spokehouse.llm.sieve import sift
 from spokehouse.llm.tasks import Columns, checkpointed, map_chunks, map_groups, replace_columns
 from spokehouse.operators.frames import sum_or_zero, union_all
 from spokehouse.sources.scratch import release
@@ -73,7 +74,8 @@ def remove_repeated_passages(
     findings = checkpointed(_findings(levels, corpus.key, min_words))
     release(*levels.values())
 
-    judged = corpus.rows.join(findings, corpus.key, "left").fillna({"longest_repeat": 0})
+    sharing, others = sift(corpus.rows, findings, "doc_id")
+    judged = union_all([sharing.join(findings, corpus.key, "left"), others]).fillna({"longest_repeat": 0})
     cut = replace_columns(judged, ["text", "runs"], partial(_cut, min_words), _CUT_SCHEMA)
     return widen(cut, ["doc_id", "text", "n_words", "n_removed", "removed_words", "longest_repeat"], carry)
 
