@@ -12,9 +12,16 @@ from spokehouse.operators.dedup import last_loaded
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.dimensions import assess_dimension
-from spokehouse.plans.validation.layer import load_validated, validate_dimensions
-from spokehouse.plans.validation.rentals import FOREIGN_KEYS, key_defects, trip_defects, typed, with_key_checks
-from spokehouse.sources.raw import read_raw_layer
+from spokehouse.plans.validation.layer import stored_verdicts, validate_dimensions
+from spokehouse.plans.validation.rentals import (
+    FOREIGN_KEYS,
+    key_defects,
+    trip_defects,
+    typed,
+    validate_rentals,
+    with_key_checks,
+)
+from spokehouse.sources.raw import read_raw, read_raw_layer
 from spokehouse.sources.scratch import work_folder
 from spokehouse.sources.table import Table, store
 
@@ -105,8 +112,10 @@ def dq_exception_log(
 
 
 def dq_report(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:
-    """Count the records of each validated table by quality status and reason."""
-    return quality_summary(load_validated(spark, data_dir, run_time))
+    """Count the records of each validated table by quality status and reason. Each table is validated once."""
+    verdicts = stored_verdicts(spark, data_dir, run_time)
+    rentals = validate_rentals(read_raw(spark, data_dir, RENTALS), verdicts, run_time)
+    return quality_summary(Layer.build({**verdicts, RENTALS: rentals}.get))
 
 
 def file_lineage_report(spark: SparkSession, data_dir: str, run_time: datetime = YEAR_END_RUN) -> DataFrame:

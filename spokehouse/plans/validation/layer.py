@@ -87,10 +87,11 @@ def load_dimension(spark: SparkSession, raw_dir: str, entity: Entity, run_time:
 
 
 def stored_verdicts(spark: SparkSession, raw_dir: str, run_time: datetime) -> Dimensions:
-    """The id and dq_status of each station, bike and rider, validated once for a job that checks keys many times."""
+    """The id, dq_status and dq_reason of each station, bike and rider, for a job that reads them more than once."""
 
     def verdicts(entity: Entity) -> DataFrame:
-        return materialize(load_dimension(spark, raw_dir, entity, run_time).select(entity.key, "dq_status"))
+        validated = load_dimension(spark, raw_dir, entity, run_time)
+        return materialize(validated.select(entity.key, "dq_status", "dq_reason"))
 
     return dict(zip(DIMENSIONS, concurrently(spark, (partial(verdicts, entity) for entity in DIMENSIONS))))
 

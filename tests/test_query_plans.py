@@ -21,6 +21,7 @@ from spokehouse.plans.kpis.trends import kpi_engagement_trend
 from spokehouse.plans.operations.fleet import fleet_maintenance_list
 from spokehouse.plans.periods import MID_YEAR_RUN
 from spokehouse.plans.quality.checks import bike_overlapping_rentals
+from spokehouse.plans.quality.exceptions import dq_report
 from spokehouse.plans.validation.layer import load_validated, validate_dimensions
 from spokehouse.session import setting
 from spokehouse.sources.raw import loaded_before, read_raw, read_raw_layer
@@ -139,3 +140,8 @@ def test_the_maintenance_list_does_not_return_to_the_raw_bike_reports(spark, sam
 def test_the_risk_score_scans_its_rentals_three_times_after_the_battery_check(spark, tmp_path, plan_of):
     plan = plan_of(high_risk_riders(spark, data_folder(tmp_path)), "formatted")
     assert len(re.findall(r"ReadSchema: .*(?:duration_sec|device_info)", plan)) == 3
+
+
+def test_the_quality_report_counts_and_joins_the_same_stored_verdicts(spark, sample_dir):
+    files = " ".join(dq_report(spark, sample_dir).inputFiles())
+    assert set(re.findall(r"/(raw_\w+)\.parquet", files)) == {"raw_rentals"}
