@@ -1,15 +1,15 @@
 """Finding benchmark items inside documents, word for word or lightly edited.
 
-Items are sorted into size classes about a seventh apart. A window of each size slides over every document, and its
-SimHash is looked up among those of the items. Each hit is then verified exactly, on the weighted shingles of the item
-and of as many words of the document. The documents are read where they lie: only a block of the benchmark, of bounded
-size, goes to them.
+The shingles of every document are looked up among those of the items. A window can be no more similar to an item than
+the share of the item's weight that it holds, so only the stretches that hold enough of an item can have a leak. There,
+every window is compared with the item exactly. The documents are read where they lie: only a block of the benchmark, of
+bounded size, goes to them.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -19,10 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import differs_from_previous, flat_bytes, offsets_of, ranges
+from spokehouse.llm.arrays import differs_from_previous, flat_bytes, offsets_of, ranges, row_of, run_offsets
 from spokehouse.llm.columns import narrow, widen
 from spokehouse.llm.hashing import Words, combine, mix, window_hashes
-from spokehouse.llm.simhash import HammingIndex, SlidingSimHash
 from spokehouse.llm.tasks import Columns, checkpointed, map_chunks
 from spokehouse.operators.frames import sum_or_zero, union_all
 from spokehouse.sources.scratch import release
@@ -30,26 +29,22 @@ from spokehouse.sources.scratch import release
 # The benchmark text that is indexed and broadcast at once. A larger benchmark takes one pass per block.
 BLOCK_BYTES = 2**21
 
-# Words of up to this many bytes are mostly function words, which say little about a passage and get half a vote.
-SHORT_WORD_BYTES = 3
+# A table with this many slots for each shingle of the items turns most other shingles away without a search.
+_SLOTS_PER_SHINGLE = 16
 
-# Windows advance by this many words. An item is indexed at as many consecutive shifts, so one of them always lines up.
-STRIDE = 3
-
-_WINDOWS_AT_ONCE = 2**13
-_CANDIDATES_AT_ONCE = 2**11
+_HITS_AT_ONCE = 2**17
+_WINDOWS_AT_ONCE = 2**16
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _LEAK_SCHEMA = "row_key bigint, item_id bigint, start bigint, end bigint, similarity double"
 
 
 @dataclass(frozen=True)
 class LeakCriteria:
-    """A window is a candidate within `radius` of 64 bits, and a leak from a weighted Jaccard of `min_similarity`.
+    """A window is a leak from a weighted Jaccard of `min_similarity`, above 0, between its shingles and an item's.
 
     A shingle weighs as much as its words have bytes. Items under `min_item_words` would match ordinary phrases.
     """
 
-    radius: int = 7
     min_similarity: float = 0.5
     shingle_words: int = 3
     min_item_words: int = 5
@@ -64,9 +59,10 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Search each row of `docs` (doc_id, text) for the items of `benchmark` (item_id, text).
 
-    Case, punctuation and white space are ignored. An unchanged item is always found, and an edited one if a window's
-    fingerprint stays within the radius. Each row gives doc_id, contaminated and leaks. These list each item found, by
-    id, with the start and end in bytes and the similarity of its best match; of equally good ones, the first.
+    Case, punctuation and white space are ignored. An item is found if any window is similar enough: a window has as
+    many words as the item, or fewer where it reaches over an end of the text. Each row gives doc_id, contaminated and
+    leaks. These list each item found, by id, with the start and end in bytes and the similarity of its best match; of
+    equally good ones, the first.
 
     Every row is judged by its own text, of whatever length, so ids may be null or repeated. Null and empty texts hold
     no leak, and such items match nothing. Items with one id, null included, are reported as one. Empty tables give no
@@ -105,22 +101,17 @@ def _scan(index: Broadcast, chunk: pa.RecordBatch) -> Columns:
     return {"row_key": chunk["row_key"].take(rows), **leaks}
 
 
-def size_class(n_words: int) -> int:
-    """The size of the windows that stand for an item: the greatest of 1, 2, ... 14, 16, 18, 20, 22, 25 ... to fit."""
-    size = 1
-    while (larger := size + max(size // 7, 1)) <= n_words - STRIDE + 1:
-        size = larger
-    return size
+def _batches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of places whose sizes add up to less than `limit`, not counting the last of them."""
+    return pairwise(run_offsets(offsets_of(sizes)[:-1] // limit))
 
 
 @dataclass(frozen=True)
 class _Features:
-    """What is compared of some texts: words with their votes, and the shingle that starts at each with its weight."""
+    """What is compared of some texts: their words, and the shingle that starts at each with its weight."""
 
     words: Words
     byte_offsets: np.ndarray
-    hashes: np.ndarray
-    votes: np.ndarray
     shingles: np.ndarray
     weights: np.ndarray
 
@@ -132,14 +123,9 @@ class _Features:
         # A few letters change their length with their case. Positions must then come from the text as written.
         if len(data) != len(folded) or ((data >= 0x80) != (folded >= 0x80)).any():
             words = Words.of(data, offsets, _in_word(data))
-        hashes, lengths = folded_words.hashes(), folded_words.lengths
-        bytes_before = offsets_of(lengths)
+        bytes_before = offsets_of(folded_words.lengths)
         weights = bytes_before[shingle_words:] - bytes_before[:-shingle_words]
-        votes = np.where(lengths > SHORT_WORD_BYTES, 2, 1)
-        return cls(words, offsets, hashes, votes, window_hashes(hashes, shingle_words), weights)
-
-    def simhash(self, first: int, end: int, longest_window: int) -> SlidingSimHash:
-        return SlidingSimHash(self.hashes[first:end], self.votes[first:end], 2 * longest_window)
+        return cls(words, offsets, window_hashes(folded_words.hashes(), shingle_words), weights)
 
     def shingle_sets(self, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct shingles of each range: the number of the range, the shingle and its weight."""
@@ -160,34 +146,32 @@ def _paired(numbers: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return combine(mix(numbers.astype(np.uint64)), shingles)
 
 
+def _is_among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 class _ItemIndex:
-    """A block of benchmark items: fingerprints of their first and last windows, and their shingles."""
+    """A block of benchmark items: the shingles of each, and the items that have each shingle."""
 
     def __init__(self, items: pa.Table, criteria: LeakCriteria):
         features = _Features.of(items["text"], criteria.shingle_words)
-        usable = np.flatnonzero(features.words.counts >= max(criteria.min_item_words, criteria.shingle_words, STRIDE))
+        usable = np.flatnonzero(features.words.counts >= max(criteria.min_item_words, criteria.shingle_words))
         firsts, self._lengths = features.words.offsets[usable], features.words.counts[usable]
+        self._n_shingles = self._lengths - criteria.shingle_words + 1
         self._criteria = criteria
         self._ids = items["item_id"].combine_chunks().take(usable).dictionary_encode(null_encoding="encode")
 
-        owners, shingles, weights = features.shingle_sets(firsts, self._lengths - criteria.shingle_words + 1)
-        self._shingles, self._weights = np.sort(_paired(owners, shingles)), np.bincount(owners, weights)
-
-        windows = {}
-        for item, (first, length) in enumerate(zip(firsts, self._lengths)):
-            size = size_class(length)
-            leads = np.union1d(np.arange(STRIDE), length - size - np.arange(STRIDE))
-            fingerprints = features.simhash(first, first + length, size).fingerprints(leads, size)
-            windows.setdefault(size, []).extend(zip(fingerprints, repeat(item), leads))
-        self._classes = {}
-        for size, entries in windows.items():
-            fingerprints, owners, leads = map(np.array, zip(*entries))
-            self._classes[size] = HammingIndex(fingerprints, criteria.radius), owners, leads
+        owners, shingles, weights = features.shingle_sets(firsts, self._n_shingles)
+        self._pairs, self._weights = np.sort(_paired(owners, shingles)), np.bincount(owners, weights)
+        order = np.argsort(shingles)
+        self._shingles, self._owners = shingles[order], owners[order]
+        self._is_filled = np.zeros(2 ** (_SLOTS_PER_SHINGLE * len(shingles)).bit_length(), bool)
+        self._is_filled[self._slots(shingles)] = True
 
     def leaks_in(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
         """The best match of each item id in each text, and the numbers of these texts."""
         features = _Features.of(texts, self._criteria.shingle_words)
-        verified = [self._verify(features, *candidates) for candidates in self._candidates(features)]
+        verified = [self._verify(features, *stretches) for stretches in self._stretches(features)]
         nothing = [np.empty(0, np.int64)] * 5
         rows, items, firsts, ends, similarity = map(np.concatenate, zip(nothing, *verified))
         ids = self._ids.indices.to_numpy()[items]
@@ -201,35 +185,79 @@ class _ItemIndex:
             "similarity": similarity[best].astype(float),
         }
 
-    def _candidates(self, features: _Features) -> Iterator[np.ndarray]:
-        """Batches of text, item, and the word at which the item would start."""
-        offsets, longest = features.words.offsets, max(self._classes, default=0)
-        counts = -(-features.words.counts // STRIDE)
-        all_rows = np.repeat(np.arange(len(counts)), counts)
-        all_starts = offsets[all_rows] + STRIDE * ranges(0, counts)
-        for done in range(0, len(all_rows) if longest else 0, _WINDOWS_AT_ONCE):
-            rows, starts = (column[done : done + _WINDOWS_AT_ONCE] for column in (all_rows, all_starts))
-            simhash = features.simhash(starts[0], starts[-1] + longest, longest)
-            room, found = offsets[rows + 1] - starts, []
-            for size, (index, items, leads) in self._classes.items():
-                fitting = np.flatnonzero(room >= size)
-                hits, entries = index.search(simhash.fingerprints(starts[fitting] - starts[0], size))
-                found.append([rows[fitting[hits]], items[entries], starts[fitting[hits]] - leads[entries]])
-            found = np.hstack(found)
-            found = found[:, np.lexsort(found)]
-            found = found[:, differs_from_previous(*found)]
-            for start in range(0, found.shape[1], _CANDIDATES_AT_ONCE):
-                yield found[:, start : start + _CANDIDATES_AT_ONCE]
-
-    def _verify(self, features: _Features, rows: np.ndarray, items: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
-        """Text, item, first word, end and similarity of the candidates that are similar enough."""
-        offsets = features.words.offsets
+    def _slots(self, shingles: np.ndarray) -> np.ndarray:
+        return shingles.view(np.int64) & (len(self._is_filled) - 1)
+
+    def _hits(self, features: _Features) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of item and a place that has one of its shingles, sorted by both. No item is in two batches."""
+        places = np.flatnonzero(self._is_filled.take(self._slots(features.shingles)))
+        places = places[np.argsort(features.shingles[places])]
+        runs = run_offsets(features.shingles[places])
+        shingles = features.shingles[places[runs[:-1]]]
+        lows, highs = (np.searchsorted(self._shingles, shingles, side) for side in ("left", "right"))
+        items = self._owners[ranges(lows, highs - lows)]
+        order = np.argsort(items)
+        shared = np.repeat(np.arange(len(shingles)), highs - lows)[order]
+        items, starts, counts = items[order], runs[shared], np.diff(runs)[shared]
+        borders = run_offsets(items)
+        for first, end in _batches(np.diff(offsets_of(counts)[borders]), _HITS_AT_ONCE):
+            batch = slice(borders[first], borders[end])
+            owners, hits = np.repeat(items[batch], counts[batch]), places[ranges(starts[batch], counts[batch])]
+            yield owners, hits[np.lexsort([hits, owners])]
+
+    def _stretches(self, features: _Features) -> Iterator[np.ndarray]:
+        """Batches of text, item, and the first and the number of the consecutive words at which a leak might start.
+
+        A stretch ends only where the next hit is too far off to share a window, so it has all hits of its windows.
+        """
+        for items, places in self._hits(features):
+            rows = row_of(places, features.words.offsets)
+            is_first = differs_from_previous(items, rows)
+            is_first[1:] |= np.diff(places) >= self._n_shingles[items[1:]]
+            held = np.add.reduceat(features.weights[places], np.flatnonzero(is_first))
+            rows, items = rows[is_first], items[is_first]
+            starts = places[is_first] - self._n_shingles[items] + 1
+            found = np.stack([rows, items, starts, places[np.roll(is_first, -1)] - starts + 1])
+            found = found[:, held / self._weights[items] >= self._criteria.min_similarity]
+            for first, end in _batches(found[-1], _WINDOWS_AT_ONCE):
+                yield found[:, first:end]
+
+    def _verify(
+        self, features: _Features, rows: np.ndarray, items: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    ) -> list[np.ndarray]:
+        """Text, item, first word, end and similarity of the best window of each stretch, if it is similar enough."""
+        offsets, borders = features.words.offsets, offsets_of(counts)[:-1]
+        similarities = self._similarities(features, rows, items, starts, counts)
+        best = np.maximum.reduceat(similarities, borders)
+        winners = np.flatnonzero(similarities == np.repeat(best, counts))
+        firsts = starts + winners[np.searchsorted(winners, borders)] - borders
         firsts, ends = np.maximum(firsts, offsets[rows]), np.minimum(firsts + self._lengths[items], offsets[rows + 1])
-        counts = np.maximum(ends - firsts - self._criteria.shingle_words + 1, 0)
-        owners, shingles, weights = features.shingle_sets(firsts, counts)
-        wanted = _paired(items[owners], shingles)
-        in_item = self._shingles.take(np.searchsorted(self._shingles, wanted), mode="clip") == wanted
-        common, extra = (np.bincount(owners, weights * part, len(rows)) for part in (in_item, ~in_item))
-        similarity = common / (self._weights[items] + extra)
-        is_leak = similarity >= self._criteria.min_similarity
-        return [column[is_leak] for column in (rows, items, firsts, ends, similarity)]
+        is_leak = best >= self._criteria.min_similarity
+        return [column[is_leak] for column in (rows, items, firsts, ends, best)]
+
+    def _similarities(
+        self, features: _Features, rows: np.ndarray, items: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """Those of all windows of the stretches, from running totals, so a window costs no more for a long item.
+
+        A shingle adds its weight to the windows that hold it but not its previous occurrence. These are consecutive.
+        """
+        offsets, borders, n_shingles = features.words.offsets, offsets_of(counts), self._n_shingles[items]
+        firsts = np.maximum(starts, offsets[rows])
+        ends = np.minimum(starts + counts + n_shingles - 1, offsets[rows + 1] - self._criteria.shingle_words + 1)
+        sizes = np.maximum(ends - firsts, 0)
+        owners, places = np.repeat(np.arange(len(rows)), sizes), ranges(firsts, sizes)
+        shingles, weights, steps = features.shingles[places], features.weights[places], places - starts[owners]
+
+        enters = steps - n_shingles[owners] + 1
+        order = np.lexsort([shingles, owners])
+        repeats = np.flatnonzero(~differs_from_previous(owners[order], shingles[order]))
+        enters[order[repeats]] = np.maximum(enters[order[repeats]], steps[order[repeats - 1]] + 1)
+        enters, leaves = (borders[owners] + np.clip(step, 0, counts[owners]) for step in (enters, steps + 1))
+
+        def totals(is_counted: np.ndarray) -> np.ndarray:
+            gained, lost = (np.bincount(at, weights * is_counted, borders[-1] + 1) for at in (enters, leaves))
+            return np.cumsum(gained - lost)[:-1]
+
+        in_item = _is_among(self._pairs, _paired(items[owners], shingles))
+        return totals(in_item) / (np.repeat(self._weights[items], counts) + totals(~in_item))

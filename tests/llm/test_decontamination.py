@@ -1,10 +1,12 @@
+import random
 import re
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spokehouse.llm.decontamination import _ItemIndex, find_benchmark_leaks
+from spokehouse.llm.decontamination import LeakCriteria, _ItemIndex, find_benchmark_leaks
 from spokehouse.llm.queries import benchmark_leaks
 from spokehouse.llm.simhash import HammingIndex, SlidingSimHash
 from tests.llm.corpora import edited, odd_rows, prose, sample_rows, table
@@ -16,6 +18,29 @@ def leaks(spark, rows, items, **options):
     return find_benchmark_leaks(table(spark, rows), table(spark, items, ITEM_COLUMNS), **options).collect()
 
 
+def brute_force(rows, items, criteria=LeakCriteria()):
+    """Lay each item over each text at every place. The texts are in lower case, with single spaces."""
+
+    def shingles(words):
+        return set(zip(*(words[shift:] for shift in range(criteria.shingle_words))))
+
+    def weight(shingle_set):
+        return sum(len(word) for shingle in shingle_set for word in shingle)
+
+    def matches(words, item):
+        for place in range(1 - len(item), len(words)):
+            first = max(place, 0)
+            window, start = words[first : place + len(item)], sum(len(word) + 1 for word in words[:first])
+            similarity = weight(shingles(window) & shingles(item)) / weight(shingles(window) | shingles(item))
+            if similarity >= criteria.min_similarity:
+                yield start, start + len(b" ".join(window)), similarity
+
+    for doc_id, text in rows:
+        for item_id, item in items:
+            if found := list(matches(text.encode().split(), item.encode().split())):
+                yield doc_id, item_id, *max(found, key=lambda match: match[-1])
+
+
 @pytest.mark.parametrize("size", [1, 14, 63, 64, 300])
 def test_sliding_fingerprints_are_those_of_each_window(size):
     draw = np.random.default_rng(size)
@@ -53,6 +78,35 @@ def test_light_edits_are_found_and_reordered_words_are_not(spark):
     assert len(found & set(range(40))) >= 38 and found - set(range(40)) == {40}
 
 
+def test_edited_and_shortened_items_match_brute_force(spark):
+    items, texts = [(length, prose(2000 + length, length)) for length in (15, 18, 22, 25, 33, 45, 60)], []
+    for length, item in items:
+        words, cut = item.split(), length // 5
+        variants = [edited(item, seed, n_edits) for seed in range(3) for n_edits in (1, 2, 4)]
+        variants += map(" ".join, (words[cut:], words[:-cut], words[: -2 * cut], words[:cut] + words[cut + 2 :]))
+        variants.append(" ".join([*words[:cut], "inserted", *words[cut:]]))
+        texts += variants + [f"{prose(n, 7 + n)} {variant} {prose(50 + n, 9)}" for n, variant in enumerate(variants)]
+    rows = list(enumerate(texts))
+    expected = sorted(brute_force(rows, items))
+    assert len(rows) / 2 < len(expected) < len(rows)
+    assert sorted((row.doc_id, *leak) for row in leaks(spark, rows, items) for leak in row.leaks) == expected
+
+
+@pytest.mark.parametrize(("min_similarity", "shingle_words"), [(0.2, 4), (0.5, 3), (0.7, 2), (1.0, 1)])
+def test_repetitive_texts_match_brute_force_in_small_batches(monkeypatch, min_similarity, shingle_words):
+    monkeypatch.setattr("spokehouse.llm.decontamination._HITS_AT_ONCE", 500)
+    monkeypatch.setattr("spokehouse.llm.decontamination._WINDOWS_AT_ONCE", 50)
+    draw, criteria = random.Random(1), LeakCriteria(min_similarity=min_similarity, shingle_words=shingle_words)
+    texts, items = (
+        [" ".join(draw.choices(["a", "bb", "cccc"], k=length)) for length in lengths]
+        for lengths in ([*range(40), 1, 0, 150], range(5, 30, 3))
+    )
+    index = _ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), criteria)
+    rows, found = index.leaks_in(pa.array(texts))
+    expected = list(brute_force(enumerate(texts), list(enumerate(items)), criteria))
+    assert expected and list(zip(rows, *pa.table(found).to_pydict().values())) == expected
+
+
 def test_odd_rows_and_items(spark):
     passage = prose(2, 90)
     items = [(1, passage), (1, passage), (None, prose(8, 20)), (2, None), (3, ""), (4, "one"), (5, "la " * 20)]
