@@ -1,5 +1,6 @@
 import re
 from collections import Counter, defaultdict
+from itertools import zip_longest
 
 from spokehouse.llm.line_quality import judge_quality
 from spokehouse.llm.queries import document_quality
@@ -47,6 +48,16 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert all(found[doc_id].kept and not found[doc_id].n_frequent_lines for doc_id in (7, *range(10, 18)))
 
 
+def test_a_line_of_a_large_host_goes_only_above_one_percent_of_its_documents(spark):
+    footers = ["Seven have this"] * 7 + ["Eight have this"] * 8
+    texts = [f"{prose(n, 60)}\n{footer}" for n, footer in zip_longest(range(700), footers, fillvalue="")]
+    rows = [(n, text, "large") for n, text in enumerate(texts)]
+    rows += [(1000 + n, text, "small") for n, text in enumerate(texts[:20])]
+    judged = judge_quality(table(spark, rows, COLUMNS))
+    assert {row.doc_id for row in judged.collect() if row.n_frequent_lines} == {*range(7, 15), *range(1000, 1015)}
+    assert_same(judged, brute_force(rows))
+
+
 def test_odd_rows_match_brute_force(spark):
     rows = [(doc_id, text, None if place % 2 else "a") for place, (doc_id, text) in enumerate(odd_rows())]
     rows += [(100 + n, f"{prose(100 + n, 45 + n)}\n# Share\tthis |\r\n \n \n# Share\tthis |\r", None) for n in range(8)]
