@@ -1,24 +1,12 @@
 """Joining documents to a table that concerns few of them, without shuffling the texts of the others.
 
-A Bloom filter of the table's keys tells which documents cannot have a match, and these go round the join. The filter
-is itself a table, of 64-bit words, so all of this is DataFrame expressions.
-
-See Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters" (2007).
+A Bloom filter of the table's keys tells which documents cannot have a match, and these go round the join.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spokehouse.operators.lookup import lookup
-
-# With four keys to a word, about one in 200 of the other keys passes the filter.
-KEYS_PER_WORD = 4
-BITS_PER_KEY = 4
-
-# The most rows that are ever broadcast. A fuller filter sends more documents through the join, with the same result.
-MAX_WORDS = 2**21
+from spokehouse.operators.sieve import MAX_WORDS, Sieve
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, max_words: int = MAX_WORDS) -> DataFrame:
@@ -31,16 +19,4 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, max_wor
 
 def sift(rows: DataFrame, table: DataFrame, key: str, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
     """The rows whose key `table` may have, and those whose key it certainly lacks. Neither part is shuffled."""
-    n_words, hashed = min(table.count() // KEYS_PER_WORD + 1, max_words), F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6 * BITS_PER_KEY), F.lit(n_words))
-    mask = reduce(Column.bitwiseOR, (_bit(F.shiftright(hashed, 6 * place)) for place in range(BITS_PER_KEY)))
-    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-
-    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    may_match = F.isnotnull(key) & F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(may_match).select(rows.columns), probed.where(~may_match).select(rows.columns)
-
-
-def _bit(number: Column) -> Column:
-    """A word with the one bit that the lowest six bits of `number` name."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    return Sieve(table, key, max_words).split(rows)
