@@ -40,7 +40,7 @@ def test_anomaly_probabilities_rank_well_and_are_calibrated(spark, folder, work_
     assert area >= 0.75
     assert labelled.probability.mean() == pytest.approx(labelled.label.mean(), abs=0.03)
 
-    reported = spark.read.parquet(f"{work_dir}/anomaly_model_quality/*").first()
+    reported = spark.read.parquet(f"{work_dir}/anomaly_model_quality/*/*").first()
     assert (reported.labelled_rows, reported.roc_auc) == (len(labelled), pytest.approx(area, abs=1e-3))
 
 
