@@ -5,10 +5,12 @@ the same bucket travel together. Their bytes are ordered by place within the rec
 compression remove the high bytes of ids and positions.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from spokehouse.llm.arrays import binary_column, flat_bytes, offsets_of, run_offsets
+from spokehouse.llm.arrays import binary_column, flat_bytes, ranges, run_offsets
 from spokehouse.llm.tasks import Columns
 
 PACKED_SCHEMA = "bucket int, records binary"
@@ -20,20 +22,25 @@ def pack(records: np.ndarray, hashes: np.ndarray, n_buckets: int) -> Columns:
     order = np.argsort(buckets, kind="stable")
     buckets, width = buckets[order], records.itemsize
     offsets = run_offsets(buckets)
-    planes = records.take(order).view(np.uint8).reshape(-1, width).T.ravel()
-    data = _transpose_blocks(planes, np.tile(np.diff(offsets), (width, 1)))
+    planes, data = records.view(np.uint8).reshape(-1, width).T, np.empty(records.nbytes, np.uint8)
+    for plane, places in zip(planes, _byte_places(offsets, width)):
+        data[places] = plane.take(order)
     return {"bucket": buckets[offsets[:-1]].astype(np.int32), "records": binary_column(data, offsets * width)}
 
 
 def unpack(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The records of packed rows."""
     data, offsets = flat_bytes(rows["records"])
-    width = dtype.itemsize
-    planes = _transpose_blocks(data, np.tile(np.diff(offsets) // width, (width, 1)).T)
-    return planes.reshape(width, -1).T.flatten().view(dtype)
-
-
-def _transpose_blocks(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """`data` holds a matrix of blocks with the given sizes, row by row. Return them column by column."""
-    blocks = binary_column(data, offsets_of(sizes.ravel()))
-    return flat_bytes(blocks.take(np.arange(sizes.size).reshape(sizes.shape).T.ravel()))[0]
+    width, records = dtype.itemsize, np.empty_like(data)
+    for plane, places in zip(records.reshape(-1, width).T, _byte_places(offsets // width, width)):
+        plane[:] = data.take(places)
+    return records.view(dtype)
+
+
+def _byte_places(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where packed rows have the first byte of each record, then the second, and so on. One array serves for all."""
+    sizes = np.diff(offsets)
+    places, steps = ranges(offsets[:-1] * width, sizes), np.repeat(sizes, sizes)
+    for _ in range(width):
+        yield places
+        places += steps

@@ -32,7 +32,7 @@ from spokehouse.llm.corpus import Corpus
 from spokehouse.llm.hashing import Words, combine, mix, window_hashes
 from spokehouse.llm.packing import PACKED_SCHEMA, pack, unpack
 from spokehouse.llm.sieve import sift
-from spokehouse.llm.tasks import Columns, checkpointed, map_chunks, map_groups, replace_columns
+from spokehouse.llm.tasks import CHUNK_BYTES, Columns, checkpointed, chunks, map_chunks, map_groups, replace_columns
 from spokehouse.operators.frames import sum_or_zero, union_all
 from spokehouse.sources.scratch import release
 
@@ -145,10 +145,16 @@ def _window_type(key: list[str]) -> np.dtype:
 
 
 def _name_all_windows(key: list[str], length: int, n_buckets: int, texts: pa.RecordBatch) -> Columns:
-    words = Words.of(*flat_bytes(texts["text"]))
+    named = (_name_windows(part["text"], length) for part in chunks([texts], "text", CHUNK_BYTES))
+    counts, names = map(np.concatenate, zip(*named))
+    return _send_by_name(texts.select(key), counts, 0, names, n_buckets)
+
+
+def _name_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of windows in each text, and their names."""
+    words = Words.of(*flat_bytes(texts))
     counts = np.maximum(words.counts - length + 1, 0)
-    names = window_hashes(words.hashes(), length)[ranges(words.offsets[:-1], counts)]
-    return _send_by_name(texts.select(key), counts, ranges(0, counts), names, n_buckets)
+    return counts, window_hashes(words.hashes(), length)[ranges(words.offsets[:-1], counts)]
 
 
 def _name_longer_windows(key: list[str], shift: int, n_buckets: int, runs: pa.RecordBatch) -> Columns:
@@ -156,11 +162,11 @@ def _name_longer_windows(key: list[str], shift: int, n_buckets: int, runs: pa.Re
     halves, counts = data.view(np.uint64), runs["n_windows"].to_numpy() - shift
     left = ranges(offsets[:-1] // 8, counts)
     names = mix(combine(halves[left], halves[left + shift]))
-    return _send_by_name(runs.select(key), counts, ranges(runs["start"].to_numpy(), counts), names, n_buckets)
+    return _send_by_name(runs.select(key), counts, runs["start"].to_numpy(), names, n_buckets)
 
 
 def _send_by_name(
-    owners: pa.RecordBatch, counts: np.ndarray, starts: np.ndarray, names: np.ndarray, n_buckets: int
+    owners: pa.RecordBatch, counts: np.ndarray, firsts: np.ndarray | int, names: np.ndarray, n_buckets: int
 ) -> Columns:
     """Address equal windows to the same bucket, except those that this chunk alone shows to have been seen earlier.
 
@@ -168,7 +174,7 @@ def _send_by_name(
     """
     key = owners.schema.names
     windows = np.zeros(len(names), _window_type(key))
-    windows["name"], windows["start"] = names, starts
+    windows["name"], windows["start"] = names, ranges(firsts, counts)
     for field in key:
         windows[field] = np.repeat(owners[field].to_numpy(), counts)
     _compare(windows)
