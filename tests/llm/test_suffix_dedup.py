@@ -82,3 +82,15 @@ def test_the_query_matches_brute_force(spark, sample_dir):
         for doc_id, kept, size, spans in brute_force(sample_rows(sample_dir))
     ]
     assert_same(repeated_bytes(spark, sample_dir), expected)
+
+
+def test_a_shared_passage_is_cut_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    rows, expected = [], []
+    for seed, size in enumerate([300, 399, 400, 401, 900]):
+        passage = " ".join(f"{seed}w{place}" for place in range(60)).ljust(size, "s")
+        for doc_id, (mark, inside) in enumerate([("\n", passage), ("\t", passage), (" ", "")], 3 * seed):
+            text = mark.join([prose(100 + doc_id, 80), inside, prose(200 + doc_id, 80)])
+            rows.append((doc_id, text))
+            expected.append((doc_id, len(text.encode()), len(inside) if size >= 400 else 0))
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same(repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed"), expected)
