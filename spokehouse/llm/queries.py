@@ -75,14 +75,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how many bytes lie in 400-byte strings that occur twice, and a digest of the other bytes."""
-    cut = remove_repeated_bytes(read_documents(spark, data_dir), min_bytes=400)
+    """For each document, how many bytes lie in 400-byte strings that occur twice, and a digest of the other bytes.
+
+    A repeated passage of over 50 words can be shorter than that. `n_passage_bytes` counts those, cut or not.
+    """
+    cut = remove_repeated_bytes(read_documents(spark, data_dir), min_bytes=400, passage_words=51)
+    in_passages = F.aggregate("passages", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed_bytes").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
     )
 
 

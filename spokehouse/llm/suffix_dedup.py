@@ -7,6 +7,8 @@ bytes have the same anchor, and neighbours mostly have too: a *run* of them trav
 Identical runs are counted and then sorted only once. A run that is alone with its anchor, and holds it once, can have
 no equal neighbour in the suffix array and needs no sorting. All other suffixes are sorted by `SuffixSorter`. Where one
 anchor has more runs than a task should take, they are dealt out again by longer anchors.
+
+Repeated passages are found in the same way, with words in the place of bytes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +33,7 @@ from spokehouse.llm.arrays import (
 from spokehouse.llm.columns import widen
 from spokehouse.llm.corpus import Corpus
 from spokehouse.llm.difference_cover import PERIOD, SuffixSorter
-from spokehouse.llm.hashing import eight_bytes_at, mix, window_hashes
+from spokehouse.llm.symbols import ByteSymbols, Symbols, WordSymbols
 from spokehouse.llm.tasks import Columns, checkpointed, map_chunks, map_groups, replace_columns
 from spokehouse.operators.frames import sum_or_zero, union_all
 from spokehouse.operators.lookup import lookup
@@ -46,13 +48,18 @@ GROUPS_PER_ANCHOR = 4
 # Periodic text has one anchor throughout. It is cut into runs of this many suffixes, most of which are identical.
 LONGEST_RUN = 1024
 
-_SCAN_BYTES = 2**16
-_RUN_SCHEMA = "start int, n_suffixes int, anchor bigint, digest bigint, repeats_anchor boolean"
-_CUT_SCHEMA = "kept binary, n_bytes bigint, removed_bytes array<struct<start:bigint,end:bigint>>"
+_SCAN_BYTES = {ByteSymbols: 2**16, WordSymbols: 2**18}
+_PLACE_SCHEMA = "start int, size int"
+_RUN_SCHEMA = f"{_PLACE_SCHEMA}, anchor bigint, digest bigint, repeats_anchor boolean"
+_SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, carry: Sequence[str] = (), group_bytes: int = GROUP_BYTES
+    docs: DataFrame,
+    min_bytes: int = 400,
+    carry: Sequence[str] = (),
+    group_bytes: int = GROUP_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut every byte that lies in a string of `min_bytes` which also starts elsewhere, in any document or its own.
 
@@ -61,7 +68,10 @@ def remove_repeated_bytes(
 
     - kept: the UTF-8 bytes that are left. A cut can fall inside a character, so this is binary;
     - n_bytes: the size of the input;
-    - removed_bytes: the maximal cuts, as start and end.
+    - removed_bytes: the maximal cuts, as start and end;
+    - passages, only with `passage_words`: the maximal spans of input bytes that lie within so many consecutive words
+      which also start elsewhere, whatever white space parts them. They change no cut, but also show the repeats that
+      are too short to be cut or are spaced differently. Finding them takes a second search of the corpus.
 
     A null text counts as empty, and texts of any length are read whole. Rows equal in id and text are one document,
     and get the same result; other rows with one id are documents of their own. A row without an id takes no part and
@@ -69,48 +79,57 @@ def remove_repeated_bytes(
     """
     if min_bytes < 2 * PERIOD:
         raise ValueError(f"min_bytes must be at least {2 * PERIOD}")
+    if passage_words is not None and passage_words * WordSymbols.width < 2 * PERIOD:
+        raise ValueError(f"passage_words must be at least {2 * PERIOD // WordSymbols.width}")
+    searches = {"removed_bytes": (ByteSymbols, min_bytes)}
+    if passage_words is not None:
+        searches["passages"] = (WordSymbols, passage_words)
+
     corpus = Corpus.of(docs, carry)
-    parts = list(_repeated_suffixes(corpus, min_bytes, group_bytes))
-    listed = F.collect_list(F.struct("start", "n_suffixes")).alias("repeats")
-    findings = corpus.stored(union_all(parts).groupBy(*corpus.key).agg(listed))
-    release(*parts)
+    judged = corpus.rows
+    for name, (kind, length) in searches.items():
+        parts = list(_repeated_suffixes(corpus, kind, length, group_bytes))
+        listed = F.collect_list(F.struct("start", "size")).alias(name)
+        judged = judged.join(corpus.stored(union_all(parts).groupBy(*corpus.key).agg(listed)), corpus.key, "left")
+        release(*parts)
 
-    judged = corpus.rows.join(findings, corpus.key, "left")
-    cut = replace_columns(judged, ["text", "repeats"], partial(_cut, min_bytes), _CUT_SCHEMA)
-    return widen(cut, ["doc_id", "kept", "n_bytes", "removed_bytes"], carry)
+    schema = ", ".join(["kept binary", "n_bytes bigint", *(f"{name} {_SPANS}" for name in searches)])
+    cut = replace_columns(judged, ["text", *searches], _cut, schema)
+    return widen(cut, ["doc_id", "kept", "n_bytes", *searches], carry)
 
 
-def _anchor_lengths(min_bytes: int) -> Iterator[int]:
+def _anchor_lengths(length: int) -> Iterator[int]:
     """Ever longer anchors, and so ever shorter runs. The last is the whole string, which only equal suffixes share."""
-    slack = 3 * min_bytes // 4
+    slack = 3 * length // 4
     while slack:
-        yield min_bytes - slack
+        yield length - slack
         slack //= 4
-    yield min_bytes
+    yield length
 
 
-def _repeated_suffixes(corpus: Corpus, min_bytes: int, group_bytes: int) -> Iterator[DataFrame]:
-    """Stored tables of `start` and `n_suffixes`, which together list all suffixes with a repeated beginning."""
-    place = [*corpus.key, "start", "n_suffixes"]
+def _repeated_suffixes(corpus: Corpus, kind: type[Symbols], length: int, group_bytes: int) -> Iterator[DataFrame]:
+    """Stored tables of `start` and `size` in bytes, which together cover all repeated strings of `length` symbols."""
+    place = [*corpus.key, "start", "size"]
     pieces = corpus.texts().withColumn("start", F.lit(0))
-    for anchor_bytes in _anchor_lengths(min_bytes):
-        scan = partial(_find_runs, corpus.key, min_bytes, anchor_bytes)
-        runs = checkpointed(map_chunks(pieces, scan, f"{corpus.key_schema}, {_RUN_SCHEMA}", chunk_bytes=_SCAN_BYTES))
+    for anchor_length in _anchor_lengths(length):
+        scan = partial(_find_runs, corpus.key, kind, length, anchor_length)
+        schema = f"{corpus.key_schema}, {_RUN_SCHEMA}"
+        runs = checkpointed(map_chunks(pieces, scan, schema, chunk_bytes=_SCAN_BYTES[kind]))
         # Any occurrence of a run can stand for the others.
         example = (F.first(name).alias(name) for name in (*place, "repeats_anchor"))
         distinct = corpus.stored(runs.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *example))
         yield corpus.stored(runs.join(distinct.where("copies > 1"), ["anchor", "digest"], "left_semi").select(*place))
 
-        size = F.col("n_suffixes") + (min_bytes - 1)
-        contested = corpus.stored(_contested_runs(distinct.withColumn("size", size)))
+        size = F.col("size")
+        contested = corpus.stored(_contested_runs(distinct))
         release(runs, distinct)
-        is_crowded = (F.col("anchor_size") > GROUPS_PER_ANCHOR * group_bytes) & F.lit(anchor_bytes < min_bytes)
+        is_crowded = (F.col("anchor_size") > GROUPS_PER_ANCHOR * group_bytes) & F.lit(anchor_length < length)
         n_bytes, n_crowded = contested.agg(sum_or_zero(F.when(~is_crowded, size)), F.count_if(is_crowded)).first()
 
         group = F.pmod(F.xxhash64("anchor"), F.lit(corpus.groups_for(n_bytes, group_bytes)))
         dealt = _with_text(contested.where(~is_crowded), corpus).withColumn("group", group).drop("anchor")
-        sort = partial(_sort_group, corpus.key, min_bytes)
-        yield checkpointed(map_groups(dealt, ["group"], sort, f"{corpus.key_schema}, start int, n_suffixes int"))
+        sort = partial(_sort_group, corpus.key, kind, length)
+        yield checkpointed(map_groups(dealt, ["group"], sort, f"{corpus.key_schema}, {_PLACE_SCHEMA}"))
         if not n_crowded:
             return
         pieces = _with_text(contested.where(is_crowded), corpus)
@@ -135,14 +154,15 @@ def _with_text(runs: DataFrame, corpus: Corpus) -> DataFrame:
     return located.select(*corpus.key, "start", "anchor", piece.alias("text"))
 
 
-def _find_runs(key: list[str], min_bytes: int, anchor_bytes: int, pieces: pa.RecordBatch) -> Columns:
-    data, offsets = flat_bytes(pieces["text"])
-    choices = min_bytes - anchor_bytes + 1
-    stretches = window_hashes(mix(eight_bytes_at(data)), anchor_bytes, covered=8)
+def _find_runs(key: list[str], kind: type[Symbols], length: int, anchor_length: int, pieces: pa.RecordBatch) -> Columns:
+    symbols = kind(pieces["text"])
+    data, offsets = symbols.values, symbols.offsets
+    choices = length - anchor_length + 1
+    stretches = symbols.window_hashes(anchor_length)
     anchors = _sliding_minimum(stretches, choices)
 
     # Runs end where the anchor changes, and where too little of the piece is left.
-    limits = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
+    limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     borders = np.unique(np.concatenate([np.flatnonzero(differs_from_previous(anchors)), offsets, limits]))
     is_run = borders[:-1] < limits[row_of(borders[:-1], offsets)]
     starts, ends = borders[:-1][is_run], borders[1:][is_run]
@@ -150,15 +170,13 @@ def _find_runs(key: list[str], min_bytes: int, anchor_bytes: int, pieces: pa.Rec
     starts = np.repeat(starts, cuts) + LONGEST_RUN * ranges(0, cuts)
     ends = np.minimum(np.repeat(ends, cuts), starts + LONGEST_RUN)
 
-    anchors, owners, spans = anchors[starts], row_of(starts, offsets), list(zip(starts.tolist(), ends.tolist()))
-    digests = [xxh3_64_intdigest(data[start : end + min_bytes - 1]) for start, end in spans]
+    anchors, spans = anchors[starts], list(zip(starts.tolist(), ends.tolist()))
+    digests = [xxh3_64_intdigest(data[start : end + length - 1]) for start, end in spans]
     occurrences = [
         np.count_nonzero(stretches[start : end + choices - 1] == anchor) for (start, end), anchor in zip(spans, anchors)
     ]
     return {
-        **{field: pieces[field].take(owners) for field in key},
-        "start": pieces["start"].to_numpy()[owners] + starts - offsets[owners],
-        "n_suffixes": ends - starts,
+        **_places(key, pieces, symbols, starts, ends + length - 1),
         "anchor": anchors.view(np.int64),
         "digest": np.array(digests, np.uint64).view(np.int64),
         "repeats_anchor": np.array(occurrences) > 1,
@@ -173,31 +191,47 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def _sort_group(key: list[str], min_bytes: int, runs: pa.Table) -> Columns:
-    """The suffixes of the runs that agree with a neighbour in the suffix array, as ranges within their documents."""
-    text, offsets = flat_bytes(runs["text"])
-    sorter, is_repeated = SuffixSorter(text), np.zeros(len(text), bool)
-    for order in sorter.sorted_buckets(ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)):
-        places = sorter.agree(order[:-1], order[1:], min_bytes)
-        is_repeated[order[places]] = is_repeated[order[places + 1]] = True
+def _sort_group(key: list[str], kind: type[Symbols], length: int, runs: pa.Table) -> Columns:
+    """Where the suffixes of the runs agree with a neighbour in the suffix array, as spans within their documents."""
+    symbols = kind(runs["text"])
+    offsets, width = symbols.offsets, symbols.width
+    sorter, is_repeated = SuffixSorter(symbols.values.view(np.uint8)), np.zeros(len(symbols.values), bool)
+    for order in sorter.sorted_buckets(width * ranges(offsets[:-1], np.diff(offsets) - length + 1)):
+        places = sorter.agree(order[:-1], order[1:], width * length)
+        is_repeated[order[places] // width] = is_repeated[order[places + 1] // width] = True
     repeated = np.flatnonzero(is_repeated)
     stretches = run_offsets(repeated - np.arange(len(repeated)))
     starts = repeated[stretches[:-1]]
-    owners = row_of(starts, offsets)
+    return _places(key, runs, symbols, starts, starts + np.diff(stretches) + length - 1)
+
+
+def _places(
+    key: list[str], pieces: pa.RecordBatch | pa.Table, symbols: Symbols, starts: np.ndarray, ends: np.ndarray
+) -> Columns:
+    """Spans of the pieces' symbols as their document's key, their first byte in it and their number of bytes."""
+    owners = row_of(starts, symbols.offsets)
+    starts, ends = symbols.in_bytes(starts, ends)
     return {
-        **{field: runs[field].to_numpy()[owners] for field in key},
-        "start": runs["start"].to_numpy()[owners] + starts - offsets[owners],
-        "n_suffixes": np.diff(stretches),
+        **{field: pieces[field].take(owners) for field in key},
+        "start": pieces["start"].to_numpy()[owners] + starts - symbols.byte_offsets[owners],
+        "size": ends - starts,
     }
 
 
-def _cut(min_bytes: int, texts: pa.Array, repeats: pa.ListArray) -> Columns:
+def _cut(texts: pa.Array, repeats: pa.ListArray, passages: pa.ListArray | None = None) -> Columns:
     data, offsets = flat_bytes(texts)
-    flat = repeats.flatten()
-    starts = np.repeat(offsets[:-1], repeats.value_lengths().fill_null(0).to_numpy()) + flat.field("start").to_numpy()
-    starts, ends = merge_spans(starts, starts + flat.field("n_suffixes").to_numpy() + min_bytes - 1, offsets)
-    return {
+    starts, ends = _maximal_spans(repeats, offsets)
+    columns = {
         "kept": without_spans(data, offsets, starts, ends),
         "n_bytes": np.diff(offsets),
         "removed_bytes": span_column(starts, ends, offsets),
     }
+    if passages is not None:
+        columns["passages"] = span_column(*_maximal_spans(passages, offsets), offsets)
+    return columns
+
+
+def _maximal_spans(places: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    flat = places.flatten()
+    starts = np.repeat(offsets[:-1], places.value_lengths().fill_null(0).to_numpy()) + flat.field("start").to_numpy()
+    return merge_spans(starts, starts + flat.field("size").to_numpy(), offsets)

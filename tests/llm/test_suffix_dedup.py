@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from hashlib import sha256
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -34,6 +35,30 @@ def assert_matches_brute_force(result, rows, length=400):
     assert sorted(actual, key=repr) == sorted(brute_force(rows, length), key=repr)
 
 
+def brute_force_passages(rows, length=51):
+    """Each row's maximal spans of bytes within `length` words that also start elsewhere."""
+
+    def windows(data):
+        words = data.split()
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    counts = Counter(window for doc_id, data in set(texts) if doc_id is not None for window in windows(data))
+    for doc_id, data in texts:
+        words, is_covered = list(re.finditer(rb"[^\x20\x09-\x0D]+", data)), bytearray(len(data))
+        for at, window in enumerate(windows(data) if doc_id is not None else []):
+            if counts[window] > 1:
+                start, end = words[at].start(), words[at + length - 1].end()
+                is_covered[start:end] = b"\1" * (end - start)
+        yield [found.span() for found in re.finditer(b"\1+", is_covered)]
+
+
+def assert_passages_match_brute_force(result, rows, length=51):
+    actual = [(row.doc_id, list(map(tuple, row.passages))) for row in result.collect()]
+    expected = [(doc_id, spans) for (doc_id, _), spans in zip(rows, brute_force_passages(rows, length))]
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
+
+
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -77,9 +102,11 @@ def test_strings_must_span_two_periods(spark):
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
+    rows = sample_rows(sample_dir)
+    in_passages = [sum(end - start for start, end in spans) for spans in brute_force_passages(rows)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, kept, size, spans in brute_force(sample_rows(sample_dir))
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), n_passage_bytes)
+        for (doc_id, kept, size, spans), n_passage_bytes in zip(brute_force(rows), in_passages)
     ]
     assert_same(repeated_bytes(spark, sample_dir), expected)
 
@@ -94,3 +121,39 @@ def test_a_shared_passage_is_cut_by_its_bytes_and_not_by_its_words(spark, tmp_pa
             expected.append((doc_id, len(text.encode()), len(inside) if size >= 400 else 0))
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same(repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed"), expected)
+
+
+def test_a_passage_of_over_fifty_words_is_reported_even_where_nothing_is_cut(spark, tmp_path):
+    fifty, shortest, long = " ".join(f"w{place}" for place in range(50)), " ".join(ascii_letters[:51]), prose(1, 120)
+    pairs = [(fifty, fifty), (shortest, shortest), (long, long.replace(" ", "\r\n")), ("", "")]
+    rows, expected = [], []
+    for doc_id, passage in enumerate(passage for pair in pairs for passage in pair):
+        rows.append((doc_id, f"{prose(100 + doc_id, 80)} {passage} {prose(200 + doc_id, 80)}"))
+        expected.append((doc_id, 0, 0 if passage == fifty else len(passage.encode())))
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same(repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes"), expected)
+
+
+def test_passages_of_odd_rows_match_brute_force_and_change_no_cut(spark):
+    words = prose(30, 60).split()
+    across_documents = [(30, " ".join(words)), (31, " ".join(words[:30]) + " "), (32, " ".join(words[30:]))]
+    rows = odd_rows() + across_documents + [(33, "q " * 51), (34, "r " * 52)]
+    result = remove_repeated_bytes(table(spark, rows), passage_words=51)
+    assert_passages_match_brute_force(result, rows)
+    assert_matches_brute_force(result.drop("passages"), rows)
+
+
+def test_words_that_crowd_their_anchor_are_dealt_out_again(spark):
+    rows = [(n, f"{prose(100 + n, 20)} {prose(1, 10 + n % 9)} {prose(200 + n % 40, 20)}") for n in range(80)]
+    result = remove_repeated_bytes(table(spark, rows), 1000, group_bytes=375, passage_words=16)
+    assert_passages_match_brute_force(result, rows, 16)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_a_table_without_words_has_no_passages(spark, rows):
+    assert_passages_match_brute_force(remove_repeated_bytes(table(spark, rows), passage_words=51), rows)
+
+
+def test_passages_must_span_two_periods(spark):
+    with pytest.raises(ValueError):
+        remove_repeated_bytes(table(spark, []), passage_words=7)
