@@ -17,6 +17,8 @@ from spokehouse.plans.validation.dimensions import validate_dimension
 from spokehouse.plans.validation.rentals import (
     Dimensions,
     affected_rentals,
+    doubtful_ids,
+    doubtful_ids_since,
     latest_rentals,
     validate_rentals,
     validate_stored_rentals,
@@ -56,8 +58,12 @@ def refresh(
 
     For an entity in `added`, as `RawPositions` gives it, only the ids of these new raw rows are validated again, each
     from all its raw rows, and the rentals whose rider, bike or station has another verdict. The table is the same.
+
+    Without a `label`, the rentals build on the `unlabelled_layer`, if there is one. No revised ids are then listed for
+    their change feed, which saves a pass over the raw rows; instead, all rentals with several versions are ranked anew.
     """
     added = added or {}
+    earlier = tables.unlabelled_layer() if RENTALS in added and not label else None
 
     def is_due(entity: Entity) -> bool:
         return not (label and tables.table(entity).version(label))
@@ -76,14 +82,22 @@ def refresh(
         else:
             tables.replace(entity, validated(raw[entity]), label)
 
+    def replace_rentals(dimensions: Dimensions, doubts: DataFrame, known: DataFrame | None = None) -> None:
+        tables.doubts().replace(doubts)
+        rows = validate_stored_rentals(raw.rentals, dimensions, run_time, tables.doubts().read(), known)
+        tables.replace(RENTALS, rows, label)
+
     def renew_rentals(dimensions: Dimensions) -> None:
-        if RENTALS in added:
+        if RENTALS in added and label:
             previous = tables.label_before(label)
             before = {entity: tables.table(entity).written_by(previous) for entity in DIMENSIONS}
             ids = added[RENTALS].select(RENTALS.key).unionByName(affected_rentals(raw.rentals, before, dimensions))
             revise(RENTALS, ids, partial(validate_rentals, dimensions=dimensions, run_time=run_time))
+        elif earlier:
+            doubts = doubtful_ids_since(tables.doubts().read(), added[RENTALS], dict(earlier.items()), dimensions)
+            replace_rentals(dimensions, doubts, earlier.rentals)
         else:
-            tables.replace(RENTALS, validate_stored_rentals(raw.rentals, dimensions, run_time), label)
+            replace_rentals(dimensions, doubtful_ids(raw.rentals, dimensions))
 
     with scratch_space(tables.spark):
         concurrently(tables.spark, (partial(renew_dimension, entity) for entity in filter(is_due, DIMENSIONS)))

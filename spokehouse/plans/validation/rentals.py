@@ -62,6 +62,9 @@ FOREIGN_KEYS = (
     ForeignKey("station", "start_station_id", STATIONS),
 )
 
+# Tells a rental's own id apart from the references that it is listed with.
+_OWN_ID_MARK = "id:"
+
 
 def typed(raw: DataFrame) -> DataFrame:
     """Raw rentals with their times and amounts read, and their speed added."""
@@ -159,35 +162,68 @@ def validate_rentals(raw: DataFrame, dimensions: Dimensions, run_time: datetime)
     return _published(keep_resolved(latest, dimensions), run_time)
 
 
-def validate_stored_rentals(raw: DataFrame, dimensions: Dimensions, run_time: datetime) -> DataFrame:
+def validate_stored_rentals(
+    raw: DataFrame, dimensions: Dimensions, run_time: datetime, doubts: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """The rows of `validate_rentals` for tables that can be read twice, with few of them shuffled.
 
-    A first pass over the ids alone finds those that repeat or name no VALID record. A row that has none of them is
-    its rental's only version and passes every key check, so it is typed and judged where it is read.
+    `doubts` are the stored `doubtful_ids`. A row that has none of them is its rental's only version and passes every
+    key check, so it is typed and judged where it is read. With the `earlier` validated rentals, `doubts` are the
+    `doubtful_ids_since` then. A row that has none of those fares as it did, so it is taken from there.
+    """
+    sieve, ids = Sieve(doubts, "id"), (_own_id(), *(key.reference for key in FOREIGN_KEYS))
+    doubtful, settled = sieve.split(raw, *ids, nulls_pass=True)
+    if earlier is None:
+        judged = judge_trips(typed(settled))
+    else:
+        _, judged = sieve.split(earlier, *ids, nulls_pass=True)
+    return validate_rentals(doubtful, dimensions, run_time).unionByName(_published(judged, run_time))
+
+
+def doubtful_ids(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rental ids that repeat and the references that name no VALID record, from one pass over the ids alone.
+
+    Any other id has exactly one record: a raw row if it is a rental's own, or else a VALID rider, bike or station.
+    """
+    named = _references(raw, _own_id()).select("id", _is_own_id().alias("is_record"))
+    ids = named.unionByName(_valid_references(dimensions)).groupBy("id").agg(F.count_if("is_record").alias("records"))
+    return ids.where("records != 1").select("id")
+
+
+def doubtful_ids_since(doubts: DataFrame, added: DataFrame, before: Dimensions, now: Dimensions) -> DataFrame:
+    """The ids of the `added` raw rentals, and the references that are VALID either `before` or `now` only.
+
+    The rental ids among the former `doubts` stay, since the versions of a rental can only be judged together.
     """
-    repeated = raw.groupBy(RENTALS.key).count().where("count > 1").select(F.col(RENTALS.key).alias("id"))
-    named = _references(raw).select("id").unionByName(_valid_references(dimensions), allowMissingColumns=True)
-    unresolved = named.groupBy("id").agg(F.count("is_valid").alias("found")).where("found = 0").select("id")
-    sieve = Sieve(materialize(repeated.unionByName(unresolved)), "id")
-    doubtful, settled = sieve.split(raw, F.col(RENTALS.key), *(key.reference for key in FOREIGN_KEYS), nulls_pass=True)
-    judged = _published(judge_trips(typed(settled)), run_time)
-    return validate_rentals(doubtful, dimensions, run_time).unionByName(judged)
+    return union_all([doubts.where(_is_own_id()), added.select(_own_id().alias("id")), _turned_references(before, now)])
 
 
 def affected_rentals(raw: DataFrame, before: Dimensions, now: Dimensions) -> DataFrame:
     """The id of each raw rental that names a rider, bike or station which is VALID either `before` or `now` only."""
-    valid = _valid_references(before).unionByName(_valid_references(now))
-    turned = materialize(valid.groupBy("id").count().where("count = 1").select("id"))
-    return Sieve(turned, "id").matches(_references(raw)).select(RENTALS.key)
+    return Sieve(materialize(_turned_references(before, now)), "id").matches(_references(raw)).select(RENTALS.key)
+
+
+def _own_id() -> Column:
+    return F.concat(F.lit(_OWN_ID_MARK), RENTALS.key)
+
 
+def _is_own_id() -> Column:
+    return F.col("id").startswith(_OWN_ID_MARK)
 
-def _references(rentals: DataFrame) -> DataFrame:
-    return rentals.select(RENTALS.key, F.explode(F.array(*(key.reference for key in FOREIGN_KEYS))).alias("id"))
+
+def _references(rentals: DataFrame, *others: Column) -> DataFrame:
+    ids = F.array(*others, *(key.reference for key in FOREIGN_KEYS))
+    return rentals.select(RENTALS.key, F.explode(ids).alias("id"))
 
 
 def _valid_references(dimensions: Dimensions) -> DataFrame:
     ids = union_all(key.valid_ids(dimensions).select(key.reference.alias("id")) for key in FOREIGN_KEYS)
-    return ids.withColumn("is_valid", F.lit(True))
+    return ids.withColumn("is_record", F.lit(True))
+
+
+def _turned_references(before: Dimensions, now: Dimensions) -> DataFrame:
+    valid = _valid_references(before).unionByName(_valid_references(now))
+    return valid.groupBy("id").count().where("count = 1").select("id")
 
 
 def _published(rentals: DataFrame, run_time: datetime) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from spokehouse.entities import RENTALS
@@ -18,6 +18,7 @@ from spokehouse.plans.curation.tables import CuratedStore
 from spokehouse.plans.kpis.headline import kpi_active_rider_engagement, kpi_anomaly_score, kpi_channel_share
 from spokehouse.plans.kpis.revenue import revenue_by_star
 from spokehouse.plans.kpis.trends import kpi_engagement_trend
+from spokehouse.plans.medallion import incremental_file_load
 from spokehouse.plans.operations.fleet import fleet_maintenance_list
 from spokehouse.plans.periods import MID_YEAR_RUN
 from spokehouse.plans.quality.checks import bike_overlapping_rentals
@@ -39,6 +40,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written as Parquet from now on, by any thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def scans(plans: list[str], path: str) -> int:
+    return len(re.findall(rf"Location: .*{re.escape(path)}", "".join(plans)))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Nothing is small enough to broadcast, and a few kilobytes make a skewed partition."""
@@ -145,3 +163,10 @@ def test_the_risk_score_scans_its_rentals_three_times_after_the_battery_check(sp
 def test_the_quality_report_counts_and_joins_the_same_stored_verdicts(spark, sample_dir):
     files = " ".join(dq_report(spark, sample_dir).inputFiles())
     assert set(re.findall(r"/(raw_\w+)\.parquet", files)) == {"raw_rentals"}
+
+
+def test_an_incremental_load_returns_to_the_old_rentals_once_in_its_second_run(spark, tmp_path, written_plans):
+    folder = data_folder(tmp_path)
+    incremental_file_load(spark, folder)
+    known_files, first_run, second_run = 1, 3, 1
+    assert scans(written_plans, f"{folder}/raw_rentals.parquet") == known_files + first_run + second_run
