@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from spokehouse.entities import BIKES, LOAD_TIME, RENTALS, STATIONS, USERS
+from spokehouse.entities import BIKES, FILE_ROW, LOAD_TIME, RENTALS, STATIONS, USERS
 from spokehouse.operators.dedup import distinct_stream
 from spokehouse.plans.periods import YEAR_END_RUN
 from spokehouse.plans.validation.dimensions import validate_dimension
+from spokehouse.plans.validation.layer import stored_verdicts
 from spokehouse.plans.validation.tables import ValidatedStore
 from spokehouse.session import setting
 from spokehouse.sources.raw import RawStore, stream_raw
@@ -19,7 +20,7 @@ from spokehouse.streaming import sql
 from spokehouse.streaming.audit import LoadAudit
 from spokehouse.streaming.batches import running, start_batches
 from spokehouse.streaming.fact_task import FactTask, rentals_incremental_task
-from spokehouse.streaming.routing import LateRiderMatch, stream_late_rider_match
+from spokehouse.streaming.routing import DeliveryValidation, LateRiderMatch, stream_late_rider_match
 from spokehouse.streaming.summaries import ChannelRevenue
 from spokehouse.streaming.windows import HourlyRentals, ShortTripBursts
 from tests.records import data_folder, numbered, raw_frame
@@ -255,3 +256,38 @@ def test_an_unordered_backlog_reaches_the_state_in_ordered_batches(spark, raw, w
         job.follow(raw.folder, every=None, bytes_per_batch=1)
     assert rows_of(job.result(), "trips") == 4 * [(2,)]
     assert job.alerts.version() == 3
+
+
+@pytest.fixture
+def validation(spark, tmp_path, work_dir) -> DeliveryValidation:
+    dimensions = stored_verdicts(spark, data_folder(tmp_path), YEAR_END_RUN)
+    return DeliveryValidation(spark, work_dir, lambda: dimensions)
+
+
+def test_validation_reads_a_backlog_once_and_a_later_batch_twice(spark, validation):
+    rows_read = spark.sparkContext.accumulator(0)
+    for label, passes in (("backlog", 1), ("later", 2)):
+        rows, before = raw_frame(spark, RENTALS, [{"file": label}, {"file": label, "user_id": "U9"}]), rows_read.value
+        counted = rows.rdd.map(lambda row: rows_read.add(1) or row).toDF(rows.schema)
+        validation.process(counted, label)
+        assert rows_read.value - before == 2 * passes
+
+
+def test_validation_routes_odd_repeated_and_replayed_rows_once(spark, validation):
+    cases = [
+        ({}, "ACCEPTED"),
+        ({"start_time": None, "duration_sec": "", "distance_km": None}, "ACCEPTED"),
+        ({"rental_id": None, "user_id": None}, "MISSING_ID"),
+        ({"user_id": None, "duration_sec": "-1"}, "MISSING_USER"),
+        ({"bike_id": ""}, "MISSING_BIKE"),
+        ({"start_station_id": "s1"}, "MISSING_STATION"),
+        ({"distance_km": "-1"}, "NEGATIVE_DISTANCE"),
+    ]
+    rows = raw_frame(spark, RENTALS, [changes for changes, _ in cases])
+    validation.process(rows.limit(0), "empty")
+    assert not any(table.version() for table in validation.tables)
+    with crash_at_write(1), pytest.raises(ConnectionError):
+        validation.process(rows.union(rows), "first")
+    for label, batch in {"first": rows.union(rows), "repeated": rows, "empty-again": rows.limit(0)}.items():
+        validation.process(batch, label)
+    assert_rows(validation.result().select(FILE_ROW, "outcome"), enumerate((outcome for _, outcome in cases), 1))
