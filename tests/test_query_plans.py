@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.entities import RENTALS
 from spokehouse.operators.dedup import first_per_key
 from spokehouse.operators.lookup import lookup
+from spokehouse.operators.sieve import BITS_PER_KEY, Sieve
 from spokehouse.plans.anomalies.behaviour import zero_battery_starts
 from spokehouse.plans.anomalies.locations import geofence_breaches
 from spokehouse.plans.anomalies.risk import high_risk_riders
@@ -28,7 +29,7 @@ from spokehouse.session import setting
 from spokehouse.sources.raw import loaded_before, read_raw, read_raw_layer
 from spokehouse.sources.table import Table
 from tests.records import data_folder
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture
@@ -170,3 +171,13 @@ def test_an_incremental_load_returns_to_the_old_rentals_once_in_its_second_run(s
     incremental_file_load(spark, folder)
     known_files, first_run, second_run = 1, 3, 1
     assert scans(written_plans, f"{folder}/raw_rentals.parquet") == known_files + first_run + second_run
+
+
+@pytest.mark.parametrize("nulls_pass", [True, False])
+def test_a_sieve_computes_a_keys_mask_once_and_puts_each_row_on_one_side(spark, plan_of, nulls_pass):
+    known, other, null = [("a",), ("a",), ("",)], [("b",)], [(None,)]
+    sieve = Sieve(frame(spark, "id string", known + null), "id")
+    passed, rest = sieve.split(frame(spark, "id string", known + other + null), nulls_pass=nulls_pass)
+    assert re.search(r"Filter .*", plan_of(passed))[0].count("shiftleft") == BITS_PER_KEY
+    assert_rows(passed, known + null if nulls_pass else known)
+    assert_rows(rest, other if nulls_pass else other + null)
