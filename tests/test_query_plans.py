@@ -14,14 +14,14 @@ from spokehouse.operators.sieve import BITS_PER_KEY, Sieve
 from spokehouse.plans.anomalies.behaviour import zero_battery_starts
 from spokehouse.plans.anomalies.locations import geofence_breaches
 from spokehouse.plans.anomalies.risk import high_risk_riders
-from spokehouse.plans.curation.layer import load_facts
+from spokehouse.plans.curation.layer import load_curated, load_facts
 from spokehouse.plans.curation.tables import CuratedStore
 from spokehouse.plans.kpis.headline import kpi_active_rider_engagement, kpi_anomaly_score, kpi_channel_share
 from spokehouse.plans.kpis.revenue import revenue_by_star
 from spokehouse.plans.kpis.trends import kpi_engagement_trend
 from spokehouse.plans.medallion import incremental_file_load
 from spokehouse.plans.operations.fleet import fleet_maintenance_list
-from spokehouse.plans.periods import MID_YEAR_RUN
+from spokehouse.plans.periods import JANUARY_CLOSE_RUN, MID_YEAR_RUN, YEAR_END_RUN
 from spokehouse.plans.quality.checks import bike_overlapping_rentals
 from spokehouse.plans.quality.exceptions import dq_report
 from spokehouse.plans.validation.layer import load_validated, validate_dimensions
@@ -181,3 +181,21 @@ def test_a_sieve_computes_a_keys_mask_once_and_puts_each_row_on_one_side(spark,
     assert re.search(r"Filter .*", plan_of(passed))[0].count("shiftleft") == BITS_PER_KEY
     assert_rows(passed, known + null if nulls_pass else known)
     assert_rows(rest, other if nulls_pass else other + null)
+
+
+def test_the_audit_counts_replaced_tables_without_reading_them_back(spark, tmp_path, work_dir, written_plans):
+    curated = CuratedStore(spark, work_dir)
+    runs = {
+        MID_YEAR_RUN: ({"rentals": [], "bikes": []}, 0, 0),
+        YEAR_END_RUN: ({"rentals": [{}, {}, {"rental_id": None}], "bikes": [{}, {}, {"bike_id": None}]}, 1, 1),
+        JANUARY_CLOSE_RUN: ({"rentals": [{"rental_id": "R2"}]}, 2, 1),
+    }
+    expected = []
+    for run_time, (records, facts, bikes) in runs.items():
+        load_curated(curated, load_validated(spark, data_folder(tmp_path / str(facts), **records)), run_time)
+        counts = {"RENTALS_FINAL": facts, "DIM_BIKES": bikes, "DIM_USERS": 1, "DIM_STATIONS": 1}
+        expected += [(name, run_time, count, "SUCCESS") for name, count in counts.items()]
+    assert_rows(curated.audit_log.read(), expected)
+    audits = [plan for plan in written_plans if "row_count" in plan]
+    assert scans(audits, work_dir) == scans(audits, curated.dim_users.folder)
+    assert sum("Scan parquet" in plan for plan in audits) == len(runs)
